@@ -18,6 +18,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeloom.functions.text import first_number, token_count
 from lakeloom.operators.cleaning import impute_group_mean
 from lakeloom.operators.joins import bounded_broadcast
 from lakeloom.operators.quality import null_counts, profile
@@ -52,11 +53,6 @@ def clean_cities(cities: DataFrame) -> DataFrame:
     )
 
 
-def first_number(c) -> F.Column:
-    """The first run of digits in a text as an int (``'= 12.0'`` -> 12); null if none."""
-    return F.regexp_extract(c, r"\d+", 0).try_cast("int")
-
-
 def clean_prescriptions(facts: DataFrame) -> DataFrame:
     """Renamed facts with experience as a number, full name, required ids and
     missing claim counts imputed per prescriber (rounded mean)."""
@@ -77,12 +73,6 @@ def clean_prescriptions(facts: DataFrame) -> DataFrame:
     return impute_group_mean(shaped, "trx_cnt", "presc_id", "int")
 
 
-def token_count(c) -> F.Column:
-    """Pieces of a text split on single spaces; empty text counts 1, null stays null."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.when(col.isNotNull(), F.size(F.split(col, " ")))
-
-
 def city_report(cities: DataFrame, facts: DataFrame) -> DataFrame:
     """Per city: population, zip count, total claims and distinct prescribers.
 

@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 from lakeloom.operators.aggregates import aggregate_having, count_when
 from lakeloom.operators.columns import add_audit, snake_case
 from lakeloom.operators.joins import bounded_broadcast, semi_join
+from lakeloom.schemas import schema
 from lakeloom.session import clock_column, date_column, run_folder
 from lakeloom.sinks.loads import overwrite_partitions
 from lakeloom.sources.catalog import create_layer, register_external
@@ -57,39 +58,39 @@ QUALIFYING_SCHEMA = (
 )
 
 # Schemas of the processed and presentation tables (read back with these types).
-PROCESSED_RESULTS = StructType.fromDDL(
+PROCESSED_RESULTS = schema(
     "result_id bigint, race_id bigint, driver_id bigint, constructor_id bigint, number int, grid int, "
     "position int, position_text string, position_order int, points float, laps int, time string, "
     "milliseconds int, fastest_lap int, rank int, fastest_lap_time string, fastest_lap_speed float, "
     "data_source string, file_date date, ingestion_date timestamp"
 )
-PROCESSED_LAP_TIMES = StructType.fromDDL(
+PROCESSED_LAP_TIMES = schema(
     "race_id bigint, driver_id bigint, lap int, position int, time string, milliseconds int, "
     "data_source string, file_date date, ingestion_date timestamp"
 )
-PROCESSED_PIT_STOPS = StructType.fromDDL(
+PROCESSED_PIT_STOPS = schema(
     "race_id bigint, driver_id bigint, stop string, lap int, time string, duration string, milliseconds int, "
     "data_source string, file_date date, ingestion_date timestamp"
 )
-PROCESSED_QUALIFYING = StructType.fromDDL(
+PROCESSED_QUALIFYING = schema(
     "qualify_id bigint, race_id bigint, driver_id bigint, constructor_id bigint, number int, position int, "
     "q1 string, q2 string, q3 string, data_source string, file_date date, ingestion_date timestamp"
 )
-RACE_RESULTS = StructType.fromDDL(
+RACE_RESULTS = schema(
     "race_year int, race_name string, race_date timestamp, circuit_location string, driver_name string, "
     "driver_number int, driver_nationality string, team string, grid int, fastest_lap int, race_time string, "
     "points float, position int, created_date timestamp"
 )
-RACE_RESULTS_INCREMENTAL = StructType.fromDDL(
+RACE_RESULTS_INCREMENTAL = schema(
     "race_id bigint, race_year int, race_name string, race_date timestamp, circuit_location string, "
     "driver_name string, driver_number int, driver_nationality string, team string, grid int, fastest_lap int, "
     "race_time string, points float, position int, file_date date, created_date timestamp"
 )
-DRIVER_STANDINGS = StructType.fromDDL(
+DRIVER_STANDINGS = schema(
     "race_year int, driver_name string, driver_nationality string, team string, total_points double, "
     "wins bigint, rank int"
 )
-TEAM_STANDINGS = StructType.fromDDL("race_year int, team string, total_points double, wins bigint, rank int")
+TEAM_STANDINGS = schema("race_year int, team string, total_points double, wins bigint, rank int")
 
 DEFAULT_SOURCE = "racing_deliveries"
 
