@@ -6,6 +6,7 @@ discovery scan; inference is opt-in.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,16 +30,15 @@ def read_delimited(
 
     A header line is not skipped: it stays a data row, as in text tables landed
     without header handling. An empty field stays an empty string and only
-    ``\\N`` reads as null.
+    ``\\N`` reads as null. Lines are split on the separator, so a line with
+    fewer fields gives nulls for the missing ones.
     """
-    return (
-        spark.read.schema(string_schema(columns))
-        .option("sep", sep)
-        .option("quote", "")
-        .option("nullValue", "\\N")
-        .option("header", "false")
-        .csv(path)
-    )
+    parts = F.split(F.col("value"), re.escape(sep), -1)
+    cols = []
+    for i, name in enumerate(columns):
+        piece = F.get(parts, i)
+        cols.append(F.when(piece != F.lit("\\N"), piece).alias(name))
+    return spark.read.text(path).select(cols)
 
 
 def read_csv(

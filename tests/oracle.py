@@ -1,0 +1,56 @@
+"""Compare a Spark result with DuckDB SQL over the same Parquet tables, ignoring row order."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+import os
+
+import duckdb
+
+
+def _norm(value):
+    if value is None:
+        return None
+    if isinstance(value, float):
+        return "nan" if math.isnan(value) else round(value, 6)
+    if isinstance(value, decimal.Decimal):
+        return round(float(value), 6)
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return value.isoformat(sep=" ")
+    if isinstance(value, dt.date):
+        return value.isoformat()
+    if isinstance(value, (bytes, bytearray)):
+        return bytes(value).decode("utf-8", "replace")
+    return value
+
+
+def _rows(records):
+    out = [tuple(_norm(v) for v in r) for r in records]
+    return sorted(out, key=lambda r: tuple((v is None, str(v)) for v in r))
+
+
+def duckdb_rows(folder: str, sql: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for f in sorted(os.listdir(folder)):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(folder, f)}')")
+    cur = con.execute(sql)
+    return [d[0] for d in cur.description], _rows(cur.fetchall())
+
+
+def assert_matches(df, folder: str, sql: str) -> None:
+    """The DataFrame holds exactly the rows (and column names) the SQL returns."""
+    cols, want = duckdb_rows(folder, sql)
+    assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
+    got = _rows(tuple(r) for r in df.collect())
+    assert len(got) == len(want)
+    assert got == want
+
+
+def spark_rows(df):
+    return _rows(tuple(r) for r in df.collect())
