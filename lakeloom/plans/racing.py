@@ -20,7 +20,6 @@ import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -32,7 +31,7 @@ from lakeloom.schemas import schema
 from lakeloom.session import clock_column, date_column, run_folder
 from lakeloom.sinks.loads import overwrite_partitions
 from lakeloom.sources.catalog import create_layer, register_external
-from lakeloom.sources.files import list_files, read_csv, read_json, read_source_table
+from lakeloom.sources.files import has_files, list_files, read_csv, read_json, read_source_table
 
 # Declared schemas of the raw delivery files (column order is the file order).
 CIRCUITS_SCHEMA = (
@@ -505,10 +504,7 @@ class RacingLake:
 
     def has(self, layer: str, table: str) -> bool:
         """True when the table folder holds data files."""
-        try:
-            return bool(list_files(self.spark, self.path(layer, table), "*.parquet"))
-        except AnalysisException:
-            return False
+        return has_files(self.spark, self.path(layer, table), "*.parquet")
 
     def record_delivery(self, file_date: str) -> None:
         self.spark.createDataFrame([(file_date,)], "file_date string").write.mode("append").parquet(

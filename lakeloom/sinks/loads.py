@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.operators.quality import check_loaded
 from lakeloom.session import date_column, session_conf, shared_root
+from lakeloom.sources.files import has_files
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -62,22 +63,30 @@ def append_snapshot(df: DataFrame, path: str, delivery_date: dt.date | str, colu
     append(df.withColumn(column, date_column(delivery_date)), path, [column])
 
 
-def insert_only(load: DataFrame, target_path: str, key: str, require_rows: bool = True) -> int:
+def insert_only(
+    load: DataFrame, target_path: str, keys: str | Sequence[str], require_rows: bool = True
+) -> int:
     """Insert the distinct load rows whose key the target lacks; never update.
 
-    The delta is computed from the target itself, so it is materialised (a
-    reliable checkpoint in the shared folder) before the append; otherwise the
-    append would change its own input. Returns the number of inserted rows and,
-    with ``require_rows``, fails when there are none.
+    Keys compare null-safely. The delta is computed from the target itself, so
+    it is materialised (a reliable checkpoint in the shared folder) before the
+    append; otherwise the append would change its own input. A missing target
+    is created. Returns the number of inserted rows and, with ``require_rows``,
+    fails when there are none.
     """
     spark = load.sparkSession
     shared_root(spark)
-    target = spark.read.schema(load.schema).parquet(target_path)
-    known = target.select(F.col(key).alias("__known")).distinct()
-    delta = load.distinct().join(known, F.col(key).eqNullSafe(F.col("__known")), "left_anti").checkpoint()
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    rows = load.distinct()
+    if has_files(spark, target_path):
+        target = spark.read.schema(load.schema).parquet(target_path)
+        known = target.select(*[F.col(k).alias(f"__known_{k}") for k in keys]).distinct()
+        cond = [F.col(k).eqNullSafe(F.col(f"__known_{k}")) for k in keys]
+        rows = rows.join(known, cond, "left_anti")
+    delta = rows.checkpoint()
     n = delta.count()
     if require_rows:
         check_loaded(n, f"insert into {target_path}")
-    if n:
+    if n or not has_files(spark, target_path):
         delta.write.mode("append").parquet(target_path)
     return n

@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -105,6 +106,14 @@ def list_files(spark: SparkSession, folder: str, pattern: str | None = None) ->
     return sorted(r.path for r in reader.load(folder).select("path").collect())
 
 
+def has_files(spark: SparkSession, path: str, pattern: str | None = None) -> bool:
+    """True when ``path`` exists and holds at least one (matching) file."""
+    try:
+        return bool(list_files(spark, path, pattern))
+    except AnalysisException:
+        return False
+
+
 def read_auto(spark: SparkSession, folder: str, **csv_options: str) -> DataFrame:
     """Read a folder as Parquet when it holds Parquet files, else as CSV with header.
 
