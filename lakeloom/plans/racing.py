@@ -122,14 +122,17 @@ def read_lap_times_folder(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv(spark, folder, LAP_TIMES_SCHEMA, header=False)
 
 
-def read_pit_stops_file(spark: SparkSession, path: str) -> DataFrame:
-    """A multi-line JSON array; unsplittable, so it is spread over tasks after reading."""
-    return read_json(spark, path, PIT_STOPS_SCHEMA, multiline=True)
+def read_pit_stops(spark: SparkSession, path: str) -> DataFrame:
+    """Multi-line JSON array file(s) of one delivery. Each file is one unsplittable
+    task, so rows are spread over tasks after reading."""
+    df = read_json(spark, path, PIT_STOPS_SCHEMA, multiline=True, recursiveFileLookup="true")
+    return df.repartition(spark.sparkContext.defaultParallelism)
 
 
-def read_qualifying_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of multi-line JSON array files."""
-    return read_json(spark, folder, QUALIFYING_SCHEMA, multiline=True)
+def read_qualifying(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of multi-line JSON array files of one delivery."""
+    df = read_json(spark, folder, QUALIFYING_SCHEMA, multiline=True, recursiveFileLookup="true")
+    return df.repartition(spark.sparkContext.defaultParallelism)
 
 
 # --- processed layer -----------------------------------------------------------
@@ -760,18 +763,41 @@ def incremental_load(spark: SparkSession, source_dir: str, cutoff: str | None =
     return lake.table_counts()
 
 
-def lap_times_incremental_from_folders(spark: SparkSession, deliveries_root: str, lake: RacingLake,
-                                       cutoff: str | None = None) -> DataFrame:
-    """Apply lap-time deliveries stored as ``<root>/<file_date>/lap_times/`` folders of
-    headerless split CSV files, in date order, replacing only the races each holds."""
-    dates = sorted({p.split("/")[-3] for p in list_files(spark, deliveries_root, "*.csv")})
-    for d in dates:
+def delivery_folders(spark: SparkSession, root: str, table: str, pattern: str | None) -> list[str]:
+    """Dates of the ``<root>/<file_date>/<table>/`` delivery folders holding matching files."""
+    dates = set()
+    for path in list_files(spark, root, pattern):
+        parts = path.split("/")
+        if table in parts:
+            dates.add(parts[parts.index(table) - 1])
+    return sorted(dates)
+
+
+def load_delivery_folders(
+    lake: RacingLake,
+    deliveries_root: str,
+    table: str,
+    cutoff: str | None = None,
+) -> DataFrame:
+    """Apply raw deliveries stored as ``<root>/<file_date>/<table>/`` in date order,
+    replacing only the races each delivery holds; returns the processed table.
+
+    ``lap_times`` folders hold headerless split CSV files; ``pit_stops`` and
+    ``qualifying`` folders hold multi-line JSON array files.
+    """
+    spark = lake.spark
+    readers = {
+        "lap_times": (read_lap_times_folder, ingest_lap_times, "*.csv", PROCESSED_LAP_TIMES),
+        "pit_stops": (read_pit_stops, ingest_pit_stops, None, PROCESSED_PIT_STOPS),
+        "qualifying": (read_qualifying, ingest_qualifying, None, PROCESSED_QUALIFYING),
+    }
+    read, ingest, pattern, target_schema = readers[table]
+    for d in delivery_folders(spark, deliveries_root, table, pattern):
         if cutoff is not None and d > cutoff:
             continue
-        laps = read_lap_times_folder(spark, f"{deliveries_root.rstrip('/')}/{d}/lap_times")
-        rows = ingest_lap_times(laps, lake.data_source, d, lake.clock)
-        lake.replace("processed", "lap_times", rows, ["race_id"])
-    return lake.lap_times()
+        rows = ingest(read(spark, f"{deliveries_root.rstrip('/')}/{d}/{table}"), lake.data_source, d, lake.clock)
+        lake.replace("processed", table, rows, ["race_id"])
+    return lake.read("processed", table, target_schema)
 
 
 # --- reference SQL (DuckDB dialect, tables registered under their names) -------

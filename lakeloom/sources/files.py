@@ -73,6 +73,7 @@ def read_json(
     schema: StructType | str | None = None,
     *,
     multiline: bool = False,
+    **options: str,
 ) -> DataFrame:
     """JSON Lines, or with ``multiline`` a top-level array per file (one row per element).
 
@@ -80,6 +81,8 @@ def read_json(
     after reading.
     """
     reader = spark.read.option("multiLine", str(multiline).lower())
+    for key, value in options.items():
+        reader = reader.option(key, value)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path if isinstance(path, str) else list(path))
