@@ -82,7 +82,8 @@ def read_bronze(spark: SparkSession, bronze: str) -> DataFrame:
 
 def counts(bronze: DataFrame, city: str = "Madrid", job: str = "Ingeniero") -> DataFrame:
     """Row counts overall, per city, per day, and of one job in one city overall and per day."""
-    day = F.format_string("%04d-%02d-%02d", "anio", "mes", "dia")
+    known = F.col("anio").isNotNull() & F.col("mes").isNotNull() & F.col("dia").isNotNull()
+    day = F.when(known, F.format_string("%04d-%02d-%02d", "anio", "mes", "dia"))
     focus = (F.col("ciudad") == city) & (F.col("trabajo") == job)
     tagged = bronze.select(
         F.col("ciudad"),

@@ -171,3 +171,10 @@ def test_date_helpers(spark):
 def test_select_keys(spark):
     df = spark.createDataFrame([({"USD": 1.0, "EUR": 2.0, "XXX": 3.0},)], "m map<string,double>")
     assert df.select(select_keys("m", ["EUR", "GBP"]).alias("k")).first().k == {"EUR": 2.0}
+
+
+def test_array_lookup_with_null_index_is_null(spark):
+    # Array lookups in this library use get(), which yields null for a null index.
+    df = spark.createDataFrame([(None,), (1,)], "i int")
+    got = [r.x for r in df.select(F.get(F.array(F.lit("a"), F.lit("b")), F.col("i")).alias("x")).collect()]
+    assert got == [None, "b"]
