@@ -27,6 +27,45 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if fits(df, max_rows) else df
 
 
+def hot_keys(df: DataFrame, key: str, share: float) -> list:
+    """Key values held by at least ``share`` of the rows (at most ``1 / share`` values).
+
+    Counting is a partial aggregate, so a hot key is combined map-side.
+    """
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    total = df.count()
+    return [r[0] for r in counts.where(F.col("__n") >= F.lit(share * total)).select(key).collect()]
+
+
+def skew_split_join(
+    fact: DataFrame,
+    dim: DataFrame,
+    fact_key: str,
+    dim_key: str,
+    how: str = "inner",
+    hot_share: float = 0.01,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join a fact to a dimension on one key when a few keys may hold a large share of the facts.
+
+    A dimension within the row bound is simply broadcast. Otherwise the keys
+    holding at least ``hot_share`` of the fact rows are split off: their fact
+    rows meet the (bounded) matching dimension rows by broadcast, in parallel
+    wherever those rows are, and only the remaining rows take the shuffle join.
+    """
+    if fits(dim, max_broadcast_rows):
+        return fact.join(F.broadcast(dim), fact[fact_key] == dim[dim_key], how)
+    hot = hot_keys(fact, fact_key, hot_share)
+    if not hot:
+        return fact.join(dim, fact[fact_key] == dim[dim_key], how)
+    is_hot = F.coalesce(F.col(fact_key).isin(hot), F.lit(False))
+    hot_facts, cold_facts = fact.where(is_hot), fact.where(~is_hot)
+    hot_dim = dim.where(F.col(dim_key).isin(hot))
+    hot_part = hot_facts.join(F.broadcast(hot_dim), hot_facts[fact_key] == hot_dim[dim_key], how)
+    cold_part = cold_facts.join(dim, cold_facts[fact_key] == dim[dim_key], how)
+    return hot_part.unionByName(cold_part)
+
+
 def enrich(
     fact: DataFrame,
     dimensions: Sequence[tuple[DataFrame, Column | str | Sequence[str], str]],

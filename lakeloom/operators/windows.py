@@ -81,3 +81,30 @@ def dense_rank_global(
         bounded_broadcast(ranked, max_broadcast_values), value.eqNullSafe(F.col("__v")), "left"
     )
     return joined.withColumn(name, F.coalesce(F.col("__rank"), F.lit(1))).drop("__v", "__rank")
+
+
+def row_number_global(
+    df: DataFrame, order: Sequence[Column], name: str = "row_number", partitions: int | None = None
+) -> DataFrame:
+    """1-based position of every row in an order over the whole table, without a
+    single-task window.
+
+    Rows are range-partitioned on the ordering and checkpointed, which fixes the
+    partition of every row; each partition numbers its own rows, and the
+    partition sizes (one number per partition reaches the driver) give the
+    offsets. Rows tied on the whole ordering get distinct, arbitrary positions.
+    """
+    spark = df.sparkSession
+    shared_root(spark)
+    n = partitions or max(1, spark.sparkContext.defaultParallelism)
+    ranged = df.repartitionByRange(n, *order).withColumn("__part", F.spark_partition_id()).checkpoint()
+    sizes = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("n")).collect()
+    offsets, running = [], 0
+    for row in sorted(sizes, key=lambda r: r["__part"]):
+        offsets += [F.lit(row["__part"]), F.lit(running)]
+        running += row["n"]
+    if not offsets:
+        return ranged.drop("__part").withColumn(name, F.lit(None).cast("int"))
+    local = F.row_number().over(Window.partitionBy("__part").orderBy(*order))
+    position = (local + F.element_at(F.create_map(*offsets), F.col("__part"))).cast("int")
+    return ranged.withColumn(name, position).drop("__part")

@@ -24,7 +24,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField,
 
 from lakeloom.operators.aggregates import summarize
 from lakeloom.operators.columns import conform, drop_header_rows
-from lakeloom.operators.joins import bounded_broadcast
+from lakeloom.operators.joins import bounded_broadcast, skew_split_join
 from lakeloom.operators.quality import check_loaded, duplicate_keys, stage_counts
 from lakeloom.operators.cleaning import impute_median
 from lakeloom.session import run_folder
@@ -96,8 +96,15 @@ def promote_payments(raw: DataFrame) -> DataFrame:
     return conform(drop_header_rows(raw, "id_persona", "ID_PERSONA"), PAYMENT_SCHEMA)
 
 
-def enrich_payments(persons: DataFrame, companies: DataFrame, payments: DataFrame) -> DataFrame:
-    """One row per payment x matching person row x employer x merchant (inner joins on exact text)."""
+def enrich_payments(
+    persons: DataFrame, companies: DataFrame, payments: DataFrame, max_broadcast_persons: int = 1_000_000
+) -> DataFrame:
+    """One row per payment x matching person row x employer x merchant (inner joins on exact text).
+
+    Persons are broadcast when within the row bound; beyond it, payers holding
+    a large share of the payments are split off and joined by broadcast, and
+    the rest by a shuffle join.
+    """
     employer = bounded_broadcast(
         companies.select(F.col("id").alias("employer_id"), F.col("nombre").alias("trabajo_persona"))
     )
@@ -111,9 +118,9 @@ def enrich_payments(persons: DataFrame, companies: DataFrame, payments: DataFram
         F.col("salario").alias("salario_persona"),
         F.col("id_empresa").alias("employer_id"),
     ).join(employer, "employer_id")
+    with_merchant = payments.join(merchant, payments["id_empresa"] == merchant["merchant_id"])
     return (
-        payments.join(merchant, payments["id_empresa"] == merchant["merchant_id"])
-        .join(bounded_broadcast(payers), F.col("id_persona") == F.col("payer_id"))
+        skew_split_join(with_merchant, payers, "id_persona", "payer_id", max_broadcast_rows=max_broadcast_persons)
         .select(
             "id_persona",
             "nombre_persona",

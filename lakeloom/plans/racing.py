@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 from lakeloom.operators.aggregates import aggregate_having, count_when
 from lakeloom.operators.columns import add_audit, snake_case
 from lakeloom.operators.joins import bounded_broadcast, semi_join
+from lakeloom.operators.windows import row_number_global
 from lakeloom.schemas import schema
 from lakeloom.session import clock_column, date_column, run_folder
 from lakeloom.sinks.loads import overwrite_partitions
@@ -335,8 +336,8 @@ def dominant(
     """Best average normalized points per ``key`` over a span of seasons, for keys with
     at least ``min_races`` top-ten finishes, with their position in that order.
 
-    The ordering runs over one row per driver or team (bounded by those
-    dimensions), after the rows have been aggregated in parallel.
+    Rows are aggregated in parallel; the position is numbered per range
+    partition with offsets, never in one task.
     """
     rows = normalized
     if from_year is not None:
@@ -351,10 +352,8 @@ def dominant(
         "total_races",
         min_races,
     )
-    order = Window.orderBy(F.desc("avg_points"), F.asc_nulls_first(key))
-    return groups.withColumn("order_pos", F.row_number().over(order)).select(
-        key, "total_races", "total_points", "avg_points", "order_pos"
-    )
+    ordered = row_number_global(groups, [F.desc("avg_points"), F.asc_nulls_first(key)], "order_pos")
+    return ordered.select(key, "total_races", "total_points", "avg_points", "order_pos")
 
 
 def redelivered_results(results: DataFrame) -> DataFrame:

@@ -178,3 +178,26 @@ def test_array_lookup_with_null_index_is_null(spark):
     df = spark.createDataFrame([(None,), (1,)], "i int")
     got = [r.x for r in df.select(F.get(F.array(F.lit("a"), F.lit("b")), F.col("i")).alias("x")).collect()]
     assert got == [None, "b"]
+
+
+def test_global_row_number_matches_brute_force(spark):
+    df = spark.createDataFrame([(f"k{i}", float(i % 7)) for i in range(200)] + [(None, 3.0)], "k string, v double")
+    order = [F.desc("v"), F.asc_nulls_first("k")]
+    got = {r.k: r.pos for r in windows.row_number_global(df, order, "pos", partitions=5).collect()}
+    want = {r.k: r.pos for r in df.withColumn("pos", F.row_number().over(Window.orderBy(*order))).collect()}
+    assert got == want
+
+
+def test_skew_split_join_equals_plain_join(spark):
+    from lakeloom.operators.joins import skew_split_join
+
+    # Made-up facts where one key holds most rows, and a dimension with a repeated key.
+    facts = spark.createDataFrame([("hot", i) for i in range(300)] + [(f"c{i}", i) for i in range(50)] + [(None, 0)],
+                                  "k string, v int")
+    dim = spark.createDataFrame([("hot", "H"), ("hot", "H2")] + [(f"c{i}", f"C{i}") for i in range(40)],
+                                "dk string, name string")
+    split = skew_split_join(facts, dim, "k", "dk", hot_share=0.1, max_broadcast_rows=0)
+    plain = facts.join(dim, facts.k == dim.dk)
+    assert sorted(tuple(r) for r in split.select("k", "v", "name").collect()) == sorted(
+        tuple(r) for r in plain.select("k", "v", "name").collect()
+    )

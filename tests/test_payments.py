@@ -98,3 +98,13 @@ def test_insert_only_rerun_adds_nothing(spark, scratch):
     with pytest.raises(RuntimeError):
         insert_only(rows, f"{scratch}/master", "id")
     assert spark.read.parquet(f"{scratch}/master").count() == 2
+
+
+def test_enrichment_with_hot_payers_split_off(spark, small):
+    # Force the path used when persons exceed the broadcast bound.
+    raw = p.raw_tables(spark, small)
+    enriched = p.enrich_payments(
+        p.promote_persons(raw["persons"]), p.promote_companies(raw["companies"]), p.promote_payments(raw["payments"]),
+        max_broadcast_persons=0,
+    )
+    assert_matches(enriched, small, p.ENRICHED_PAYMENTS_SQL)
