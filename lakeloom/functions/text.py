@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 
 def _col(c: Column | str) -> Column:
@@ -29,3 +31,16 @@ def starts_with_letter(c: Column | str, letter: str) -> Column:
 def strip_thousands(c: Column | str, sep: str = ",") -> Column:
     """Remove thousands separators before a numeric parse (``'2,499.00'`` -> ``'2499.00'``)."""
     return F.regexp_replace(_col(c), F.lit(sep), F.lit(""))
+
+
+def case_insensitive(c: Column | str, collation: str = "UNICODE_CI") -> Column:
+    """Text compared and grouped case-insensitively (accent-sensitive by default)."""
+    return F.collate(_col(c), collation)
+
+
+@F.pandas_udf(IntegerType())
+def token_count_udf(texts: pd.Series) -> pd.Series:
+    """Vectorised twin of :func:`token_count` (pieces split on single spaces; null stays
+    null), kept to check the built-in expression; pipelines use the built-in."""
+    counts = texts.map(lambda t: None if t is None else len(t.split(" ")))
+    return counts.astype("Int32")

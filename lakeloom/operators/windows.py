@@ -24,6 +24,19 @@ def dense_rank_within(
     return df.withColumn(name, F.dense_rank().over(Window.partitionBy(*by).orderBy(*order)))
 
 
+def group_average(df: DataFrame, column: str, by: Sequence[str], name: str) -> DataFrame:
+    """The average of ``column`` over each group, on every row of the group.
+
+    Computed as a partial aggregate joined back on the group key (null-safe),
+    so a very large group is never sorted inside one task as a window would.
+    """
+    means = df.groupBy(*by).agg(F.avg(column).alias(name))
+    renamed = means.select(*[F.col(k).alias(f"__g_{k}") for k in by], name)
+    cond = [F.col(k).eqNullSafe(F.col(f"__g_{k}")) for k in by]
+    joined = df.join(bounded_broadcast(renamed), cond, "left")
+    return joined.drop(*[f"__g_{k}" for k in by])
+
+
 def top_n_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
     """Rows holding the ``n`` best distinct values of the ordering per group; ties are all kept.
 

@@ -626,11 +626,15 @@ def results_incremental_job(spark: SparkSession, source_dir: str, cutoff: str |
 
 
 def race_results_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The presentation race_results table, overwritten from each race's latest delivery."""
+    """The presentation race_results table, overwritten from each race's latest delivery.
+
+    Built as one plan over the delivered tables (processed shapes are lazy), so
+    only the presentation table is written.
+    """
+    p = _processed_frames(spark, source_dir)
     lake = RacingLake.fresh(spark, clock=ENTRY_CLOCK)
-    lake.load_dimensions(_raw_dimensions(spark, source_dir), _last_delivery(spark, source_dir))
-    lake.load_results_full(_raw(spark, source_dir, "results"))
-    lake.overwrite("presentation", "race_results", lake._race_results_from(lake.results(), keep_keys=False))
+    rr = race_results(p["results"], p["races"], p["circuits"], p["drivers"], p["constructors"], ENTRY_CLOCK)
+    lake.overwrite("presentation", "race_results", rr)
     return lake.read("presentation", "race_results", RACE_RESULTS)
 
 

@@ -182,3 +182,25 @@ def read_manifest(
 def read_source_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A delivered table stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def query_file(
+    spark: SparkSession,
+    path: str,
+    sql: str,
+    view: str = "raw_file",
+    header: bool = True,
+    sep: str = ",",
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """Ad-hoc SQL over a raw CSV file: read it (header or not, any delimiter),
+    optionally rename its columns (names may hold spaces), register it as a
+    temporary view and run ``sql`` against that view.
+
+    Starting at the second row of a file with a header line is ``header=True``.
+    """
+    df = read_csv(spark, path, header=header, sep=sep)
+    if columns:
+        df = df.toDF(*columns)
+    df.createOrReplaceTempView(view)
+    return spark.sql(sql)

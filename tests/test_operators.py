@@ -201,3 +201,32 @@ def test_skew_split_join_equals_plain_join(spark):
     assert sorted(tuple(r) for r in split.select("k", "v", "name").collect()) == sorted(
         tuple(r) for r in plain.select("k", "v", "name").collect()
     )
+
+
+def test_token_count_udf_matches_builtin(spark):
+    from lakeloom.functions.text import token_count, token_count_udf
+
+    df = spark.createDataFrame([("a b",), ("",), (None,), ("a  b",), ("x",)], "z string")
+    out = df.select(token_count("z").alias("a"), token_count_udf("z").alias("b")).collect()
+    assert all(r.a == r.b for r in out) and [r.a for r in out] == [2, 1, None, 3, 1]
+
+
+def test_group_average_and_case_insensitive_grouping(spark):
+    from lakeloom.functions.text import case_insensitive
+
+    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), (None, 5.0), ("b", None)], "k string, v double")
+    got = sorted(((r.k, r.v, r.m) for r in windows.group_average(df, "v", ["k"], "m").collect()), key=str)
+    assert got == sorted([("a", 1.0, 2.0), ("a", 3.0, 2.0), (None, 5.0, 5.0), ("b", None, None)], key=str)
+    names = spark.createDataFrame([("Ana",), ("ANA",), ("Ána",)], "n string")
+    assert names.groupBy(case_insensitive("n")).count().count() == 2
+
+
+def test_query_file_over_raw_csv(spark, scratch):
+    from lakeloom.sources.files import query_file
+
+    # Made-up CSV with a header line and column names holding spaces.
+    with open(f"{scratch}/labour.csv", "w") as f:
+        f.write("Line Number,Labor Force\n1,100\n2,\n")
+    out = query_file(spark, f"{scratch}/labour.csv", "SELECT `Line Number` FROM raw_file WHERE `Labor Force` IS NULL",
+                     columns=["Line Number", "Labor Force"])
+    assert [r[0] for r in out.collect()] == ["2"]
