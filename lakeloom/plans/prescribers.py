@@ -191,6 +191,23 @@ def prescription_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile(read_source_table(spark, source_dir, "prescriptions"))
 
 
+def stage_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of both extracts before and after cleaning, and of both reports."""
+    from lakeloom.operators.quality import stage_counts
+
+    cities_raw = read_source_table(spark, source_dir, "cities")
+    facts_raw = read_source_table(spark, source_dir, "prescriptions")
+    cities, facts = clean_cities(cities_raw), clean_prescriptions(facts_raw)
+    return stage_counts({
+        ("cities", "raw"): cities_raw,
+        ("cities", "clean"): cities,
+        ("prescriptions", "raw"): facts_raw,
+        ("prescriptions", "clean"): facts,
+        ("city_report", "report"): city_report(cities, facts),
+        ("top_prescribers", "report"): top_prescribers(facts),
+    })
+
+
 # --- reference SQL (DuckDB dialect, tables registered under their names) ------
 
 CLEAN_PRESCRIPTIONS_CTE = """
@@ -235,3 +252,11 @@ PRESCRIPTION_NULL_COUNTS_SQL = "\nUNION ALL ".join(
     f"SELECT '{c}' AS column_name, COUNT(*) FILTER (WHERE \"{c}\" IS NULL) AS null_count FROM prescriptions"
     for c in PRESCRIPTION_COLUMNS
 )
+PRESCRIBER_STAGE_COUNTS_SQL = f"""
+SELECT 'cities' AS table_name, 'raw' AS stage, (SELECT COUNT(*) FROM cities) AS row_count
+UNION ALL SELECT 'cities', 'clean', (SELECT COUNT(*) FROM cities)
+UNION ALL SELECT 'prescriptions', 'raw', (SELECT COUNT(*) FROM prescriptions)
+UNION ALL SELECT 'prescriptions', 'clean', (SELECT COUNT(*) FROM prescriptions WHERE npi IS NOT NULL AND drug_name IS NOT NULL)
+UNION ALL SELECT 'city_report', 'report', (SELECT COUNT(*) FROM ({CITY_REPORT_SQL}))
+UNION ALL SELECT 'top_prescribers', 'report', (SELECT COUNT(*) FROM ({TOP_PRESCRIBERS_SQL}))
+"""

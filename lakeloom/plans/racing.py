@@ -711,6 +711,25 @@ def redelivered_results_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return redelivered_results(_raw(spark, source_dir, "results"))
 
 
+def delivery_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows and distinct races per delivery of each fact table, to reconcile what arrived."""
+    parts = [
+        df.groupBy("file_date").agg(
+            F.count(F.lit(1)).alias("row_count"), F.count_distinct("raceId").alias("races")
+        ).select(F.lit(name).alias("table_name"), F.col("file_date").cast("date").alias("file_date"),
+                 "row_count", "races")
+        for name, df in tables.items()
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def delivery_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return delivery_counts({t: _raw(spark, source_dir, t) for t in ("results", "lap_times")})
+
+
 def full_load(spark: SparkSession, source_dir: str, lake: RacingLake | None = None) -> DataFrame:
     """Full load: every processed table from the deliveries, then the presentation tables.
 
@@ -927,3 +946,10 @@ UNION ALL SELECT 'race_results', (SELECT COUNT(*) FROM rr)
 UNION ALL SELECT 'driver_standings', (SELECT COUNT(*) FROM ds)
 UNION ALL SELECT 'constructor_standings', (SELECT COUNT(*) FROM ts)
 """
+DELIVERY_COUNTS_SQL = """
+SELECT 'results' AS table_name, CAST(file_date AS DATE) AS file_date, COUNT(*) AS row_count,
+       COUNT(DISTINCT raceId) AS races
+FROM results GROUP BY file_date
+UNION ALL
+SELECT 'lap_times', CAST(file_date AS DATE), COUNT(*), COUNT(DISTINCT raceId) FROM lap_times GROUP BY file_date
+"""
