@@ -93,11 +93,16 @@ def lookup(
 
     The dimension is reduced to one row per key first, so a repeated key cannot
     fan rows out; unmatched rows keep null reference columns. Reference columns
-    that clash with existing names replace them.
+    that clash with existing names replace them. A single-key lookup beyond the
+    broadcast bound splits hot keys off (:func:`skew_split_join`).
     """
     keys = [on] if isinstance(on, str) else list(on)
     ref = dim.select(*keys, *columns).dropDuplicates(keys)
     base = df.drop(*[c for c in columns if c in df.columns and c not in keys])
+    if len(keys) == 1:
+        ref = ref.withColumnRenamed(keys[0], "__lookup_key")
+        joined = skew_split_join(base, ref, keys[0], "__lookup_key", "left", max_broadcast_rows=max_broadcast_rows)
+        return joined.drop("__lookup_key")
     return base.join(bounded_broadcast(ref, max_broadcast_rows), keys, "left")
 
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeloom.operators.joins import bounded_broadcast
+from lakeloom.operators.joins import bounded_broadcast, skew_split_join
 from lakeloom.session import shared_root
 
 
@@ -64,7 +64,8 @@ def dense_rank_global(
        value is assigned to its bucket by the same expression in both passes;
     3. each bucket ranks its own values (one window per bucket) and the bucket
        sizes give cumulative offsets (only ``buckets`` numbers reach the driver);
-    4. rows are joined back to their value's rank, null-safely.
+    4. rows are joined back to their value's rank; values held by a large
+       share of the rows are split off and joined by broadcast.
     """
     value = F.col(column)
     shared_root(df.sparkSession)  # reliable checkpoints go to the shared folder
@@ -90,9 +91,9 @@ def dense_rank_global(
         "__v",
         (local_rank + F.element_at(F.create_map(*offsets), F.col("__bucket"))).cast("int").alias("__rank"),
     )
-    joined = df.join(
-        bounded_broadcast(ranked, max_broadcast_values), value.eqNullSafe(F.col("__v")), "left"
-    )
+    # Rows meet their value's rank; a value held by many rows is split off and
+    # joined by broadcast. Null values match nothing and take rank 1.
+    joined = skew_split_join(df, ranked, column, "__v", "left", max_broadcast_rows=max_broadcast_values)
     return joined.withColumn(name, F.coalesce(F.col("__rank"), F.lit(1))).drop("__v", "__rank")
 
 

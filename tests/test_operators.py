@@ -230,3 +230,19 @@ def test_query_file_over_raw_csv(spark, scratch):
     out = query_file(spark, f"{scratch}/labour.csv", "SELECT `Line Number` FROM raw_file WHERE `Labor Force` IS NULL",
                      columns=["Line Number", "Labor Force"])
     assert [r[0] for r in out.collect()] == ["2"]
+
+
+def test_global_dense_rank_with_hot_value_and_no_broadcast(spark):
+    # A value held by most rows, ranked with the broadcast disabled.
+    values = [2.0] * 300 + [1.0, 3.0, None, 3.0]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v double")
+    got = {r.id: r.rk for r in windows.dense_rank_global(df, "v", "rk", buckets=3, max_broadcast_values=0).collect()}
+    brute = df.withColumn("rk", F.dense_rank().over(Window.orderBy(F.asc_nulls_first("v"))))
+    assert got == {r.id: r.rk for r in brute.collect()}
+
+
+def test_lookup_beyond_broadcast_bound_keeps_every_row(spark):
+    facts = spark.createDataFrame([("a", i) for i in range(100)] + [("b", 1), (None, 2)], "k string, v int")
+    dim = spark.createDataFrame([("a", "A1"), ("a", "A2"), ("b", "B")], "k string, name string")
+    out = lookup(facts, dim, "k", ["name"], max_broadcast_rows=0)
+    assert out.count() == 102 and out.where("name IS NULL").count() == 1 and sorted(out.columns) == ["k", "name", "v"]
