@@ -246,3 +246,22 @@ def test_lookup_beyond_broadcast_bound_keeps_every_row(spark):
     dim = spark.createDataFrame([("a", "A1"), ("a", "A2"), ("b", "B")], "k string, name string")
     out = lookup(facts, dim, "k", ["name"], max_broadcast_rows=0)
     assert out.count() == 102 and out.where("name IS NULL").count() == 1 and sorted(out.columns) == ["k", "name", "v"]
+
+
+def test_enrich_anti_join_routes_and_group_ranks(spark):
+    from lakeloom.operators.columns import routes
+    from lakeloom.operators.joins import anti_join, enrich, semi_join
+
+    facts = spark.createDataFrame([(1, "x", 10), (2, "y", 20), (3, "z", 20)], "id int, c string, v int")
+    dim_a = spark.createDataFrame([("x", "X"), ("y", "Y")], "c string, cname string")
+    dim_b = spark.createDataFrame([(1, "one"), (2, "two"), (3, "three")], "id int, idname string")
+    star = enrich(facts, [(dim_a, "c", "inner"), (dim_b, "id", "inner")])
+    assert sorted((r.id, r.cname, r.idname) for r in star.collect()) == [(1, "X", "one"), (2, "Y", "two")]
+    assert [r.id for r in anti_join(facts, dim_a, ["c"]).collect()] == [3]
+    assert sorted(r.id for r in semi_join(facts, dim_a, ["c"]).collect()) == [1, 2]
+    routed = facts.select("id", routes([("big", F.col("v") >= 20), ("x", F.col("c") == "x")]).alias("r"))
+    assert sorted((r.id, r.r) for r in routed.collect()) == [(1, "x"), (2, "big"), (3, "big")]
+    ranked = windows.rank_within(facts.withColumn("g", F.lit(1)), ["g"], [F.desc("v")], "rk")
+    assert sorted((r.id, r.rk) for r in ranked.collect()) == [(1, 3), (2, 1), (3, 1)]
+    dense = windows.dense_rank_within(facts.withColumn("g", F.lit(1)), ["g"], [F.desc("v")], "rk")
+    assert sorted((r.id, r.rk) for r in dense.collect()) == [(1, 2), (2, 1), (3, 1)]
