@@ -124,6 +124,6 @@ def daily_admissions(rows: DataFrame, countries: DataFrame) -> DataFrame:
 def publish(report: DataFrame, path: str, order_by) -> DataFrame:
     """Write the report as one sorted CSV file with header and fully refresh its
     lake table; returns the stored table."""
-    write_single_csv(report, f"{path}/csv", order_by)
+    write_single_csv(report, f"{path}/csv", order_by, mode="overwrite")
     report.write.mode("overwrite").parquet(f"{path}/table")
     return report.sparkSession.read.parquet(f"{path}/table")

@@ -51,7 +51,7 @@ def load_matches(spark: SparkSession, manifest: DataFrame, base: str, root: str)
         src = f"{base.rstrip('/')}/{name}"
         header = read_csv(spark, src).columns
         dst = f"{root}/json/{json_name(name)}"
-        convert(spark, src, dst, "csv", "json", read_options={"header": "true"})
+        convert(spark, src, dst, "csv", "json", read_options={"header": "true"}, mode="overwrite")
         frames.append(read_json(spark, dst, string_schema(header)).withColumn("source_file", F.lit(name)))
     combined = union_drifting(frames, HEADER_ALIASES)
     dated = combined.withColumn("match_date", parse_date(F.trim(F.col("match_date")), DATE_FORMATS))

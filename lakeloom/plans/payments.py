@@ -197,9 +197,9 @@ class PaymentsLake:
     # landing: string-typed Avro
     def land(self, table: str, raw: DataFrame) -> None:
         if table == "payments":
-            write_partitioned_text_key(raw, self.path("landing", table), "fecha", fmt="avro")
+            write_partitioned_text_key(raw, self.path("landing", table), "fecha", fmt="avro", mode="overwrite")
         else:
-            write_avro(raw, self.path("landing", table))
+            write_avro(raw, self.path("landing", table), mode="overwrite")
 
     def landed(self, table: str) -> DataFrame:
         if table == "payments":
@@ -213,7 +213,7 @@ class PaymentsLake:
         promote = {"persons": promote_persons, "companies": promote_companies, "payments": promote_payments}
         typed = promote[table](self.landed(table))
         if table == "payments":
-            write_partitioned_text_key(typed, self.path("universal", table), "fecha")
+            write_partitioned_text_key(typed, self.path("universal", table), "fecha", mode="overwrite")
         else:
             typed.write.mode("overwrite").parquet(self.path("universal", table))
 
@@ -226,7 +226,9 @@ class PaymentsLake:
     def enrich(self) -> None:
         """Fully refresh the enriched table (partitioned by payment date)."""
         enriched = enrich_payments(self.universal("persons"), self.universal("companies"), self.universal("payments"))
-        write_partitioned_text_key(enriched, self.path("reports", "enriched_payments"), "fecha_transaccion")
+        write_partitioned_text_key(
+            enriched, self.path("reports", "enriched_payments"), "fecha_transaccion", mode="overwrite"
+        )
 
     def enriched(self) -> DataFrame:
         return read_partitioned_text_key(

@@ -139,9 +139,9 @@ def prescriber_reports(
         stored = spark.read.parquet(snapshot).where(F.col("delivery_date") == F.lit(str(delivery_date)).cast("date"))
         stored = stored.drop("delivery_date")
         if name == "city_report":
-            export(stored, f"{output_root}/export/{name}", "json", 1, compression="bzip2")
+            export(stored, f"{output_root}/export/{name}", "json", 1, compression="bzip2", mode="overwrite")
         else:
-            export(stored, f"{output_root}/export/{name}", "orc", 2, compression="snappy")
+            export(stored, f"{output_root}/export/{name}", "orc", 2, compression="snappy", mode="overwrite")
         if jdbc_url:
             write_jdbc(stored, jdbc_url, name, mode="append", properties=jdbc_properties)
         counts.append((name, stored.count()))

@@ -1,4 +1,8 @@
-"""File writers: Parquet, Avro, fixed-count exports, single report files and format conversion."""
+"""File writers: Parquet, Avro, fixed-count exports, single report files and format conversion.
+
+Writers fail when the target exists unless the caller asks to replace or
+append (``mode``), so a full refresh is always an explicit choice.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +17,7 @@ from lakeloom.sources.files import AVRO_FORMAT
 def write_parquet(
     df: DataFrame,
     path: str,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     partition_by: Sequence[str] = (),
 ) -> None:
     """Snappy Parquet, optionally partitioned by columns whose values come from the data.
@@ -31,7 +35,7 @@ def write_parquet(
 def write_avro(
     df: DataFrame,
     path: str,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     partition_by: Sequence[str] = (),
     compression: str = "snappy",
 ) -> None:
@@ -51,7 +55,7 @@ def export(
     n_files: int,
     compression: str | None = None,
     header: bool = False,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> None:
     """Write exactly ``n_files`` files (for small report outputs consumed outside Spark).
 
@@ -69,7 +73,7 @@ def write_single_csv(
     df: DataFrame,
     path: str,
     order_by: Sequence[str | Column] = (),
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> None:
     """One CSV file with a header in folder ``path``, rows in the given order.
 
@@ -88,13 +92,14 @@ def convert(
     to_format: str,
     read_options: dict[str, str] | None = None,
     write_options: dict[str, str] | None = None,
+    mode: str = "errorifexists",
 ) -> None:
     """Copy files from one format to another (CSV to JSON Lines, gzip TSV to plain TSV, ...)."""
     reader = spark.read.format(from_format)
     for key, value in (read_options or {}).items():
         reader = reader.option(key, value)
     df = reader.load(src if isinstance(src, str) else list(src))
-    writer = df.write.mode("overwrite").format(to_format)
+    writer = df.write.mode(mode).format(to_format)
     for key, value in (write_options or {}).items():
         writer = writer.option(key, value)
     writer.save(dst)
@@ -105,7 +110,7 @@ def text_copy_column(column: str) -> str:
 
 
 def write_partitioned_text_key(
-    df: DataFrame, path: str, column: str, fmt: str = "parquet", mode: str = "overwrite"
+    df: DataFrame, path: str, column: str, fmt: str = "parquet", mode: str = "errorifexists"
 ) -> None:
     """Partition a table by a text column without losing the exact text.
 

@@ -17,7 +17,7 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 def save_table(
     df: DataFrame,
     name: str,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     partition_by: Sequence[str] = (),
     fmt: str = "parquet",
 ) -> None:

@@ -89,3 +89,26 @@ def test_profile_exact_parts_and_quartile_bounds(spark, odd):
     _, top = duckdb_rows(odd, "SELECT drug_name, COUNT(*) c FROM prescriptions WHERE drug_name IS NOT NULL "
                               "GROUP BY 1 ORDER BY c DESC, drug_name LIMIT 1")
     assert prof["drug_name"].top_value == top[0][0]
+
+
+def test_reports_job_exports_fixed_file_counts_and_appends_snapshots(spark, small, scratch):
+    import glob
+
+    base = small.rstrip("/")
+    args = (spark, f"{base}/cities.parquet", f"{base}/prescriptions.parquet", scratch, "2024-01-31")
+    first = {r.output_name: r.row_count for r in pr.prescriber_reports(*args).collect()}
+    assert len(glob.glob(f"{scratch}/export/city_report/*.json.bz2")) == 1
+    assert len(glob.glob(f"{scratch}/export/top_prescribers/*.orc")) == 2
+    pr.prescriber_reports(*args)
+    history = spark.read.parquet(f"{scratch}/history/city_report")
+    assert history.count() == 2 * first["city_report"]
+
+
+def test_reports_job_fails_without_parquet_or_csv(spark, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/empty")
+    with open(f"{scratch}/empty/notes.txt", "w") as f:
+        f.write("no data")
+    with pytest.raises(FileNotFoundError):
+        pr.prescriber_reports(spark, f"{scratch}/empty", f"{scratch}/empty", f"{scratch}/out", "2024-01-31")
