@@ -33,7 +33,7 @@ from lakeloom.sinks.files import (
     write_avro,
     write_partitioned_text_key,
 )
-from lakeloom.sources.catalog import create_layer
+from lakeloom.sources.catalog import create_layer, register_external
 from lakeloom.sources.files import AVRO_FORMAT, read_source_table
 
 PERSON_COLUMNS = ["id", "nombre", "telefono", "correo", "fecha_ingreso", "edad", "salario", "id_empresa"]
@@ -189,6 +189,14 @@ class PaymentsLake:
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
+    def register_tables(self, reports: list[str]) -> None:
+        """Name the written tables in their layer databases (tables over the folders in place)."""
+        for table in ("persons", "companies", "payments"):
+            register_external(self.spark, f"{self.namespace}_landing.{table}", self.path("landing", table), AVRO_FORMAT)
+            register_external(self.spark, f"{self.namespace}_universal.{table}", self.path("universal", table), "parquet")
+        for name in ["enriched_payments", *reports]:
+            register_external(self.spark, f"{self.namespace}_reports.{name}", self.path("reports", name), "parquet")
+
     def create_layers(self) -> None:
         """Create the landing, universal and reports databases bound to their folders."""
         for layer in ("landing", "universal", "reports"):
@@ -356,6 +364,7 @@ def payments_lake(
     }
     for name, df in reports.items():
         counts[name] = lake.write_report(name, df).count()
+    lake.register_tables(list(reports))
     rows = [(k, int(v)) for k, v in counts.items()]
     return spark.createDataFrame(rows, "step_name string, row_count bigint")
 

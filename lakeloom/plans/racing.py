@@ -513,6 +513,18 @@ class RacingLake:
             self.path("control", "applied")
         )
 
+    def register_tables(self) -> None:
+        """Name every written table in its layer database (tables over the folders in place)."""
+        ns = self.namespace or "racing"
+        layers = {
+            "processed": ("circuits", "races", "constructors", "drivers", "results", "lap_times"),
+            "presentation": ("race_results", "driver_standings", "constructor_standings"),
+        }
+        for layer, tables in layers.items():
+            for table in tables:
+                if self.has(layer, table):
+                    register_external(self.spark, f"{ns}_{layer}.{table}", self.path(layer, table), "parquet")
+
     def table_counts(self) -> DataFrame:
         counts = [
             ("circuits", self.dimension("circuits").count()),
@@ -743,6 +755,7 @@ def full_load(spark: SparkSession, source_dir: str, lake: RacingLake | None = No
     lake.load_results_full(raw["results"])
     lake.load_lap_times_full(raw["lap_times"])
     lake.build_presentation()
+    lake.register_tables()
     return lake.table_counts()
 
 
@@ -782,6 +795,7 @@ def incremental_load(spark: SparkSession, source_dir: str, cutoff: str | None =
     names = ("circuits", "races", "constructors", "drivers", "results", "lap_times")
     lake.create_layers({n: f"{source_dir.rstrip('/')}/{n}.parquet" for n in names})
     run_incremental(lake, spark, source_dir, cutoff)
+    lake.register_tables()
     return lake.table_counts()
 
 

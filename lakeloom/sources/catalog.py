@@ -20,6 +20,12 @@ def register_external(
     schema: StructType | None = None,
     **options: str,
 ) -> DataFrame:
-    """A catalog table over files in place (CSV, JSON, Parquet, ...); the files stay where they are."""
+    """A catalog table over files in place (CSV, JSON, Parquet, ...); the files stay where they are.
+
+    Partition folders (``key=value``) become catalog partitions.
+    """
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    return spark.catalog.createTable(name, path=path, source=fmt, schema=schema, **options)
+    table = spark.catalog.createTable(name, path=path, source=fmt, schema=schema, **options)
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    return table

@@ -108,3 +108,12 @@ def test_enrichment_with_hot_payers_split_off(spark, small):
         max_broadcast_persons=0,
     )
     assert_matches(enriched, small, p.ENRICHED_PAYMENTS_SQL)
+
+
+def test_lake_job_registers_layer_tables(spark, small):
+    counts = {x.step_name: x.row_count for x in p.payments_lake(spark, small).collect()}
+    names = [t.name for db in spark.catalog.listDatabases() if db.name.endswith("_reports")
+             for t in spark.catalog.listTables(db.name)]
+    assert "spend_by_person" in names and "enriched_payments" in names
+    db = [d.name for d in spark.catalog.listDatabases() if d.name.endswith("_universal")][-1]
+    assert spark.table(f"{db}.persons").count() == counts["promote_persons"]

@@ -105,3 +105,12 @@ def test_race_timestamp_rejects_bad_times(spark):
     ).select(r.race_timestamp(F.col("d").cast("date"), F.col("t")).alias("ts"))
     got = [x.ts for x in df.collect()]
     assert got[0] is not None and got[1:] == [None, None, None]
+
+
+def test_full_load_registers_layer_tables(spark, small):
+    lake = r.RacingLake.fresh(spark, clock=r.ENTRY_CLOCK)
+    counts = {x.table_name: x.row_count for x in r.full_load(spark, small, lake=lake).collect()}
+    ns = lake.namespace
+    assert spark.table(f"{ns}_presentation.race_results").count() == counts["race_results"]
+    assert spark.table(f"{ns}_processed.results").count() == counts["results"]
+    assert spark.table(f"{ns}_raw.results").count() == spark.read.parquet(f"{small}/results.parquet").count()
