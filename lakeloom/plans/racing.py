@@ -643,7 +643,7 @@ def race_results_job(spark: SparkSession, source_dir: str) -> DataFrame:
     Built as one plan over the delivered tables (processed shapes are lazy), so
     only the presentation table is written.
     """
-    p = _processed_frames(spark, source_dir)
+    p = processed_frames(spark, source_dir)
     lake = RacingLake.fresh(spark, clock=ENTRY_CLOCK)
     rr = race_results(p["results"], p["races"], p["circuits"], p["drivers"], p["constructors"], ENTRY_CLOCK)
     lake.overwrite("presentation", "race_results", rr)
@@ -668,7 +668,7 @@ def team_standings_incremental_job(spark: SparkSession, source_dir: str, cutoff:
     return _incremental_lake(spark, source_dir, cutoff).team_standings()
 
 
-def _processed_frames(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+def processed_frames(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """Processed tables as lazy plans over the delivered tables (latest delivery per race)."""
     raw = _raw_dimensions(spark, source_dir)
     fd = "1970-01-01"
@@ -684,20 +684,20 @@ def _processed_frames(spark: SparkSession, source_dir: str) -> dict[str, DataFra
 
 def driver_standings_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Driver standings over the race results (one plan; written by the full load)."""
-    p = _processed_frames(spark, source_dir)
+    p = processed_frames(spark, source_dir)
     rr = race_results(p["results"], p["races"], p["circuits"], p["drivers"], p["constructors"], ENTRY_CLOCK)
     return driver_standings(rr).select(*DRIVER_STANDINGS.fieldNames())
 
 
 def team_standings_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _processed_frames(spark, source_dir)
+    p = processed_frames(spark, source_dir)
     rr = race_results(p["results"], p["races"], p["circuits"], p["drivers"], p["constructors"], ENTRY_CLOCK)
     return team_standings(rr).select(*TEAM_STANDINGS.fieldNames())
 
 
 def normalized_results_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top-ten finishes with era-neutral points, materialised as a presentation table."""
-    p = _processed_frames(spark, source_dir)
+    p = processed_frames(spark, source_dir)
     lake = RacingLake.fresh(spark, clock=ENTRY_CLOCK)
     lake.overwrite("presentation", "normalized_results",
                    normalized_results(p["results"], p["races"], p["drivers"], p["constructors"]))
@@ -705,7 +705,7 @@ def normalized_results_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _normalized(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _processed_frames(spark, source_dir)
+    p = processed_frames(spark, source_dir)
     return normalized_results(p["results"], p["races"], p["drivers"], p["constructors"])
 
 

@@ -88,26 +88,3 @@ def write_jdbc(
     if mode == "overwrite":
         writer = writer.option("truncate", "true")
     writer.jdbc(url, table, properties=dict(properties or {}))
-
-
-def read_jdbc(
-    spark: SparkSession,
-    url: str,
-    table: str,
-    properties: Mapping[str, str] | None = None,
-    partition_column: str | None = None,
-    bounds: tuple[int, int] | None = None,
-    num_partitions: int = 8,
-) -> DataFrame:
-    """Read a relational table, split into parallel range reads when a numeric column is given."""
-    if partition_column and bounds:
-        return spark.read.jdbc(
-            url,
-            table,
-            column=partition_column,
-            lowerBound=bounds[0],
-            upperBound=bounds[1],
-            numPartitions=num_partitions,
-            properties=dict(properties or {}),
-        )
-    return spark.read.jdbc(url, table, properties=dict(properties or {}))
