@@ -8,8 +8,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeloom.operators.joins import bounded_broadcast
-
 KEEP = object()  # recode: leave unmapped values as they are
 
 
@@ -18,14 +16,14 @@ def impute_group_mean(
     column: str,
     by: str | Sequence[str],
     out_type: str = "int",
-    max_broadcast_groups: int = 1_000_000,
 ) -> DataFrame:
     """Replace nulls in ``column`` with the group's mean of non-null values, rounded half up.
 
     The group means are a partial (map-side) aggregate, and only rows that need
     a value are joined to them, so a very large group is never gathered into
-    one task and rows with a value are not shuffled. A group whose values are
-    all null stays null.
+    one task and rows with a value are not shuffled; the means are already
+    partitioned by key, so the join moves only the rows being filled. A group
+    whose values are all null stays null.
     """
     keys = [by] if isinstance(by, str) else list(by)
     mean_col = f"__mean_{column}"
@@ -34,7 +32,7 @@ def impute_group_mean(
     missing = df.where(F.col(column).isNull())
     cond = [missing[k].eqNullSafe(means[k]) for k in keys]
     filled = (
-        missing.join(bounded_broadcast(means, max_broadcast_groups), cond, "left")
+        missing.join(means, cond, "left")
         .select(
             *[
                 F.round(F.col(mean_col)).cast(out_type).alias(column) if c == column else missing[c]

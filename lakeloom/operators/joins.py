@@ -27,13 +27,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if fits(df, max_rows) else df
 
 
-def hot_keys(df: DataFrame, key: str, share: float) -> list:
-    """Key values held by at least ``share`` of the rows (at most ``1 / share`` values).
+def hot_keys(df: DataFrame, key: str, share: float, fraction: float = 0.01, seed: int = 17) -> list:
+    """Key values estimated to hold at least ``share`` of the rows (at most ``1 / share``).
 
-    Counting is a partial aggregate, so a hot key is combined map-side.
+    The estimate comes from a seeded sample of the key column, combined
+    map-side; with ``fraction >= 1`` the count is exact. Callers use the list
+    only to move work, so an estimate never changes a result.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    total = df.count()
+    keys = df.select(key).where(F.col(key).isNotNull())
+    if fraction < 1:
+        keys = keys.sample(fraction=fraction, seed=seed)
+    counts = keys.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    total = keys.count()
     return [r[0] for r in counts.where(F.col("__n") >= F.lit(share * total)).select(key).collect()]
 
 
@@ -45,6 +50,7 @@ def skew_split_join(
     how: str = "inner",
     hot_share: float = 0.01,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    sample_fraction: float = 0.01,
 ) -> DataFrame:
     """Join a fact to a dimension on one key when a few keys may hold a large share of the facts.
 
@@ -55,7 +61,7 @@ def skew_split_join(
     """
     if fits(dim, max_broadcast_rows):
         return fact.join(F.broadcast(dim), fact[fact_key] == dim[dim_key], how)
-    hot = hot_keys(fact, fact_key, hot_share)
+    hot = hot_keys(fact, fact_key, hot_share, sample_fraction)
     if not hot:
         return fact.join(dim, fact[fact_key] == dim[dim_key], how)
     is_hot = F.coalesce(F.col(fact_key).isin(hot), F.lit(False))

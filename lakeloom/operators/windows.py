@@ -69,9 +69,9 @@ def dense_rank_global(
     """
     value = F.col(column)
     shared_root(df.sparkSession)  # reliable checkpoints go to the shared folder
-    distinct_values = (
-        df.select(value.alias("__v")).where(F.col("__v").isNotNull()).distinct().checkpoint()
-    )
+    every_value = df.select(value.alias("__v")).distinct().checkpoint()
+    has_null = every_value.where(F.col("__v").isNull()).limit(1).count() > 0
+    distinct_values = every_value.where(F.col("__v").isNotNull())
     probabilities = [i / buckets for i in range(1, buckets)]
     bounds = sorted(set(distinct_values.approxQuantile("__v", probabilities, relative_error)))
     bound_array = F.array(*[F.lit(b) for b in bounds]) if bounds else F.array().cast("array<double>")
@@ -79,7 +79,6 @@ def dense_rank_global(
         "__bucket", F.size(F.filter(bound_array, lambda b: b < F.col("__v")))
     )
     sizes = bucketed.groupBy("__bucket").agg(F.count(F.lit(1)).alias("n")).collect()
-    has_null = df.where(value.isNull()).limit(1).count() > 0
     offsets, running = [], 1 if has_null else 0
     for row in sorted(sizes, key=lambda r: r["__bucket"]):
         offsets += [F.lit(row["__bucket"]), F.lit(running)]

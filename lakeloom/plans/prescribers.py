@@ -2,7 +2,8 @@
 per-city report and the top prescription lines per state, export and persist them.
 
 Scale notes: the city report aggregates the facts to one row per (state, city)
-before joining the city dimension, so the join never sees fact rows. Missing
+and streams that aggregate past the broadcast city dimension, so the join never
+sees fact rows and the aggregate is not shuffled again. Missing
 claim counts are filled from per-prescriber means joined only to the rows that
 need them. The top-n per state filters on a dense rank, which Spark turns into
 a group limit applied before the shuffle, so a large state does not ship all
@@ -83,9 +84,9 @@ def city_report(cities: DataFrame, facts: DataFrame) -> DataFrame:
         F.count_distinct("presc_id").alias("presc_counts"),
         F.sum("trx_cnt").alias("trx_counts"),
     )
-    joined = cities.join(
-        bounded_broadcast(per_city),
-        (cities["state_id"] == per_city["presc_state"]) & (cities["city"] == per_city["presc_city"]),
+    dim = bounded_broadcast(cities)
+    joined = per_city.join(
+        dim, (dim["state_id"] == per_city["presc_state"]) & (dim["city"] == per_city["presc_city"])
     )
     return joined.select(
         "city",

@@ -473,7 +473,7 @@ class RacingLake:
 
     def build_presentation(self) -> None:
         rr = self._race_results_from(self.results(), keep_keys=True)
-        self.overwrite("presentation", "race_results", rr, ["race_id"])
+        self.overwrite("presentation", "race_results", rr, ["race_year", "race_id"])
         stored = self.race_results()
         self.overwrite("presentation", "driver_standings", driver_standings(stored), ["race_year"])
         self.overwrite("presentation", "constructor_standings", team_standings(stored), ["race_year"])
@@ -481,9 +481,9 @@ class RacingLake:
     def refresh_presentation(self, delivered: DataFrame) -> None:
         """Replace the race_results rows of the delivered races, then the standings of their seasons."""
         rr = self._race_results_from(delivered, keep_keys=True)
-        self.replace("presentation", "race_results", rr, ["race_id"])
+        self.replace("presentation", "race_results", rr, ["race_year", "race_id"])
         stored = self.race_results()
-        touched = stored.join(delivered.select("race_id").distinct(), "race_id", "left_semi").select("race_year")
+        touched = semi_join(self.dimension("races"), delivered.select("race_id").distinct(), ["race_id"])
         refresh_affected(stored, touched, "race_year", driver_standings,
                          lambda df: self.replace("presentation", "driver_standings", df, ["race_year"]))
         refresh_affected(stored, touched, "race_year", team_standings,
@@ -551,9 +551,13 @@ def refresh_affected(
     ``touched`` and hand the result to ``write`` (a partition replacement).
 
     Valid when ``column`` is part of every grouping and window key of ``compute``.
+    The touched values (the seasons of one delivery) are a short list, used as
+    a literal filter so a source partitioned by ``column`` is pruned to them.
     """
-    affected = touched.select(column).distinct()
-    write(compute(semi_join(source, affected, [column])))
+    values = [r[0] for r in touched.select(column).distinct().collect()]
+    if not values:
+        return
+    write(compute(source.where(F.col(column).isin(values))))
 
 
 # --- entry points (take the folder holding the delivered tables) ----------------

@@ -196,7 +196,7 @@ def test_skew_split_join_equals_plain_join(spark):
                                   "k string, v int")
     dim = spark.createDataFrame([("hot", "H"), ("hot", "H2")] + [(f"c{i}", f"C{i}") for i in range(40)],
                                 "dk string, name string")
-    split = skew_split_join(facts, dim, "k", "dk", hot_share=0.1, max_broadcast_rows=0)
+    split = skew_split_join(facts, dim, "k", "dk", hot_share=0.1, max_broadcast_rows=0, sample_fraction=1.0)
     plain = facts.join(dim, facts.k == dim.dk)
     assert sorted(tuple(r) for r in split.select("k", "v", "name").collect()) == sorted(
         tuple(r) for r in plain.select("k", "v", "name").collect()
