@@ -265,3 +265,21 @@ def test_enrich_anti_join_routes_and_group_ranks(spark):
     assert sorted((r.id, r.rk) for r in ranked.collect()) == [(1, 3), (2, 1), (3, 1)]
     dense = windows.dense_rank_within(facts.withColumn("g", F.lit(1)), ["g"], [F.desc("v")], "rk")
     assert sorted((r.id, r.rk) for r in dense.collect()) == [(1, 2), (2, 1), (3, 1)]
+
+
+def test_avro_read_through_external_schema(spark, scratch):
+    df = spark.createDataFrame([("1", "Ana", "30")], "id string, nombre string, edad string")
+    write_avro(df, f"{scratch}/people")
+    # An external reader schema that keeps two fields and adds a defaulted one.
+    avsc = ('{"type": "record", "name": "persona", "fields": ['
+            '{"name": "id", "type": ["string", "null"]}, {"name": "edad", "type": ["string", "null"]}, '
+            '{"name": "correo", "type": ["null", "string"], "default": null}]}')
+    back = read_avro(spark, f"{scratch}/people", avsc)
+    assert back.columns == ["id", "edad", "correo"] and tuple(back.first()) == ("1", "30", None)
+
+
+def test_local_date_is_a_date(spark):
+    from lakeloom.functions.dates import local_date
+
+    got = spark.range(1).select(local_date("America/Santiago").alias("d")).first().d
+    assert isinstance(got, dt.date) and abs((got - dt.date.today()).days) <= 1
