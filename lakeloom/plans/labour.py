@@ -59,8 +59,7 @@ def unemployment_mart(raw: DataFrame, salary_bands: DataFrame) -> DataFrame:
     rate, capitalise and recode education, join salary bands (inner) and split
     them, rank by rate, parse the insert date, conform to 15 columns."""
     kept = raw.select(*[F.col(f"`{c}`") for c in RAW_COLUMNS]).dropna(how="all")
-    text_cols = [f.name for f in kept.schema.fields if f.dataType.simpleString() == "string" and f.name != "Date Inserted"]
-    filled = kept.fillna("unknown", subset=text_cols)
+    filled = kept.fillna("unknown")  # text columns only; an unknown insert date parses to null
     rated = filled.withColumn(
         "UnEmployed_Rate_Percentage", unemployment_rate(F.col("Unemployed"), F.col("`Labor Force`"))
     ).drop("Unemployment Rate")
