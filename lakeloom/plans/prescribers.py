@@ -24,7 +24,7 @@ from lakeloom.operators.cleaning import impute_group_mean
 from lakeloom.operators.joins import bounded_broadcast
 from lakeloom.operators.quality import null_counts, profile
 from lakeloom.operators.windows import top_n_per_group
-from lakeloom.session import run_folder
+from lakeloom.session import run_folder, shared_root
 from lakeloom.sinks.files import export
 from lakeloom.sinks.loads import append_snapshot
 from lakeloom.sinks.tables import write_jdbc
@@ -125,6 +125,7 @@ def prescriber_reports(
 
     Returns one row per written report: name, row count and delivery date.
     """
+    shared_root(spark)  # the cleaned facts are checkpointed in the shared folder
     cities_raw = read_auto(spark, cities_path)
     facts_raw = read_auto(spark, facts_path)
     log.info("cities rows before cleaning: %d", cities_raw.count())

@@ -28,18 +28,20 @@ def shared_root(spark: SparkSession) -> str:
     as the checkpoint directory; on a cluster an unset value is an error,
     because a machine-local folder is not visible to other executors.
     """
-    root = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if root:
+        if sc.getCheckpointDir() is None:
+            # Configured on the session after the context started: use that folder.
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             f"{_CHECKPOINT_KEY} is not set; point it at a folder every executor can reach"
         )
     root = tempfile.mkdtemp(prefix="lakeloom-")
     spark.conf.set(_CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
+    sc.setCheckpointDir(root)
     return root
 
 
