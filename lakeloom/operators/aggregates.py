@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeloom.session import shared_root
+
 
 def summarize(
     df: DataFrame,
@@ -89,3 +91,46 @@ def conditional_sums(
         for v, name in values.items()
     ]
     return df.groupBy(*keys).agg(*aggs)
+
+
+def exact_median(df: DataFrame, column: str, buckets: int = 64, relative_error: float = 0.001) -> float | None:
+    """The exact median of the non-null values (mean of the two middle values for
+    an even count), found without holding every distinct value in one task.
+
+    1. Value counts are a partial aggregate (a value held by many rows collapses
+       map-side) and are checkpointed in the shared folder.
+    2. Distinct values are split into range buckets by sketch quantiles; bucket
+       totals (``buckets`` numbers) locate the bucket holding each middle rank.
+    3. Only that bucket's values are ordered, to read the value at the rank.
+    """
+    shared_root(df.sparkSession)
+    counts = (
+        df.where(F.col(column).isNotNull())
+        .groupBy(F.col(column).cast("double").alias("__v"))
+        .agg(F.count(F.lit(1)).alias("__c"))
+        .checkpoint()
+    )
+    probabilities = [i / buckets for i in range(1, buckets)]
+    bounds = sorted(set(counts.approxQuantile("__v", probabilities, relative_error)))
+    bound_array = F.array(*[F.lit(b) for b in bounds]) if bounds else F.array().cast("array<double>")
+    bucketed = counts.withColumn("__b", F.size(F.filter(bound_array, lambda b: b < F.col("__v"))))
+    totals = sorted(
+        (r["__b"], r["n"]) for r in bucketed.groupBy("__b").agg(F.sum("__c").alias("n")).collect()
+    )
+    n = sum(t for _, t in totals)
+    if n == 0:
+        return None
+
+    def value_at(rank: int) -> float:
+        before = 0
+        for bucket, total in totals:
+            if rank < before + total:
+                window = Window.partitionBy("__b").orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
+                inside = bucketed.where(F.col("__b") == bucket).withColumn("__cum", F.sum("__c").over(window))
+                hit = inside.where(F.col("__cum") > rank - before).agg(F.min("__v")).first()[0]
+                return float(hit)
+            before += total
+        raise ValueError("rank outside the data")
+
+    low, high = (n - 1) // 2, n // 2
+    return (value_at(low) + value_at(high)) / 2.0

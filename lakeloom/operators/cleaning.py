@@ -8,6 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeloom.operators.aggregates import exact_median
+
 KEEP = object()  # recode: leave unmapped values as they are
 
 
@@ -46,17 +48,17 @@ def impute_group_mean(
 def impute_median(df: DataFrame, column: str, approx_relative_error: float | None = None) -> DataFrame:
     """Replace nulls with the median of the non-null values, as a double.
 
-    Exact by default (the mean of the two middle values for an even count); the
-    exact form keeps one count per distinct value, so for very wide domains pass
-    ``approx_relative_error`` to use a bounded-memory quantile sketch instead.
-    Only the single median value reaches the driver.
+    Exact by default (the mean of the two middle values for an even count),
+    by a distributed selection (:func:`lakeloom.operators.aggregates.exact_median`);
+    ``approx_relative_error`` uses a one-pass quantile sketch instead. Only the
+    single median value reaches the driver.
     """
     if approx_relative_error is None:
-        agg = F.median(column)
+        median = exact_median(df, column)
     else:
         accuracy = max(1, int(round(1.0 / approx_relative_error)))
         agg = F.percentile_approx(F.col(column).cast("double"), 0.5, accuracy)
-    median = df.agg(agg.cast("double").alias("m")).first()["m"]
+        median = df.agg(agg.cast("double").alias("m")).first()["m"]
     return df.withColumn(column, F.coalesce(F.col(column).cast("double"), F.lit(median).cast("double")))
 
 

@@ -283,3 +283,23 @@ def test_local_date_is_a_date(spark):
 
     got = spark.range(1).select(local_date("America/Santiago").alias("d")).first().d
     assert isinstance(got, dt.date) and abs((got - dt.date.today()).days) <= 1
+
+
+def test_exact_median_matches_brute_force(spark):
+    import statistics
+
+    from lakeloom.operators.aggregates import exact_median
+
+    cases = [
+        [5.0],
+        [1.0, 2.0],
+        [3.0, 1.0, 2.0, 2.0, 2.0, 9.0],
+        [float(i % 13) for i in range(1001)] + [None] * 5,
+        [7.0] * 500 + [1.0, 100.0, 3.5],
+    ]
+    for values in cases:
+        df = spark.createDataFrame([(v,) for v in values], "v double")
+        want = statistics.median([v for v in values if v is not None])
+        assert exact_median(df, "v", buckets=4) == want
+    empty = spark.createDataFrame([(None,)], "v double")
+    assert exact_median(empty, "v") is None
