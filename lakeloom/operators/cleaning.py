@@ -63,8 +63,13 @@ def impute_median(df: DataFrame, column: str, approx_relative_error: float | Non
 
 
 def impute_mode(df: DataFrame, column: str) -> DataFrame:
-    """Replace nulls with the most frequent non-null value, the smallest one on a tie."""
-    mode = df.agg(F.mode(column, deterministic=True).alias("m")).first()["m"]
+    """Replace nulls with the most frequent non-null value, the smallest one on a tie.
+
+    Values are counted in parallel (combined map-side), then the winner is a
+    ``min_by`` over (-count, value) that each task reduces to one row.
+    """
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("__n"))
+    mode = counts.agg(F.min_by(F.col(column), F.struct(-F.col("__n"), F.col(column))).alias("m")).first()["m"]
     return df.withColumn(column, F.coalesce(F.col(column), F.lit(mode)))
 
 
