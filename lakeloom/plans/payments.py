@@ -75,12 +75,6 @@ HEADER_KEYS = {"persons": ("id", "ID"), "companies": ("id", "ID"), "payments": (
 # --- transforms -----------------------------------------------------------
 
 
-def header_rows(raw: DataFrame, table: str) -> DataFrame:
-    """The rows a promotion removes: header lines and rows without a key."""
-    key, text = HEADER_KEYS[table]
-    return raw.where(F.col(key).isNull() | (F.col(key) == F.lit(text)))
-
-
 def promote_persons(raw: DataFrame) -> DataFrame:
     """Typed persons: header lines dropped, ``edad`` int and ``salario`` double, text untouched."""
     return conform(drop_header_rows(raw, "id", "ID"), PERSON_SCHEMA)
@@ -314,22 +308,33 @@ def spend_by_person_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def reconcile_layers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Row counts per table at the raw, header and universal stages, plus the enriched table."""
+    """Row counts per table at the raw, header and universal stages, plus the enriched table.
+
+    Each raw table is read once: one aggregate counts all rows, the header rows
+    and the rows the promotion keeps.
+    """
     raw = raw_tables(spark, source_dir)
-    promoted = {
-        "persons": promote_persons(raw["persons"]),
-        "companies": promote_companies(raw["companies"]),
-        "payments": promote_payments(raw["payments"]),
-    }
-    stages: dict[tuple[str, str], DataFrame] = {}
+    parts = []
     for table in ("persons", "companies", "payments"):
-        stages[(table, "raw")] = raw[table]
-        stages[(table, "header")] = header_rows(raw[table], table)
-        stages[(table, "universal")] = promoted[table]
-    stages[("enriched_payments", "universal")] = enrich_payments(
-        promoted["persons"], promoted["companies"], promoted["payments"]
+        key, text = HEADER_KEYS[table]
+        is_header = F.col(key).isNull() | (F.col(key) == F.lit(text))
+        counts = raw[table].agg(
+            F.count(F.lit(1)).alias("raw"),
+            F.count_if(is_header).alias("header"),
+            F.count_if(~is_header).alias("universal"),
+        )
+        stages = F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).alias("row_count"))
+                           for s in ("raw", "header", "universal")])
+        parts.append(counts.select(F.lit(table).alias("table_name"), F.explode(stages).alias("s"))
+                     .select("table_name", "s.stage", "s.row_count"))
+    enriched = enrich_payments(
+        promote_persons(raw["persons"]), promote_companies(raw["companies"]), promote_payments(raw["payments"])
     )
-    return stage_counts(stages)
+    parts.append(stage_counts({("enriched_payments", "universal"): enriched}))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def payments_lake(
