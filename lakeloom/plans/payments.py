@@ -417,7 +417,7 @@ def insert_new_persons_load(spark: SparkSession, source_dir: str, cutoff: str =
     return spark.read.parquet(master_path)
 
 
-# --- reference SQL (DuckDB dialect, tables registered under their names) ----
+# --- expected-result SQL (DuckDB dialect, tables registered under their names) ----
 
 PROMOTED_PAYMENTS_CTE = """
 WITH p AS (

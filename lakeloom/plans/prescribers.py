@@ -210,7 +210,7 @@ def stage_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     })
 
 
-# --- reference SQL (DuckDB dialect, tables registered under their names) ------
+# --- expected-result SQL (DuckDB dialect, tables registered under their names) ------
 
 CLEAN_PRESCRIPTIONS_CTE = """
 WITH k AS (

@@ -840,7 +840,7 @@ def load_delivery_folders(
     return lake.read("processed", table, target_schema)
 
 
-# --- reference SQL (DuckDB dialect, tables registered under their names) -------
+# --- expected-result SQL (DuckDB dialect, tables registered under their names) -------
 
 RACING_CTE = """
 WITH lr AS (

@@ -1,4 +1,4 @@
-"""Payments lake: queries against reference SQL, and edge cases on invented rows."""
+"""Payments lake: queries against expected-result SQL, and edge cases on invented rows."""
 
 from __future__ import annotations
 

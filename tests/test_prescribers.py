@@ -1,4 +1,4 @@
-"""Prescriber reports: queries against reference SQL, and edge cases on invented rows."""
+"""Prescriber reports: queries against expected-result SQL, and edge cases on invented rows."""
 
 from __future__ import annotations
 

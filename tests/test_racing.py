@@ -1,4 +1,4 @@
-"""Racing lake: queries against reference SQL, and the laws of incremental loads."""
+"""Racing lake: queries against expected-result SQL, and the laws of incremental loads."""
 
 from __future__ import annotations
 
