@@ -95,10 +95,10 @@ def lookup(
     columns: Sequence[str],
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Add reference columns to a stream of rows without dropping or multiplying them.
+    """Add lookup columns to a stream of rows without dropping or multiplying them.
 
     The dimension is reduced to one row per key first, so a repeated key cannot
-    fan rows out; unmatched rows keep null reference columns. Reference columns
+    fan rows out; unmatched rows keep null lookup columns. Lookup columns
     that clash with existing names replace them. A single-key lookup beyond the
     broadcast bound splits hot keys off (:func:`skew_split_join`).
     """

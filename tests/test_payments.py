@@ -25,7 +25,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd, query, sql):
+def test_matches_expected_sql_on_odd_rows(spark, odd, query, sql):
     assert_matches(query(spark, odd), odd, sql)
 
 
