@@ -303,3 +303,19 @@ def test_exact_median_matches_brute_force(spark):
         assert exact_median(df, "v", buckets=4) == want
     empty = spark.createDataFrame([(None,)], "v double")
     assert exact_median(empty, "v") is None
+
+
+def test_convert_gzip_tsv_to_plain_and_read_manifest(spark, scratch):
+    from lakeloom.sinks.files import convert
+    from lakeloom.sources.files import list_files, read_manifest
+
+    df = spark.createDataFrame([("a", "1"), ("b", "2")], "k string, v string")
+    df.write.option("sep", "\t").option("header", "true").option("compression", "gzip").csv(f"{scratch}/gz")
+    assert all(p.endswith(".csv.gz") for p in list_files(spark, f"{scratch}/gz", "*.csv*"))
+    tsv = {"sep": "\t", "header": "true"}
+    convert(spark, f"{scratch}/gz", f"{scratch}/plain", "csv", "csv", read_options=tsv, write_options=tsv)
+    plain = list_files(spark, f"{scratch}/plain", "*.csv")
+    assert plain and not any(p.endswith(".gz") for p in plain)
+    manifest = spark.createDataFrame([(p,) for p in plain], "path string")
+    back = read_manifest(spark, manifest, "path", "csv", sep="\t", header="true")
+    assert sorted(tuple(r) for r in back.collect()) == [("a", "1"), ("b", "2")]
