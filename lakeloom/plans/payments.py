@@ -34,7 +34,7 @@ from lakeloom.sinks.files import (
     write_partitioned_text_key,
 )
 from lakeloom.sources.catalog import create_layer, register_external
-from lakeloom.sources.files import AVRO_FORMAT, read_source_table
+from lakeloom.sources.files import AVRO_FORMAT, read_delimited, read_source_table
 
 PERSON_COLUMNS = ["id", "nombre", "telefono", "correo", "fecha_ingreso", "edad", "salario", "id_empresa"]
 COMPANY_COLUMNS = ["id", "nombre"]
@@ -203,6 +203,11 @@ class PaymentsLake:
         else:
             write_avro(raw, self.path("landing", table), mode="overwrite")
 
+    def land_text(self, table: str, path: str, sep: str = "|") -> None:
+        """Land a pipe-delimited text delivery (header line included) as string Avro."""
+        columns = {"persons": PERSON_COLUMNS, "companies": COMPANY_COLUMNS, "payments": PAYMENT_COLUMNS}[table]
+        self.land(table, read_delimited(self.spark, path, columns, sep))
+
     def landed(self, table: str) -> DataFrame:
         if table == "payments":
             return read_partitioned_text_key(

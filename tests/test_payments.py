@@ -117,3 +117,24 @@ def test_lake_job_registers_layer_tables(spark, small):
     assert "spend_by_person" in names and "enriched_payments" in names
     db = [d.name for d in spark.catalog.listDatabases() if d.name.endswith("_universal")][-1]
     assert spark.table(f"{db}.persons").count() == counts["promote_persons"]
+
+
+def test_pipe_text_delivery_through_the_layers(spark, scratch):
+    # Made-up pipe-delimited deliveries, header lines included as delivered.
+    files = {
+        "persons": "ID|NOMBRE|TELEFONO|CORREO|FECHA_INGRESO|EDAD|SALARIO|ID_EMPRESA\n"
+                   "1|Ana Paz|1||2010-01-01|50|1000.00|1\n2| ana Ruiz |2|\\N||x|400|2\n",
+        "companies": "ID|NOMBRE\n1|Acme\n2|Beta\n",
+        "payments": "ID_PERSONA|ID_EMPRESA|MONTO|FECHA\n1|2|250.00|2024-01-01\n2|1|-5.50|\n",
+    }
+    lake = p.PaymentsLake(spark, f"{scratch}/lake", "text_lake")
+    for table, text in files.items():
+        with open(f"{scratch}/{table}.data", "w") as f:
+            f.write(text)
+        lake.land_text(table, f"{scratch}/{table}.data")
+        lake.promote(table)
+    people = {r.id: (r.nombre, r.correo, r.edad) for r in lake.universal("persons").collect()}
+    assert people == {"1": ("Ana Paz", "", 50), "2": (" ana Ruiz ", None, None)}
+    lake.enrich()
+    rows = {(r.id_persona, r.empresa_transaccion, r.fecha_transaccion) for r in lake.enriched().collect()}
+    assert rows == {("1", "Beta", "2024-01-01"), ("2", "Acme", "")}
