@@ -114,3 +114,35 @@ def test_full_load_registers_layer_tables(spark, small):
     assert spark.table(f"{ns}_presentation.race_results").count() == counts["race_results"]
     assert spark.table(f"{ns}_processed.results").count() == counts["results"]
     assert spark.table(f"{ns}_raw.results").count() == spark.read.parquet(f"{small}/results.parquet").count()
+
+
+def test_raw_delivery_files_through_declared_schemas(spark, scratch):
+    # Made-up delivery files: CSV with headers, JSON Lines with \N in number and text fields.
+    with open(f"{scratch}/circuits.csv", "w") as f:
+        f.write("circuitId,circuitRef,name,location,country,lat,lng,alt,url\n1,ring,Ring,Town,Land,1.5,2.5,,http://x\n")
+    with open(f"{scratch}/races.csv", "w") as f:
+        f.write("raceId,year,round,circuitId,name,date,time,url\n10,2021,1,1,GP,2021-03-28,15:00:00,u\n"
+                "11,1960,2,1,Old GP,1960-05-01,\\N,u\n")
+    with open(f"{scratch}/constructors.json", "w") as f:
+        f.write('{"constructorId": 5, "constructorRef": "t", "name": "Team", "nationality": "X", "url": "u"}\n')
+    with open(f"{scratch}/drivers.json", "w") as f:
+        f.write('{"driverId": 7, "driverRef": "d", "number": "\\\\N", "code": "DRV", '
+                '"name": {"forename": "Ana", "surname": "Paz"}, "dob": "1990-01-01", "nationality": "X", "url": "u"}\n')
+    with open(f"{scratch}/results.json", "w") as f:
+        f.write('{"resultId": 1, "raceId": 10, "driverId": 7, "constructorId": 5, "number": 3, "grid": 2, '
+                '"position": 1, "positionText": "1", "positionOrder": 1, "points": 25, "laps": 56, '
+                '"time": "1:30:00.000", "milliseconds": 5400000, "fastestLap": 40, "rank": 1, '
+                '"fastestLapTime": "1:31.000", "fastestLapSpeed": "200.5", "statusId": 1}\n'
+                '{"resultId": 2, "raceId": 11, "driverId": 7, "constructorId": 5, "number": 3, "grid": 0, '
+                '"position": "\\\\N", "positionText": "R", "positionOrder": 2, "points": 0, "laps": 3, '
+                '"time": "\\\\N", "milliseconds": "\\\\N", "fastestLap": "\\\\N", "rank": "\\\\N", '
+                '"fastestLapTime": "\\\\N", "fastestLapSpeed": "\\\\N", "statusId": 5}\n')
+    circuits = r.ingest_circuits(r.read_circuits_file(spark, f"{scratch}/circuits.csv"), "files", "2021-03-29")
+    races = r.ingest_races(r.read_races_file(spark, f"{scratch}/races.csv"))
+    teams = r.ingest_constructors(r.read_constructors_file(spark, f"{scratch}/constructors.json"), "files", "2021-03-29")
+    drivers = r.ingest_drivers(r.read_drivers_file(spark, f"{scratch}/drivers.json"), "files", "2021-03-29")
+    results = r.ingest_results(r.read_results_file(spark, f"{scratch}/results.json"), "files", "2021-03-29")
+    assert circuits.first().altitude is None and drivers.first().number is None
+    out = {x.race_name: x for x in r.race_results(results, races, circuits, drivers, teams).collect()}
+    assert out["GP"].driver_name == "Ana Paz" and out["GP"].race_date is not None and out["GP"].position == 1
+    assert out["Old GP"].race_date is None and out["Old GP"].position is None and out["Old GP"].race_time == "\\N"
