@@ -38,11 +38,18 @@ def write_avro(
     mode: str = "errorifexists",
     partition_by: Sequence[str] = (),
     compression: str = "snappy",
+    avro_schema: str | None = None,
 ) -> None:
-    """Avro files (Snappy by default); partition columns live in folder names, not in the records."""
+    """Avro files (Snappy by default); partition columns live in folder names, not in the records.
+
+    ``avro_schema`` (JSON text, as in an ``.avsc`` file) fixes the record schema
+    written, for example nullable unions and a record name shared with readers.
+    """
     if partition_by:
         df = df.hint("rebalance", *partition_by)
     writer = df.write.format(AVRO_FORMAT).mode(mode).option("compression", compression)
+    if avro_schema is not None:
+        writer = writer.option("avroSchema", avro_schema)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

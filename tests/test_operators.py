@@ -319,3 +319,13 @@ def test_convert_gzip_tsv_to_plain_and_read_manifest(spark, scratch):
     manifest = spark.createDataFrame([(p,) for p in plain], "path string")
     back = read_manifest(spark, manifest, "path", "csv", sep="\t", header="true")
     assert sorted(tuple(r) for r in back.collect()) == [("a", "1"), ("b", "2")]
+
+
+def test_avro_write_with_declared_schema(spark, scratch):
+    avsc = ('{"type": "record", "name": "empresa", "fields": ['
+            '{"name": "id", "type": ["string", "null"]}, {"name": "nombre", "type": ["string", "null"]}]}')
+    df = spark.createDataFrame([("1", "Acme"), ("2", None), ("3", "Beta")], "id string, nombre string")
+    write_avro(df.withColumn("part", F.lit("a")), f"{scratch}/emp", partition_by=["part"], avro_schema=avsc)
+    back = read_avro(spark, f"{scratch}/emp", avsc)
+    assert back.columns == ["id", "nombre", "part"]
+    assert sorted(tuple(r)[:2] for r in back.collect()) == [("1", "Acme"), ("2", None), ("3", "Beta")]
