@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from lakeloom.plans import payments as p
-from tests.oracle import assert_matches
+from tests.sql_check import assert_matches
 
 CASES = [
     (p.promote_persons_job, p.PROMOTED_PERSONS_SQL),

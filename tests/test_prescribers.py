@@ -6,7 +6,7 @@ import pytest
 
 from lakeloom.plans import prescribers as pr
 from lakeloom.operators.quality import profile
-from tests.oracle import assert_matches, duckdb_rows
+from tests.sql_check import assert_matches, duckdb_rows
 
 CASES = [
     (pr.clean_cities_job, pr.CLEAN_CITIES_SQL),

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeloom.plans import racing as r
-from tests.oracle import assert_matches, spark_rows
+from tests.sql_check import assert_matches, spark_rows
 
 CASES = [
     (r.circuits_job, r.PROCESSED_CIRCUITS_SQL),
