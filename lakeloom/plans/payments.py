@@ -24,7 +24,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField,
 
 from lakeloom.operators.aggregates import summarize
 from lakeloom.operators.columns import conform, drop_header_rows
-from lakeloom.operators.joins import bounded_broadcast, skew_split_join
+from lakeloom.operators.joins import DEFAULT_BROADCAST_ROWS, fits, skew_split_join
 from lakeloom.operators.quality import check_loaded, duplicate_keys, stage_counts
 from lakeloom.operators.cleaning import impute_median
 from lakeloom.session import run_folder
@@ -99,12 +99,11 @@ def enrich_payments(
     a large share of the payments are split off and joined by broadcast, and
     the rest by a shuffle join.
     """
-    employer = bounded_broadcast(
-        companies.select(F.col("id").alias("employer_id"), F.col("nombre").alias("trabajo_persona"))
-    )
-    merchant = bounded_broadcast(
-        companies.select(F.col("id").alias("merchant_id"), F.col("nombre").alias("empresa_transaccion"))
-    )
+    # One size check for both roles of the company dimension.
+    small_companies = fits(companies, DEFAULT_BROADCAST_ROWS)
+    role = F.broadcast if small_companies else (lambda df: df)
+    employer = role(companies.select(F.col("id").alias("employer_id"), F.col("nombre").alias("trabajo_persona")))
+    merchant = role(companies.select(F.col("id").alias("merchant_id"), F.col("nombre").alias("empresa_transaccion")))
     payers = persons.select(
         F.col("id").alias("payer_id"),
         F.col("nombre").alias("nombre_persona"),
