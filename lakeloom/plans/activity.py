@@ -77,6 +77,7 @@ def ingest(spark: SparkSession, landing: str, root: str) -> DataFrame:
 
 
 def read_bronze(spark: SparkSession, bronze: str) -> DataFrame:
+    """The bronze activity rows with their partition columns, in schema order."""
     return spark.read.schema(ROUTED_SCHEMA).parquet(bronze).select(*ROUTED_SCHEMA.fieldNames())
 
 

@@ -250,6 +250,7 @@ class PaymentsLake:
 
 
 def raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The three delivered text tables of the payments lake."""
     return {t: read_source_table(spark, source_dir, t) for t in ("persons", "companies", "payments")}
 
 
@@ -270,14 +271,17 @@ def run_promotion(spark: SparkSession, source_dir: str, table: str) -> DataFrame
 
 
 def promote_persons_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land persons as Avro, promote them to typed Parquet, return the promoted table."""
     return run_promotion(spark, source_dir, "persons")
 
 
 def promote_companies_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land companies as Avro, promote them to Parquet, return the promoted table."""
     return run_promotion(spark, source_dir, "companies")
 
 
 def promote_payments_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land payments as date-partitioned Avro, promote them to date-partitioned Parquet."""
     return run_promotion(spark, source_dir, "payments")
 
 
@@ -292,22 +296,27 @@ def enriched_payments_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def payments_older_than_report(spark: SparkSession, source_dir: str, age: int = 50) -> DataFrame:
+    """Enriched payments of people older than ``age``."""
     return older_than(enriched_from(spark, source_dir), age)
 
 
 def payments_by_initial_report(spark: SparkSession, source_dir: str, letter: str = "A", age: int = 25) -> DataFrame:
+    """Enriched payments of people above ``age`` whose name starts with ``letter``."""
     return by_initial(enriched_from(spark, source_dir), letter, age)
 
 
 def large_for_salary_report(spark: SparkSession, source_dir: str, ratio: float = 0.25) -> DataFrame:
+    """Enriched payments of at least ``ratio`` times the payer's salary."""
     return large_for_salary(enriched_from(spark, source_dir), ratio)
 
 
 def spent_at_employer_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enriched payments made at the payer's own employer (by name)."""
     return spent_at_employer(enriched_from(spark, source_dir))
 
 
 def spend_by_person_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total, largest, smallest and average payment per person name."""
     return spend_by_person(enriched_from(spark, source_dir))
 
 

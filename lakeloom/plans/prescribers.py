@@ -159,14 +159,17 @@ ENTRY_DELIVERY_DATE = "2024-12-31"
 
 
 def clean_cities_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cleaned city dimension."""
     return clean_cities(read_source_table(spark, source_dir, "cities"))
 
 
 def clean_prescriptions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cleaned prescription facts."""
     return clean_prescriptions(read_source_table(spark, source_dir, "prescriptions"))
 
 
 def city_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-city report over the cleaned extracts."""
     return city_report(
         clean_cities(read_source_table(spark, source_dir, "cities")),
         clean_prescriptions(read_source_table(spark, source_dir, "prescriptions")),
@@ -174,10 +177,12 @@ def city_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_prescribers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top prescription lines per state over the cleaned facts."""
     return top_prescribers(clean_prescriptions(read_source_table(spark, source_dir, "prescriptions")))
 
 
 def prescriber_reports_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole prescriber job on the delivered extracts, writing into a fresh folder."""
     base = source_dir.rstrip("/")
     return prescriber_reports(
         spark, f"{base}/cities.parquet", f"{base}/prescriptions.parquet",
@@ -186,10 +191,12 @@ def prescriber_reports_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def prescription_null_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nulls per column of the prescription extract, before cleaning."""
     return null_counts(read_source_table(spark, source_dir, "prescriptions"))
 
 
 def prescription_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Column profile of the prescription extract."""
     return profile(read_source_table(spark, source_dir, "prescriptions"))
 
 

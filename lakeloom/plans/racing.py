@@ -99,22 +99,27 @@ DEFAULT_SOURCE = "racing_deliveries"
 
 
 def read_circuits_file(spark: SparkSession, path: str) -> DataFrame:
+    """Circuits CSV with header, declared schema."""
     return read_csv(spark, path, CIRCUITS_SCHEMA)
 
 
 def read_races_file(spark: SparkSession, path: str) -> DataFrame:
+    """Races CSV with header, declared schema."""
     return read_csv(spark, path, RACES_SCHEMA)
 
 
 def read_constructors_file(spark: SparkSession, path: str) -> DataFrame:
+    """Constructors JSON Lines, declared schema."""
     return read_json(spark, path, CONSTRUCTORS_SCHEMA)
 
 
 def read_drivers_file(spark: SparkSession, path: str) -> DataFrame:
+    """Drivers JSON Lines with a nested name, declared schema."""
     return read_json(spark, path, DRIVERS_SCHEMA)
 
 
 def read_results_file(spark: SparkSession, path: str) -> DataFrame:
+    """Results JSON Lines, declared schema; ``\\N`` in a number field reads as null."""
     return read_json(spark, path, RESULTS_SCHEMA)
 
 
@@ -150,6 +155,7 @@ def race_timestamp(date: Column, time: Column) -> Column:
 
 
 def ingest_circuits(raw: DataFrame, data_source: str, file_date, clock=None) -> DataFrame:
+    """Processed circuits: snake_case names, no url, audit columns."""
     out = raw.select(
         F.col("circuitId").alias("circuit_id"),
         F.col("circuitRef").alias("circuit_ref"),
@@ -164,6 +170,7 @@ def ingest_circuits(raw: DataFrame, data_source: str, file_date, clock=None) ->
 
 
 def ingest_races(raw: DataFrame, clock=None) -> DataFrame:
+    """Processed races: snake_case names, a UTC start timestamp, the load time."""
     return raw.select(
         F.col("raceId").alias("race_id"),
         F.col("year").alias("race_year"),
@@ -176,6 +183,7 @@ def ingest_races(raw: DataFrame, clock=None) -> DataFrame:
 
 
 def ingest_constructors(raw: DataFrame, data_source: str, file_date, clock=None) -> DataFrame:
+    """Processed constructors: snake_case names, no url, audit columns."""
     out = raw.select(
         F.col("constructorId").alias("constructor_id"),
         F.col("constructorRef").alias("constructor_ref"),
@@ -191,6 +199,7 @@ def driver_full_name(name: Column) -> Column:
 
 
 def ingest_drivers(raw: DataFrame, data_source: str, file_date, clock=None) -> DataFrame:
+    """Processed drivers: one name column, no url, audit columns."""
     out = raw.select(
         F.col("driverId").alias("driver_id"),
         F.col("driverRef").alias("driver_ref"),
@@ -215,6 +224,7 @@ def ingest_results(raw: DataFrame, data_source: str, file_date: Column | str | d
 
 
 def ingest_lap_times(raw: DataFrame, data_source: str, file_date: Column | str | dt.date, clock=None) -> DataFrame:
+    """Processed lap times: snake_case names and audit columns."""
     fd = file_date if isinstance(file_date, Column) else date_column(file_date)
     renamed = [F.col(c).alias(snake_case(c)) for c in raw.columns if c != "file_date"]
     audit = [F.lit(data_source).alias("data_source"), fd.alias("file_date"), clock_column(clock).alias("ingestion_date")]
@@ -222,10 +232,12 @@ def ingest_lap_times(raw: DataFrame, data_source: str, file_date: Column | str |
 
 
 def ingest_pit_stops(raw: DataFrame, data_source: str, file_date, clock=None) -> DataFrame:
+    """Processed pit stops: snake_case names and audit columns."""
     return add_audit(_snake(raw), data_source, file_date, clock).select(*PROCESSED_PIT_STOPS.fieldNames())
 
 
 def ingest_qualifying(raw: DataFrame, data_source: str, file_date, clock=None) -> DataFrame:
+    """Processed qualifying: snake_case names and audit columns."""
     return add_audit(_snake(raw), data_source, file_date, clock).select(*PROCESSED_QUALIFYING.fieldNames())
 
 
@@ -235,6 +247,7 @@ def delivery(raw: DataFrame, file_date: str) -> DataFrame:
 
 
 def up_to(raw: DataFrame, cutoff: str | None) -> DataFrame:
+    """Rows of deliveries up to ``cutoff`` (all rows without one)."""
     return raw if cutoff is None else raw.where(F.col("file_date") <= F.lit(cutoff))
 
 
@@ -605,10 +618,12 @@ def races_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def constructors_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Processed constructors (overwritten) from the constructors delivery."""
     return _dimension_job(spark, source_dir, "constructors")
 
 
 def drivers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Processed drivers (overwritten) from the drivers delivery."""
     return _dimension_job(spark, source_dir, "drivers")
 
 
@@ -661,14 +676,17 @@ def _incremental_lake(spark: SparkSession, source_dir: str, cutoff: str | None)
 
 
 def race_results_incremental_job(spark: SparkSession, source_dir: str, cutoff: str | None = None) -> DataFrame:
+    """race_results kept current delivery by delivery up to ``cutoff``."""
     return _incremental_lake(spark, source_dir, cutoff).race_results()
 
 
 def driver_standings_incremental_job(spark: SparkSession, source_dir: str, cutoff: str | None = None) -> DataFrame:
+    """Driver standings refreshed per touched season, delivery by delivery."""
     return _incremental_lake(spark, source_dir, cutoff).driver_standings()
 
 
 def team_standings_incremental_job(spark: SparkSession, source_dir: str, cutoff: str | None = None) -> DataFrame:
+    """Team standings refreshed per touched season, delivery by delivery."""
     return _incremental_lake(spark, source_dir, cutoff).team_standings()
 
 
@@ -694,6 +712,7 @@ def driver_standings_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def team_standings_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Team standings over the race results (one plan)."""
     p = processed_frames(spark, source_dir)
     rr = race_results(p["results"], p["races"], p["circuits"], p["drivers"], p["constructors"], ENTRY_CLOCK)
     return team_standings(rr).select(*TEAM_STANDINGS.fieldNames())
@@ -715,15 +734,18 @@ def _normalized(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dominant_drivers_job(spark: SparkSession, source_dir: str, from_year: int | None = None,
                          to_year: int | None = None, min_races: int = 50) -> DataFrame:
+    """Drivers by average normalized points, for those with at least ``min_races`` finishes."""
     return dominant(_normalized(spark, source_dir), "driver_name", min_races, from_year, to_year)
 
 
 def dominant_teams_job(spark: SparkSession, source_dir: str, from_year: int | None = None,
                        to_year: int | None = None, min_races: int = 100) -> DataFrame:
+    """Teams by average normalized points, for those with at least ``min_races`` finishes."""
     return dominant(_normalized(spark, source_dir), "team_name", min_races, from_year, to_year)
 
 
 def redelivered_results_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Result ids delivered more than once."""
     return redelivered_results(_raw(spark, source_dir, "results"))
 
 
@@ -743,6 +765,7 @@ def delivery_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def delivery_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and races per delivery of results and lap times."""
     return delivery_counts({t: _raw(spark, source_dir, t) for t in ("results", "lap_times")})
 
 

@@ -113,6 +113,7 @@ def convert(
 
 
 def text_copy_column(column: str) -> str:
+    """Name of the column that keeps a partition key's exact text."""
     return f"{column}_text"
 
 

@@ -11,6 +11,7 @@ from lakeloom.session import session_conf
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
+    """True when the catalog holds the table."""
     return spark.catalog.tableExists(name)
 
 
