@@ -138,3 +138,19 @@ def test_pipe_text_delivery_through_the_layers(spark, scratch):
     lake.enrich()
     rows = {(r.id_persona, r.empresa_transaccion, r.fecha_transaccion) for r in lake.enriched().collect()}
     assert rows == {("1", "Beta", "2024-01-01"), ("2", "Acme", "")}
+
+
+def test_approximate_median_age_is_within_one_percent_of_the_middle_rank(spark, odd):
+    exact = {r.id: r.edad for r in p.impute_age(spark, odd).collect()}
+    approx_rows = p.impute_age_approx(spark, odd).collect()
+    typed = p.promote_persons(spark.read.parquet(f"{odd}/persons.parquet"))
+    ages = sorted(r.edad for r in typed.collect() if r.edad is not None)
+    missing = {(t.id, t.nombre) for t in typed.collect() if t.edad is None}
+    present = {(t.id, t.nombre) for t in typed.collect() if t.edad is not None}
+    filled = {r.edad for r in approx_rows if (r.id, r.nombre) in missing - present}
+    assert len(filled) == 1
+    m = filled.pop()
+    middle = (len(ages) - 1) / 2
+    ranks = [i for i, a in enumerate(ages) if a == m]
+    assert ranks and min(abs(i - middle) for i in ranks) <= 0.01 * len(ages) + 1
+    assert len(exact) == len({r.id for r in approx_rows})
