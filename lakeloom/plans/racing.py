@@ -258,8 +258,10 @@ def latest_per_race(raw: DataFrame, race_col: str = "raceId", cutoff: str | None
     broadcast back in a semi join, so fact rows are filtered where they are read.
     """
     rows = up_to(raw, cutoff)
-    latest = rows.groupBy(race_col).agg(F.max("file_date").alias("__latest"))
-    cond = (rows[race_col] == latest[race_col]) & (rows["file_date"] == latest["__latest"])
+    delivered = F.try_to_date(F.col("file_date"), "yyyy-MM-dd")
+    # A date (not text) maximum lets Spark combine it in a hash aggregate, without sorting fact rows.
+    latest = rows.groupBy(F.col(race_col).alias("__race")).agg(F.max(delivered).alias("__latest"))
+    cond = (F.col(race_col) == F.col("__race")) & (delivered == F.col("__latest"))
     return rows.join(bounded_broadcast(latest), cond, "left_semi")
 
 
