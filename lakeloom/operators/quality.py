@@ -102,9 +102,14 @@ def profile(df: DataFrame, relative_error: float = 0.001) -> DataFrame:
     ]
     long = df.select(F.explode(F.array(*pairs)).alias("s")).select("s.*").where(F.col("value").isNotNull())
     freq = long.groupBy("column_name", "value", "num").agg(F.count(F.lit(1)).alias("n"))
-    tops = freq.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("distinct_count"),
-        F.min_by(F.col("value"), F.struct(-F.col("n"), F.col("num"), F.col("value"))).alias("top_value"),
+    # Highest frequency per column (a hash aggregate); only the tied values then
+    # meet the smallest-value pick.
+    best = freq.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("distinct_count"), F.max("n").alias("best_n")
+    )
+    tied = freq.join(best, "column_name").where(F.col("n") == F.col("best_n"))
+    tops = tied.groupBy("column_name", "distinct_count").agg(
+        F.min_by(F.col("value"), F.struct(F.col("num"), F.col("value"))).alias("top_value")
     )
     return (
         per_column.join(tops, "column_name", "left")

@@ -372,16 +372,27 @@ def dominant(
 
 
 def redelivered_results(results: DataFrame) -> DataFrame:
-    """Result ids delivered more than once: how often, first and last date, and whether the rows changed."""
-    content = F.struct(*[F.col(c) for c in results.columns if c not in ("file_date",)])
+    """Result ids delivered more than once: how often, first and last date, and whether the rows changed.
+
+    Rows are first grouped by result id and content (everything but the
+    delivery date), so each distinct version is one row; a result changed when
+    it has more than one version. Both steps are hash aggregates.
+    """
+    content = [c for c in results.columns if c != "file_date"]
+    delivered = F.try_to_date(F.col("file_date"), "yyyy-MM-dd")
+    versions = results.groupBy(*content).agg(
+        F.count(F.lit(1)).alias("__rows"),
+        F.min(delivered).alias("__first"),
+        F.max(delivered).alias("__last"),
+    )
     return (
-        results.groupBy("resultId")
+        versions.groupBy("resultId")
         .agg(
             F.max("raceId").alias("race_id"),
-            F.count(F.lit(1)).alias("deliveries"),
-            F.min("file_date").cast("date").alias("first_file_date"),
-            F.max("file_date").cast("date").alias("last_file_date"),
-            (~F.min(content).eqNullSafe(F.max(content))).alias("changed"),
+            F.sum("__rows").alias("deliveries"),
+            F.min("__first").alias("first_file_date"),
+            F.max("__last").alias("last_file_date"),
+            (F.count(F.lit(1)) > 1).alias("changed"),
         )
         .where(F.col("deliveries") > 1)
         .select(F.col("resultId").alias("result_id"), "race_id", "deliveries",
