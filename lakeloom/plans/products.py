@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.functions.text import strip_thousands
 from lakeloom.schemas import schema
+from lakeloom.sinks.loads import overwrite_partitions
 from lakeloom.streaming.sinks import run_to_end, stage_batches
 from lakeloom.streaming.sources import read_topic_files
 
@@ -48,8 +49,11 @@ def to_messages(rows: DataFrame, key_col: str, topic: str, partitions: int = 4)
 
 
 def decode(staged: DataFrame) -> DataFrame:
-    """Typed product rows from staged message values."""
-    fields = staged.select(F.from_json(F.col("value").cast("string"), TEXT_MESSAGE).alias("m")).select("m.*")
+    """Typed product rows from staged message values (a ``batch_id`` column is kept)."""
+    keep = ["batch_id"] if "batch_id" in staged.columns else []
+    fields = staged.select(
+        F.from_json(F.col("value").cast("string"), TEXT_MESSAGE).alias("m"), *keep
+    ).select("m.*", *keep)
     cols = []
     for field in PRODUCT_SCHEMA.fields:
         text = F.col(field.name)
@@ -60,14 +64,18 @@ def decode(staged: DataFrame) -> DataFrame:
             cols.append(F.trim(strip_thousands(text)).try_cast(kind).alias(field.name))
         else:
             cols.append(F.trim(text).try_cast(kind).alias(field.name))
-    return fields.select(cols)
+    return fields.select(*cols, *keep)
 
 
 def ingest(spark: SparkSession, topic_files: str, root: str) -> DataFrame:
     """Stage the topic's new messages per micro-batch, decode the staged batches and
-    append them to the product table; returns the product table."""
+    add them to the product table; returns the product table.
+
+    The product table is keyed by staging batch, so decoding a batch again
+    replaces its rows: reruns and replays never add a row twice.
+    """
     messages = read_topic_files(spark, topic_files, "*.parquet")
     run_to_end(stage_batches(messages, f"{root}/staging", f"{root}/checkpoints/staging"))
     staged = spark.read.parquet(f"{root}/staging")
-    decode(staged).write.mode("append").parquet(f"{root}/products")
-    return spark.read.schema(PRODUCT_SCHEMA).parquet(f"{root}/products")
+    overwrite_partitions(decode(staged), f"{root}/products", ["batch_id"])
+    return spark.read.schema(PRODUCT_SCHEMA).parquet(f"{root}/products").select(*PRODUCT_SCHEMA.fieldNames())
