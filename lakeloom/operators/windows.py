@@ -51,47 +51,32 @@ def dense_rank_global(
     df: DataFrame,
     column: str,
     name: str = "dense_rank",
-    buckets: int = 64,
-    relative_error: float = 0.001,
+    values_per_partition: int = 1_000_000,
     max_broadcast_values: int = 2_000_000,
 ) -> DataFrame:
     """Ascending dense rank of ``column`` over the whole table, nulls first (rank 1).
 
     A window with no partition would move every row into one task. Instead:
-    1. the distinct non-null values are computed (partial aggregation, so a
-       value held by a third of the rows collapses map-side);
-    2. bucket bounds are fixed once from quantiles of those values, and every
-       value is assigned to its bucket by the same expression in both passes;
-    3. each bucket ranks its own values (one window per bucket) and the bucket
-       sizes give cumulative offsets (only ``buckets`` numbers reach the driver);
-    4. rows are joined back to their value's rank; values held by a large
-       share of the rows are split off and joined by broadcast.
+    1. the distinct values are computed (partial aggregation, so a value held
+       by a third of the rows collapses map-side) and checkpointed;
+    2. distinct values are unique, so their dense rank is their position, which
+       :func:`row_number_global` numbers per range partition with offsets, using
+       about one partition per ``values_per_partition`` values;
+    3. rows are joined back to their value's rank; values held by a large share
+       of the rows are split off and joined by broadcast.
     """
     value = F.col(column)
     shared_root(df.sparkSession)  # reliable checkpoints go to the shared folder
     every_value = df.select(value.alias("__v")).distinct().checkpoint()
     has_null = every_value.where(F.col("__v").isNull()).limit(1).count() > 0
     distinct_values = every_value.where(F.col("__v").isNotNull())
-    probabilities = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(distinct_values.approxQuantile("__v", probabilities, relative_error)))
-    bound_array = F.array(*[F.lit(b) for b in bounds]) if bounds else F.array().cast("array<double>")
-    bucketed = distinct_values.withColumn(
-        "__bucket", F.size(F.filter(bound_array, lambda b: b < F.col("__v")))
-    )
-    sizes = bucketed.groupBy("__bucket").agg(F.count(F.lit(1)).alias("n")).collect()
-    offsets, running = [], 1 if has_null else 0
-    for row in sorted(sizes, key=lambda r: r["__bucket"]):
-        offsets += [F.lit(row["__bucket"]), F.lit(running)]
-        running += row["n"]
-    if not offsets:
+    n_values = distinct_values.count()
+    if n_values == 0:
         return df.withColumn(name, F.lit(1))
-    local_rank = F.row_number().over(Window.partitionBy("__bucket").orderBy("__v"))
-    ranked = bucketed.select(
-        "__v",
-        (local_rank + F.element_at(F.create_map(*offsets), F.col("__bucket"))).cast("int").alias("__rank"),
-    )
-    # Rows meet their value's rank; a value held by many rows is split off and
-    # joined by broadcast. Null values match nothing and take rank 1.
+    partitions = max(df.sparkSession.sparkContext.defaultParallelism, -(-n_values // values_per_partition))
+    positions = row_number_global(distinct_values, [F.asc("__v")], "__pos", partitions)
+    ranked = positions.select("__v", (F.col("__pos") + F.lit(1 if has_null else 0)).cast("int").alias("__rank"))
+    # Null values match nothing and take rank 1.
     joined = skew_split_join(df, ranked, column, "__v", "left", max_broadcast_rows=max_broadcast_values)
     return joined.withColumn(name, F.coalesce(F.col("__rank"), F.lit(1))).drop("__v", "__rank")
 

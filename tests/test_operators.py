@@ -21,7 +21,7 @@ from lakeloom.functions.maps import select_keys
 def test_global_dense_rank_matches_brute_force(spark):
     values = [None, 3.5, 1.0, 1.0, None, 7.25, 3.5, 2.0] + [float(i % 37) for i in range(400)]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v double")
-    got = {r.id: r.rk for r in windows.dense_rank_global(df, "v", "rk", buckets=5).collect()}
+    got = {r.id: r.rk for r in windows.dense_rank_global(df, "v", "rk", values_per_partition=7).collect()}
     brute = df.withColumn("rk", F.dense_rank().over(Window.orderBy(F.asc_nulls_first("v"))))
     want = {r.id: r.rk for r in brute.collect()}
     assert got == want
@@ -236,7 +236,7 @@ def test_global_dense_rank_with_hot_value_and_no_broadcast(spark):
     # A value held by most rows, ranked with the broadcast disabled.
     values = [2.0] * 300 + [1.0, 3.0, None, 3.0]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v double")
-    got = {r.id: r.rk for r in windows.dense_rank_global(df, "v", "rk", buckets=3, max_broadcast_values=0).collect()}
+    got = {r.id: r.rk for r in windows.dense_rank_global(df, "v", "rk", values_per_partition=2, max_broadcast_values=0).collect()}
     brute = df.withColumn("rk", F.dense_rank().over(Window.orderBy(F.asc_nulls_first("v"))))
     assert got == {r.id: r.rk for r in brute.collect()}
 
