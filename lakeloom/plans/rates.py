@@ -14,12 +14,18 @@ from pyspark.sql import functions as F
 from lakeloom.functions.maps import select_keys, split_list
 from lakeloom.operators.joins import bounded_broadcast
 from lakeloom.sinks.loads import insert_only, overwrite_partitions
+from lakeloom.sources.files import read_csv
 
 # Currency columns of the rates table, in order.
 CURRENCIES = ["eur", "usd", "nzd", "gbp", "jpy", "cad"]
 RATES_COLUMNS = ["base", "last_update", *CURRENCIES]
 
 
+def read_pairs(spark: SparkSession, path: str) -> DataFrame:
+    """Requested pairs from a semicolon-separated file with header: base;with_pairs."""
+    return read_csv(spark, path, "base string, with_pairs string", sep=";")
+
+
 def flatten_rates(payloads: DataFrame, pairs: DataFrame) -> DataFrame:
     """One row per (base, last_update) with the requested rates as columns, 0 when missing.
 

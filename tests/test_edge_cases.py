@@ -80,3 +80,24 @@ def test_labour_mart_cleaning_steps(spark):
     assert out[2].State == "unknown" and (out[2].Min_Salary_USD, out[2].Max_Salary_USD) == (70000, None)
     assert abs(out[2].UnEmployed_Rate_Percentage - 10.0) < 1e-6
     assert (out[1].dense_rank, out[2].dense_rank) == (1, 2)
+
+
+def test_rates_from_pairs_file_insert_only_unseen_days(spark, scratch):
+    import datetime as dt
+
+    from lakeloom.plans import rates
+
+    # Made-up pairs file and payloads: a base's own currency and NZD are absent.
+    with open(f"{scratch}/pairs.csv", "w") as f:
+        f.write("base;with_pairs\nEUR;USD NZD JPY GBP CAD\nUSD;EUR NZD JPY GBP CAD\n")
+    pairs = rates.read_pairs(spark, f"{scratch}/pairs.csv")
+    day = dt.date(2024, 1, 1)
+    payloads = spark.createDataFrame(
+        [("EUR", day, {"USD": 1.1, "EUR": 1.0, "XXX": 9.0}), ("USD", day, {"EUR": 0.9, "GBP": 0.8})],
+        "base string, last_update date, rates map<string,double>",
+    )
+    out = {r.base: r for r in rates.load_rates(spark, payloads, pairs, f"{scratch}/lake").collect()}
+    assert (out["EUR"].usd, out["EUR"].eur, out["EUR"].nzd) == (1.1, 0.0, 0.0)
+    assert (out["USD"].eur, out["USD"].gbp, out["USD"].usd) == (0.9, 0.8, 0.0)
+    again = rates.load_rates(spark, payloads, pairs, f"{scratch}/lake")
+    assert again.count() == 2
