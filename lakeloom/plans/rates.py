@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.functions.maps import select_keys, split_list
+from lakeloom.schemas import schema
 from lakeloom.operators.joins import bounded_broadcast
 from lakeloom.sinks.loads import insert_only, overwrite_partitions
 from lakeloom.sources.files import read_csv
@@ -19,6 +20,7 @@ from lakeloom.sources.files import read_csv
 # Currency columns of the rates table, in order.
 CURRENCIES = ["eur", "usd", "nzd", "gbp", "jpy", "cad"]
 RATES_COLUMNS = ["base", "last_update", *CURRENCIES]
+PAYLOAD_SCHEMA = schema("base string, date string, rates map<string, double>")
 
 
 def read_pairs(spark: SparkSession, path: str) -> DataFrame:
@@ -26,6 +28,15 @@ def read_pairs(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, "base string, with_pairs string", sep=";")
 
 
+def parse_payloads(bodies: DataFrame, body_col: str = "body") -> DataFrame:
+    """Rate payload texts (``{"base": ..., "date": ..., "rates": {...}}``) as
+    base, last_update and a rates map; bodies that do not parse are dropped."""
+    parsed = bodies.select(F.from_json(F.col(body_col), PAYLOAD_SCHEMA).alias("p")).select("p.*")
+    return parsed.select(
+        "base", F.try_to_date(F.col("date"), "yyyy-MM-dd").alias("last_update"), "rates"
+    ).where(F.col("base").isNotNull() & F.col("last_update").isNotNull())
+
+
 def flatten_rates(payloads: DataFrame, pairs: DataFrame) -> DataFrame:
     """One row per (base, last_update) with the requested rates as columns, 0 when missing.
 

@@ -101,3 +101,25 @@ def test_rates_from_pairs_file_insert_only_unseen_days(spark, scratch):
     assert (out["USD"].eur, out["USD"].gbp, out["USD"].usd) == (0.9, 0.8, 0.0)
     again = rates.load_rates(spark, payloads, pairs, f"{scratch}/lake")
     assert again.count() == 2
+
+
+def test_rate_payloads_fetched_from_file_urls(spark, scratch):
+    import json
+
+    from lakeloom.plans import rates
+    from lakeloom.sources.http import fetch_payloads
+
+    # Made-up payload files, one per base currency, plus a URL that does not exist.
+    urls = []
+    for base, values in [("EUR", {"USD": 1.1, "GBP": 0.8}), ("USD", {"EUR": 0.9})]:
+        path = f"{scratch}/{base}.json"
+        with open(path, "w") as f:
+            json.dump({"base": base, "date": "2024-01-02", "rates": values}, f)
+        urls.append((f"file://{path}",))
+    urls.append((f"file://{scratch}/missing.json",))
+    fetched = fetch_payloads(spark.createDataFrame(urls, "url string"), concurrency=2)
+    parsed = rates.parse_payloads(fetched.where("error IS NULL"))
+    pairs = spark.createDataFrame([("EUR", "USD GBP"), ("USD", "EUR")], "base string, with_pairs string")
+    out = {r.base: r for r in rates.flatten_rates(parsed, pairs).collect()}
+    assert (out["EUR"].usd, out["EUR"].gbp, out["USD"].eur) == (1.1, 0.8, 0.9)
+    assert fetched.where("error IS NOT NULL").count() == 1
