@@ -123,3 +123,15 @@ def test_rate_payloads_fetched_from_file_urls(spark, scratch):
     out = {r.base: r for r in rates.flatten_rates(parsed, pairs).collect()}
     assert (out["EUR"].usd, out["EUR"].gbp, out["USD"].eur) == (1.1, 0.8, 0.9)
     assert fetched.where("error IS NOT NULL").count() == 1
+
+
+def test_results_do_not_depend_on_session_time_zone_or_ansi(spark, small):
+    from lakeloom.plans import access_logs
+    from lakeloom.session import session_conf
+    from tests.sql_check import assert_matches
+
+    settings = {"spark.sql.session.timeZone": "America/Los_Angeles", "spark.sql.ansi.enabled": "false"}
+    with session_conf(spark, **settings):
+        assert_matches(racing.races_job(spark, small), small, racing.PROCESSED_RACES_SQL)
+        assert_matches(access_logs.unparsed_log_lines_job(spark, small), small, access_logs.UNPARSED_LOG_LINES_SQL)
+        assert_matches(racing.race_results_job(spark, small), small, racing.RACE_RESULTS_SQL)
