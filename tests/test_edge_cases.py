@@ -135,3 +135,22 @@ def test_results_do_not_depend_on_session_time_zone_or_ansi(spark, small):
         assert_matches(racing.races_job(spark, small), small, racing.PROCESSED_RACES_SQL)
         assert_matches(access_logs.unparsed_log_lines_job(spark, small), small, access_logs.UNPARSED_LOG_LINES_SQL)
         assert_matches(racing.race_results_job(spark, small), small, racing.RACE_RESULTS_SQL)
+
+
+def test_report_is_one_sorted_csv_file_with_header(spark, scratch):
+    import csv
+    import datetime as dt
+    import glob
+
+    from lakeloom.plans import epidemic
+
+    rows = [(f"C{i % 7}", dt.date(2024, 1, 1 + i % 9), float(i)) for i in range(200)]
+    report = spark.createDataFrame(rows, "country string, reported_date date, v double").repartition(8)
+    stored = epidemic.publish(report, f"{scratch}/daily", [F.desc("reported_date"), F.asc("country"), F.asc("v")])
+    files = glob.glob(f"{scratch}/daily/csv/*.csv")
+    assert len(files) == 1 and stored.count() == 200
+    with open(files[0]) as f:
+        lines = list(csv.reader(f))
+    assert lines[0] == ["country", "reported_date", "v"]
+    keys = [(r[1], r[0], float(r[2])) for r in lines[1:]]
+    assert keys == sorted(keys, key=lambda k: (-dt.date.fromisoformat(k[0]).toordinal(), k[1], k[2]))
