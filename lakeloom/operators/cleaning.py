@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.operators.aggregates import exact_median
@@ -104,12 +104,18 @@ def bucketize(c: Column | str, bands: Sequence[tuple[float | None, str]], defaul
     return expr.otherwise(F.lit(default))
 
 
-def dedupe(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column] | None = None) -> DataFrame:
-    """One row per key: an arbitrary survivor, or the first by ``order_by`` when given."""
+def dedupe(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None) -> DataFrame:
+    """One row per key: an arbitrary survivor, or the row with the smallest
+    ``order_by`` values (ascending, nulls first) when given.
+
+    The ordered form is a ``min_by`` aggregate, which each task combines before
+    the shuffle, so a key held by many rows is never sorted inside one task.
+    """
     if not order_by:
         return df.dropDuplicates(list(keys))
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-    return df.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
+    others = [c for c in df.columns if c not in keys]
+    survivor = F.min_by(F.struct(*[F.col(c) for c in others]), F.struct(*[F.col(c) for c in order_by]))
+    return df.groupBy(*keys).agg(survivor.alias("__row")).select(*keys, "__row.*").select(*df.columns)
 
 
 def parse_person_name(c: Column | str) -> tuple[Column, Column]:

@@ -329,3 +329,13 @@ def test_avro_write_with_declared_schema(spark, scratch):
     back = read_avro(spark, f"{scratch}/emp", avsc)
     assert back.columns == ["id", "nombre", "part"]
     assert sorted(tuple(r)[:2] for r in back.collect()) == [("1", "Acme"), ("2", None), ("3", "Beta")]
+
+
+def test_dedupe_keeps_the_first_row_by_order(spark):
+    df = spark.createDataFrame(
+        [("a", 3, "x"), ("a", 1, "y"), ("a", 2, "z"), ("b", None, "n"), ("b", 5, "m"), (None, 1, "q")],
+        "k string, o int, v string",
+    )
+    got = {(r.k, r.o, r.v) for r in cleaning.dedupe(df, ["k"], ["o"]).collect()}
+    assert got == {("a", 1, "y"), ("b", None, "n"), (None, 1, "q")}
+    assert cleaning.dedupe(df, ["k"]).count() == 3
