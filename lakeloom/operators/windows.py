@@ -13,14 +13,19 @@ from lakeloom.session import shared_root
 
 
 def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str = "rank") -> DataFrame:
-    """Rank with gaps inside each group (ties share a rank)."""
+    """Rank with gaps inside each group (ties share a rank).
+
+    Each group is ordered inside one task, so use it on bounded groups (for
+    example after aggregation, as season standings are); for the best rows of
+    large groups use :func:`top_n_per_group`.
+    """
     return df.withColumn(name, F.rank().over(Window.partitionBy(*by).orderBy(*order)))
 
 
 def dense_rank_within(
     df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str = "dense_rank"
 ) -> DataFrame:
-    """Rank without gaps inside each group."""
+    """Rank without gaps inside each group (bounded groups; see :func:`rank_within`)."""
     return df.withColumn(name, F.dense_rank().over(Window.partitionBy(*by).orderBy(*order)))
 
 
