@@ -96,6 +96,9 @@ def row_number_global(
     partition of every row; each partition numbers its own rows, and the
     partition sizes (one number per partition reaches the driver) give the
     offsets. Rows tied on the whole ordering get distinct, arbitrary positions.
+    Equal ordering values share a range partition, so apply it to distinct
+    values or aggregated groups (as the global dense rank and the dominance
+    rankings do), not to raw rows where one value may hold a third of the table.
     """
     spark = df.sparkSession
     shared_root(spark)
