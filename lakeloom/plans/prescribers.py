@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from lakeloom.functions.text import first_number, token_count
 from lakeloom.operators.cleaning import impute_group_mean
 from lakeloom.operators.joins import bounded_broadcast
-from lakeloom.operators.quality import null_counts, profile
+from lakeloom.operators.quality import null_counts, profile, stage_counts
 from lakeloom.operators.windows import top_n_per_group
 from lakeloom.session import run_folder, shared_root
 from lakeloom.sinks.files import export
@@ -201,20 +201,31 @@ def prescription_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stage_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Row counts of both extracts before and after cleaning, and of both reports."""
-    from lakeloom.operators.quality import stage_counts
+    """Row counts of both extracts before and after cleaning, and of both reports.
 
+    Each extract is read once for its raw and cleaned counts (cleaning keeps a
+    row exactly when its prescriber id and drug are present; cities keep every
+    row); each report is counted from its own plan.
+    """
     cities_raw = read_source_table(spark, source_dir, "cities")
     facts_raw = read_source_table(spark, source_dir, "prescriptions")
+    kept = F.col("npi").isNotNull() & F.col("drug_name").isNotNull()
+    fact_counts = facts_raw.agg(F.count(F.lit(1)).alias("raw"), F.count_if(kept).alias("clean"))
+    city_counts = cities_raw.agg(F.count(F.lit(1)).alias("raw"), F.count(F.lit(1)).alias("clean"))
+    parts = []
+    for table, counts in (("cities", city_counts), ("prescriptions", fact_counts)):
+        stages = F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).alias("row_count")) for s in ("raw", "clean")])
+        parts.append(counts.select(F.lit(table).alias("table_name"), F.explode(stages).alias("s"))
+                     .select("table_name", "s.stage", "s.row_count"))
     cities, facts = clean_cities(cities_raw), clean_prescriptions(facts_raw)
-    return stage_counts({
-        ("cities", "raw"): cities_raw,
-        ("cities", "clean"): cities,
-        ("prescriptions", "raw"): facts_raw,
-        ("prescriptions", "clean"): facts,
+    parts.append(stage_counts({
         ("city_report", "report"): city_report(cities, facts),
         ("top_prescribers", "report"): top_prescribers(facts),
-    })
+    }))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 # --- expected-result SQL (DuckDB dialect, tables registered under their names) ------
