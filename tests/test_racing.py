@@ -146,3 +146,16 @@ def test_raw_delivery_files_through_declared_schemas(spark, scratch):
     out = {x.race_name: x for x in r.race_results(results, races, circuits, drivers, teams).collect()}
     assert out["GP"].driver_name == "Ana Paz" and out["GP"].race_date is not None and out["GP"].position == 1
     assert out["Old GP"].race_date is None and out["Old GP"].position is None and out["Old GP"].race_time == "\\N"
+
+
+def test_dominance_over_a_span_of_seasons(spark, data_root):
+    import os
+
+    folder = os.path.join(data_root, "sf0.01")
+    got = r.dominant_teams_job(spark, folder, from_year=1960, to_year=2011, min_races=1)
+    sql = r.DOMINANT_TEAMS_ALL_SEASONS_SQL.replace(
+        "FROM nr GROUP BY team_name HAVING COUNT(*) >= 100",
+        "FROM nr WHERE race_year BETWEEN 1960 AND 2011 GROUP BY team_name HAVING COUNT(*) >= 1",
+    )
+    assert sql != r.DOMINANT_TEAMS_ALL_SEASONS_SQL
+    assert_matches(got, folder, sql)
