@@ -684,7 +684,7 @@ def race_results_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _incremental_lake(spark: SparkSession, source_dir: str, cutoff: str | None) -> RacingLake:
     lake = RacingLake.fresh(spark, clock=ENTRY_CLOCK)
-    run_incremental(lake, spark, source_dir, cutoff, include_laps=False)
+    run_incremental(lake, spark, source_dir, cutoff, include_laps=False, dimensions_per_delivery=False)
     return lake
 
 
@@ -800,24 +800,34 @@ def full_load(spark: SparkSession, source_dir: str, lake: RacingLake | None = No
 
 
 def run_incremental(
-    lake: RacingLake, spark: SparkSession, source_dir: str, cutoff: str | None, include_laps: bool = True
+    lake: RacingLake,
+    spark: SparkSession,
+    source_dir: str,
+    cutoff: str | None,
+    include_laps: bool = True,
+    dimensions_per_delivery: bool = True,
 ) -> None:
     """Apply every delivery up to ``cutoff`` not yet recorded as applied, in date order.
 
     Per delivery: dimensions in full, delivered races replaced in results (and
     lap times), race_results refreshed for those races and standings for their
     seasons, then the delivery is recorded. A stopped run resumes after the
-    last recorded delivery; re-applying a delivery changes nothing.
+    last recorded delivery; re-applying a delivery changes nothing. With
+    ``dimensions_per_delivery=False`` the dimensions are loaded once, from the
+    last pending delivery, for callers that only need the fact and
+    presentation tables.
     """
     raw_results = _raw(spark, source_dir, "results")
     raw_laps = _raw(spark, source_dir, "lap_times") if include_laps else None
     dims = _raw_dimensions(spark, source_dir)
     facts = [raw_results] + ([raw_laps] if raw_laps is not None else [])
     done = lake.applied_deliveries()
-    for d in delivery_dates(spark, *facts, cutoff=cutoff):
-        if d in done:
-            continue
-        lake.load_dimensions(dims, d)
+    pending = [d for d in delivery_dates(spark, *facts, cutoff=cutoff) if d not in done]
+    if pending and not dimensions_per_delivery:
+        lake.load_dimensions(dims, pending[-1])
+    for d in pending:
+        if dimensions_per_delivery:
+            lake.load_dimensions(dims, d)
         delivered = lake.apply_results_delivery(raw_results, d)
         if raw_laps is not None:
             lake.apply_lap_times_delivery(raw_laps, d)
