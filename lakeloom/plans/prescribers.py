@@ -250,9 +250,10 @@ CLEAN_CITIES_SQL = CLEAN_PRESCRIPTIONS_CTE + "SELECT * FROM cc"
 CLEAN_PRESCRIPTIONS_SQL = CLEAN_PRESCRIPTIONS_CTE + "SELECT * FROM cp"
 CITY_REPORT_SQL = CLEAN_PRESCRIPTIONS_CTE + """
 SELECT cc.city, cc.state_name, cc.county_name, cc.population,
-       CASE WHEN zips IS NULL THEN NULL ELSE len(string_split(zips, ' ')) END AS zip_counts,
+       CASE WHEN zips IS NULL THEN NULL ELSE CAST(len(string_split(zips, ' ')) AS INTEGER) END AS zip_counts,
        g.trx_counts, g.presc_counts
-FROM cc JOIN (SELECT presc_state, presc_city, SUM(trx_cnt) AS trx_counts, COUNT(DISTINCT presc_id) AS presc_counts
+FROM cc JOIN (SELECT presc_state, presc_city, CAST(SUM(trx_cnt) AS BIGINT) AS trx_counts,
+                     COUNT(DISTINCT presc_id) AS presc_counts
               FROM cp GROUP BY presc_state, presc_city) g
   ON cc.state_id = g.presc_state AND cc.city = g.presc_city
 """

@@ -971,24 +971,28 @@ SELECT race_id, race_year, race_name, race_date, circuit_location, driver_name,
        team, grid, fastest_lap, race_time, points, position, file_date, created_date FROM rr
 """
 DRIVER_STANDINGS_SQL = RACING_CTE + """
-SELECT *, RANK() OVER (PARTITION BY race_year ORDER BY total_points DESC NULLS LAST, wins DESC NULLS LAST) AS rank
+SELECT *, CAST(RANK() OVER (PARTITION BY race_year ORDER BY total_points DESC NULLS LAST, wins DESC NULLS LAST)
+            AS INTEGER) AS rank
 FROM ds
 """
 TEAM_STANDINGS_SQL = RACING_CTE + """
-SELECT *, RANK() OVER (PARTITION BY race_year ORDER BY total_points DESC NULLS LAST, wins DESC NULLS LAST) AS rank
+SELECT *, CAST(RANK() OVER (PARTITION BY race_year ORDER BY total_points DESC NULLS LAST, wins DESC NULLS LAST)
+            AS INTEGER) AS rank
 FROM ts
 """
 NORMALIZED_RESULTS_SQL = RACING_CTE + "SELECT * FROM nr"
 DOMINANT_DRIVERS_ALL_SEASONS_SQL = RACING_CTE + """
-SELECT driver_name, COUNT(*) AS total_races, SUM(calculated_points) AS total_points,
+SELECT driver_name, COUNT(*) AS total_races, CAST(SUM(calculated_points) AS BIGINT) AS total_points,
        AVG(calculated_points) AS avg_points,
-       ROW_NUMBER() OVER (ORDER BY AVG(calculated_points) DESC, driver_name ASC NULLS FIRST) AS order_pos
+       CAST(ROW_NUMBER() OVER (ORDER BY AVG(calculated_points) DESC, driver_name ASC NULLS FIRST) AS INTEGER)
+         AS order_pos
 FROM nr GROUP BY driver_name HAVING COUNT(*) >= 50
 """
 DOMINANT_TEAMS_ALL_SEASONS_SQL = RACING_CTE + """
-SELECT team_name, COUNT(*) AS total_races, SUM(calculated_points) AS total_points,
+SELECT team_name, COUNT(*) AS total_races, CAST(SUM(calculated_points) AS BIGINT) AS total_points,
        AVG(calculated_points) AS avg_points,
-       ROW_NUMBER() OVER (ORDER BY AVG(calculated_points) DESC, team_name ASC NULLS FIRST) AS order_pos
+       CAST(ROW_NUMBER() OVER (ORDER BY AVG(calculated_points) DESC, team_name ASC NULLS FIRST) AS INTEGER)
+         AS order_pos
 FROM nr GROUP BY team_name HAVING COUNT(*) >= 100
 """
 REDELIVERED_RESULTS_SQL = """
