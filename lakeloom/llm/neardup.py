@@ -26,6 +26,8 @@ from lakeloom.llm.words import mixed, shingle_sets, slices
 
 #: (groups, minhashes in a group) of the two collections. At a similarity of 0.8 fewer than 1 pair in 10,000 meets in no table.
 FIRST, SECOND = (20, 4), (10, 2)
+#: Candidate pairs, repeats in other tables included, that are compared one by one for each row of the tables.
+PAIRS_PER_ROW = 5
 
 
 def minhash_groups(flat: np.ndarray, starts: np.ndarray, groups: int, size: int, seed: int) -> np.ndarray:
@@ -130,34 +132,38 @@ def relabelled(rows: DataFrame, roots: DataFrame, column: str) -> DataFrame:
 def linked_classes(members: DataFrame, sizes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(label, root) of every class that belongs to a component with a smaller id.
 
-    Rounds go on while groups merge and more pairs than ``members`` has rows lie in different groups; the
-    pairs left then are compared one by one.
+    First, classes meet the one that shares tables with most others, often the text the others were copied from;
+    later rounds draw at random. Once the pairs in different groups number no more than a few per row of
+    ``members``, or a round leaves over nine tenths of them, they are compared one by one.
     """
-    state = stored(members.join(sizes, "id").withColumn("label", F.col("id")), "groups")
-    total, roots, number = members.count(), None, 0
+    reach = members.join(members.groupBy("bucket").count(), "bucket").groupBy("id").agg(F.sum("count").alias("reach"))
+    state = stored(members.join(sizes.join(reach, "id"), "id").withColumn("label", F.col("id")), "groups")
+    total, roots, number, before = members.count(), None, 0, float("inf")
 
     def alike(a: str, b: str):
         return (100 * F.col(a) >= percent * F.col(b)) & (100 * F.col(b) >= percent * F.col(a))
 
     while True:
-        groups = state.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("k"), F.min(F.struct(F.xxhash64("id", F.lit(number)).alias("draw"), "id", "n")).alias("one"))
+        draw = F.xxhash64("id", F.lit(number)) if number else -F.col("reach")
+        groups = state.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("k"), F.min(F.struct(draw.alias("draw"), "id", "n")).alias("one"))
         hubs = groups.groupBy("bucket").agg(
             F.count(F.lit(1)).alias("groups"), F.sum("k").alias("rows"), F.sum(F.col("k") * F.col("k")).alias("within"),
-            F.min(F.struct((-F.col("k")).alias("k"), F.col("label").alias("hub_label"), "one")).alias("hub"),
+            F.min(F.struct((-F.col("k")).alias("k"), "one", F.col("label").alias("hub_label"))).alias("hub"),
         )
-        hubs = stored(hubs.where("groups > 1").select("bucket", "rows", "within", "hub.hub_label", F.col("hub.one.id").alias("hub"), F.col("hub.one.n").alias("hub_n")), "hubs")
+        hubs = stored(hubs.where("groups > 1").select("bucket", "rows", "within", "hub.hub_label", F.col("hub.one.draw").alias("draw"), F.col("hub.one.id").alias("hub"), F.col("hub.one.n").alias("hub_n")), "hubs")
         left = hubs.agg(F.sum((F.col("rows") * F.col("rows") - F.col("within")) / 2)).first()[0] or 0
         if not left:
             return state.select(F.col("id").alias("label"), F.col("label").alias("root")).limit(0) if roots is None else roots
         open_ = state.join(hubs, "bucket")
-        last = left <= total or number > 12
+        last = left <= PAIRS_PER_ROW * total or left > 0.9 * before
+        before = left
         if last:
             other = state.select("bucket", F.col("id").alias("b"), F.col("label").alias("lb"), F.col("n").alias("nb"))
             pairs = open_.select("bucket", F.col("id").alias("a"), F.col("label").alias("la"), F.col("n").alias("na")).join(other, "bucket")
             pairs = pairs.where((F.col("la") < F.col("lb")) & alike("na", "nb")).select("a", "b", "la", "lb").distinct()
         else:
             pairs = open_.where((F.col("label") != F.col("hub_label")) & alike("n", "hub_n"))
-            pairs = pairs.groupBy(F.col("id").alias("a"), F.col("label").alias("la")).agg(F.min(F.struct(F.xxhash64("hub", F.lit(number)).alias("draw"), "hub", "hub_label")).alias("hub"))
+            pairs = pairs.groupBy(F.col("id").alias("a"), F.col("label").alias("la")).agg(F.min(F.struct("draw", "hub", "hub_label")).alias("hub"))
             pairs = pairs.select("a", F.col("hub.hub").alias("b"), "la", F.col("hub.hub_label").alias("lb"))
         found = merged(confirmed(stored(pairs, "pairs"), sets, percent).select(F.col("la").alias("a"), F.col("lb").alias("b")))
         roots = found if roots is None else stored(relabelled(roots, found, "root").unionByName(found), "roots")
@@ -192,6 +198,17 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The rows of ``docs`` that are the first of their group, with their own columns."""
+    """The rows of ``docs`` that are the first of their group, with their own columns.
+
+    Of rows that repeat an id, the one with the smallest text stays. Rows without an id all stay.
+    """
     groups = duplicate_groups(docs, id_col, text_col, **options).where("NOT kept").select(F.col(id_col).alias("dropped id"))
-    return docs.join(groups, docs[id_col] == groups["dropped id"], "left_anti")
+    kept = docs.join(groups, docs[id_col] == groups["dropped id"], "left_anti")
+    again = docs.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("repeated id")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    again = stored(again.select("repeated id"), "repeated-ids")
+    if again.isEmpty():
+        return kept
+    same = F.col(id_col) == F.col("repeated id")
+    first = F.min_by(F.struct(*docs.columns), F.coalesce(F.col(text_col), F.lit("")))
+    one = kept.join(again, same, "left_semi").groupBy(F.col(id_col).alias("repeated id")).agg(first.alias("row")).select("row.*")
+    return kept.join(again, same, "left_anti").unionByName(one)
