@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.llm.words import hashed_words, shingles, slices
+from lakeloom.llm.words import hashed_words, shingles, slices, unused_name
 
 RADIUS, BLOCKS = 15, 4
 #: 16-bit patterns with at most 3 bits: how a block may differ.
@@ -144,11 +144,11 @@ def with_leaks(
 
 def _searched(docs: DataFrame, kept: Iterable[str], text_col: str, leak: str, index: ItemIndex) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(index)
-    names = [*kept, "leaks"]
+    names, source = [*kept, "leaks"], unused_name(docs, "text to search")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text to search", 1 << 20):
-            found = shared.value.matches(batch["text to search"])
+        for batch in slices(batches, source, 1 << 20):
+            found = shared.value.matches(batch[source])
             leaks = batch["leaks"]
             if found:
                 lists = leaks.to_pylist()
@@ -157,7 +157,7 @@ def _searched(docs: DataFrame, kept: Iterable[str], text_col: str, leak: str, in
                 leaks = pa.array(lists, leaks.type)
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), leaks], names)
 
-    return docs.withColumn("text to search", F.col(text_col)).mapInArrow(search, docs.schema)
+    return docs.withColumn(source, F.col(text_col)).mapInArrow(search, docs.schema)
 
 
 def without_leaks(docs: DataFrame, items: DataFrame, **options) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.llm.words import slices
+from lakeloom.llm.words import slices, unused_name
 
 #: Texts are parsed in stretches of this many bytes, so that many advance together; a stretch's end ends a phrase.
 STRETCH = 1024
@@ -150,11 +150,12 @@ def identified(
     shared = docs.sparkSession.sparkContext.broadcast(models)
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
     out = docs.select(*kept, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"))
-    source = docs.select(*kept, F.col(text_col).alias("text to parse"))
+    parsed = unused_name(docs, "text to parse")
+    source = docs.select(*kept, F.col(text_col).alias(parsed))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text to parse"):
-            names, score = shared.value.predict(batch["text to parse"])
+        for batch in slices(batches, parsed):
+            names, score = shared.value.predict(batch[parsed])
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(names, pa.string()), pa.array(score)], [*kept, "lang_pred", "score"])
 
     return source.mapInArrow(parse, out.schema)

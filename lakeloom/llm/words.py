@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: White space between words, as a regular expression.
@@ -24,6 +24,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with primes added until no column of ``df`` has it."""
+    while name.lower() in (c.lower() for c in df.columns):
+        name += "'"
+    return name
+
+
 def words(text: Column) -> Column:
     """The words of a text in order; none for a null text."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), GAP), lambda w: w != "")
