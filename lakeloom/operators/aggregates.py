@@ -25,13 +25,16 @@ def summarize(
 
     With ``decimal_scale`` the sum is accumulated as a decimal, so money sums
     do not depend on the order rows arrive in; the average is that sum over
-    the count of non-null values.
+    the count of non-null values. A group with a value or a sum too large for
+    the decimal is summed as doubles.
     """
     c = F.col(column)
     if decimal_scale is None:
         total, avg = F.sum(c), F.avg(c)
     else:
-        total = F.sum(c.cast(f"decimal(38,{decimal_scale})")).cast("double")
+        exact = c.try_cast(f"decimal(38,{decimal_scale})")
+        in_doubles = F.sum(c.cast("double"))
+        total = F.when(F.count(exact) == F.count(c), F.coalesce(F.try_sum(exact).cast("double"), in_doubles)).otherwise(in_doubles)
         avg = F.try_divide(total, F.count(c))
     return df.groupBy(*keys).agg(
         total.alias(f"total{suffix}"),

@@ -14,6 +14,8 @@ from pyspark.sql.types import DataType, StructType
 from lakeloom.session import clock_column, date_column
 
 _CAMEL_BOUNDARY = re.compile(r"(?<=[a-z0-9])(?=[A-Z])")
+NUMERIC_TYPES = {"tinyint", "smallint", "int", "bigint", "float", "double", "decimal", "long", "short", "byte", "integer"}
+PLAIN_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def snake_case(name: str) -> str:
@@ -52,11 +54,19 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def safe_cast(c: Column, data_type: DataType | str, from_text: bool = True) -> Column:
-    """Cast that yields null for values that do not fit; text is trimmed before parsing."""
+    """Cast that yields null for values that do not fit; text is trimmed before parsing.
+
+    Only plain numbers are numbers: text like ``NaN``, ``Infinity`` or ``12d`` gives null.
+    """
     type_name = data_type if isinstance(data_type, str) else data_type.simpleString()
     if type_name == "string":
         return c.cast("string")
-    return (F.trim(c) if from_text else c).try_cast(type_name)
+    if not from_text:
+        return c.try_cast(type_name)
+    text = F.trim(c)
+    if type_name.split("(")[0] in NUMERIC_TYPES:
+        return F.when(text.rlike(PLAIN_NUMBER), text.try_cast(type_name))
+    return text.try_cast(type_name)
 
 
 def drop_header_rows(df: DataFrame, column: str, header_text: str | None = None) -> DataFrame:

@@ -98,12 +98,13 @@ def lookup(
     """Add lookup columns to a stream of rows without dropping or multiplying them.
 
     The dimension is reduced to one row per key first, so a repeated key cannot
-    fan rows out; unmatched rows keep null lookup columns. Lookup columns
+    fan rows out; of rows that differ, the one with the largest lookup columns, in
+    their order, counts. Unmatched rows keep null lookup columns. Lookup columns
     that clash with existing names replace them. A single-key lookup beyond the
     broadcast bound splits hot keys off (:func:`skew_split_join`).
     """
     keys = [on] if isinstance(on, str) else list(on)
-    ref = dim.select(*keys, *columns).dropDuplicates(keys)
+    ref = dim.groupBy(*keys).agg(F.max(F.struct(*columns)).alias("__found")).select(*keys, "__found.*")
     base = df.drop(*[c for c in columns if c in df.columns and c not in keys])
     if len(keys) == 1:
         ref = ref.withColumnRenamed(keys[0], "__lookup_key")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.schemas import schema
+from lakeloom.sinks.files import KEEP_SPACES
 from lakeloom.streaming.sinks import run_to_end, write_file_stream
 from lakeloom.streaming.sources import read_file_stream
 
@@ -43,7 +44,8 @@ def route(spark: SparkSession, landing: str, routed: str, checkpoint: str, trigg
     rows = read_file_stream(spark, landing, ACTIVITY_SCHEMA, "csv", header="true", recursiveFileLookup="true")
     rows = rows.withColumns(date_from_file_name(F.col("_metadata.file_path")))
     return write_file_stream(
-        rows, routed, checkpoint, fmt="csv", partition_by=PARTITIONS, trigger=trigger, options={"header": "true"}
+        rows, routed, checkpoint, fmt="csv", partition_by=PARTITIONS, trigger=trigger,
+        options={"header": "true", **KEEP_SPACES},
     )
 
 

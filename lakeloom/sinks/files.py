@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from lakeloom.sources.files import AVRO_FORMAT
 
+# Without these, Spark's CSV writer trims the text it writes.
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 
 def write_parquet(
     df: DataFrame,
@@ -72,7 +75,7 @@ def export(
     if compression:
         writer = writer.option("compression", compression)
     if fmt == "csv":
-        writer = writer.option("header", str(header).lower())
+        writer = writer.option("header", str(header).lower()).options(**KEEP_SPACES)
     writer.save(path)
 
 
@@ -88,7 +91,7 @@ def write_single_csv(
     """
     if order_by:
         df = df.orderBy(*order_by)
-    df.coalesce(1).write.mode(mode).option("header", "true").csv(path)
+    df.coalesce(1).write.mode(mode).option("header", "true").options(**KEEP_SPACES).csv(path)
 
 
 def convert(
@@ -107,7 +110,7 @@ def convert(
         reader = reader.option(key, value)
     df = reader.load(src if isinstance(src, str) else list(src))
     writer = df.write.mode(mode).format(to_format)
-    for key, value in (write_options or {}).items():
+    for key, value in ((KEEP_SPACES if to_format == "csv" else {}) | (write_options or {})).items():
         writer = writer.option(key, value)
     writer.save(dst)
 

@@ -113,21 +113,24 @@ def has_files(spark: SparkSession, path: str, pattern: str | None = None) -> boo
     """True when ``path`` exists and holds at least one (matching) file."""
     try:
         return bool(list_files(spark, path, pattern))
-    except AnalysisException:
-        return False
+    except AnalysisException as problem:
+        if problem.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
 def read_auto(spark: SparkSession, folder: str, **csv_options: str) -> DataFrame:
     """Read a folder as Parquet when it holds Parquet files, else as CSV with header.
 
-    Raises ``FileNotFoundError`` when the folder holds neither.
+    Partition columns in folder names are kept. Raises ``FileNotFoundError``
+    when the folder holds neither.
     """
     paths = list_files(spark, folder)
     if any(p.endswith(".parquet") for p in paths):
-        return spark.read.parquet(*[p for p in paths if p.endswith(".parquet")])
+        return spark.read.option("basePath", folder).parquet(*[p for p in paths if p.endswith(".parquet")])
     csv_paths = [p for p in paths if p.endswith((".csv", ".csv.gz", ".csv.bz2"))]
     if csv_paths:
-        return read_csv(spark, csv_paths, infer=True, **csv_options)
+        return read_csv(spark, csv_paths, infer=True, basePath=folder, **csv_options)
     raise FileNotFoundError(f"no Parquet or CSV files under {folder}")
 
 
