@@ -8,17 +8,19 @@ counts once the full shingle sets confirm it.
 Copies with equal sets are one class. Within a table's bucket, classes are not
 paired with each other: each is compared with a member of the largest group
 found so far, groups merge, and only pairs that still lie in different groups
-are compared one by one. This finds the same components as comparing all
+are compared one by one. Short sketches rule most unlike pairs out before their
+full sets are read. This finds the same components as comparing all
 candidates, with work that follows the number of documents.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.llm.storage import stored
@@ -28,6 +30,8 @@ from lakeloom.llm.words import mixed, shingle_sets, slices
 FIRST, SECOND = (20, 4), (10, 2)
 #: Candidate pairs, repeats in other tables included, that are compared one by one for each row of the tables.
 PAIRS_PER_ROW = 5
+#: Bits of a set's sketch: one of each of so many minhashes. Two sets differ in a bit with half their dissimilarity.
+SKETCH_BITS = 256
 
 
 def minhash_groups(flat: np.ndarray, starts: np.ndarray, groups: int, size: int, seed: int) -> np.ndarray:
@@ -41,6 +45,15 @@ def minhash_groups(flat: np.ndarray, starts: np.ndarray, groups: int, size: int,
     return keys
 
 
+def sketches(flat: np.ndarray, starts: np.ndarray, seed: int = 3) -> np.ndarray:
+    """One bit of each of SKETCH_BITS minhashes, as 64-bit words (columns), for each set (rows); none is empty."""
+    factors = np.random.default_rng(seed).integers(1, 1 << 63, SKETCH_BITS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    words = np.zeros((len(starts), SKETCH_BITS // 64), np.uint64)
+    for k, factor in enumerate(factors):
+        words[:, k // 64] |= (mixed(np.minimum.reduceat(flat * factor, starts)) & np.uint64(1)) << np.uint64(k % 64)
+    return words
+
+
 def _lists(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(0, values.size + 1, values.shape[1], dtype=np.int32), pa.array(values.ravel().view(np.int64)))
 
@@ -71,15 +84,26 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def sets_of(docs: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame:
-    """Full shingle sets (id, shingles) of the documents listed in ``ids``."""
+    """Full shingle sets and their sketches (id, shingles, sketch) of the documents listed in ``ids``, without empty sets."""
     kind = docs.schema["id"].dataType.simpleString()
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             flat, bounds = shingle_sets(batch["text"], shingle_words)
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(flat.view(np.int64)))], ["id", "shingles"])
+            some = np.flatnonzero(np.diff(bounds))
+            if not len(some):
+                continue
+            bounds = np.append(bounds[some], len(flat))  # an empty set takes no room between the others
+            lists = pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(flat.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(some)), lists, _lists(sketches(flat, bounds[:-1]))], ["id", "shingles", "sketch"])
+
+    return docs.join(ids, "id", "left_semi").mapInArrow(collect, f"id {kind}, shingles array<long>, sketch array<long>")
+
 
-    return docs.join(ids, "id", "left_semi").mapInArrow(collect, f"id {kind}, shingles array<long>")
+def most_differing_bits(percent: int) -> int:
+    """Sketch bits in which sets of that similarity differ on average, and 5.5 standard deviations more: fewer than 1 pair in a million exceeds it."""
+    share = (1 - percent / 100) / 2
+    return math.ceil(SKETCH_BITS * share + 5.5 * math.sqrt(SKETCH_BITS * share * (1 - share)))
 
 
 def table_members(classes: DataFrame) -> DataFrame:
@@ -137,20 +161,24 @@ def linked_classes(members: DataFrame, sizes: DataFrame, sets: DataFrame, percen
     ``members``, or a round leaves over nine tenths of them, they are compared one by one.
     """
     reach = members.join(members.groupBy("bucket").count(), "bucket").groupBy("id").agg(F.sum("count").alias("reach"))
-    state = stored(members.join(sizes.join(reach, "id"), "id").withColumn("label", F.col("id")), "groups")
+    known = sizes.join(reach, "id").join(sets.select("id", "sketch"), "id")
+    state = stored(members.join(known, "id").withColumn("label", F.col("id")), "groups")
     total, roots, number, before = members.count(), None, 0, float("inf")
 
-    def alike(a: str, b: str):
-        return (100 * F.col(a) >= percent * F.col(b)) & (100 * F.col(b) >= percent * F.col(a))
+    def alike(a: str, b: str, sketch_a: str, sketch_b: str) -> Column:
+        """Whether sizes and sketches leave room for a link."""
+        differing = sum(F.bit_count(F.get(sketch_a, F.lit(k)).bitwiseXOR(F.get(sketch_b, F.lit(k)))) for k in range(SKETCH_BITS // 64))
+        sizes_fit = (100 * F.col(a) >= percent * F.col(b)) & (100 * F.col(b) >= percent * F.col(a))
+        return sizes_fit & (differing <= most_differing_bits(percent))
 
     while True:
         draw = F.xxhash64("id", F.lit(number)) if number else -F.col("reach")
-        groups = state.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("k"), F.min(F.struct(draw.alias("draw"), "id", "n")).alias("one"))
+        groups = state.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("k"), F.min(F.struct(draw.alias("draw"), "id", "n", "sketch")).alias("one"))
         hubs = groups.groupBy("bucket").agg(
             F.count(F.lit(1)).alias("groups"), F.sum("k").alias("rows"), F.sum(F.col("k") * F.col("k")).alias("within"),
             F.min(F.struct((-F.col("k")).alias("k"), "one", F.col("label").alias("hub_label"))).alias("hub"),
         )
-        hubs = stored(hubs.where("groups > 1").select("bucket", "rows", "within", "hub.hub_label", F.col("hub.one.draw").alias("draw"), F.col("hub.one.id").alias("hub"), F.col("hub.one.n").alias("hub_n")), "hubs")
+        hubs = stored(hubs.where("groups > 1").select("bucket", "rows", "within", "hub.hub_label", F.col("hub.one.draw").alias("draw"), F.col("hub.one.id").alias("hub"), F.col("hub.one.n").alias("hub_n"), F.col("hub.one.sketch").alias("hub_sketch")), "hubs")
         left = hubs.agg(F.sum((F.col("rows") * F.col("rows") - F.col("within")) / 2)).first()[0] or 0
         if not left:
             return state.select(F.col("id").alias("label"), F.col("label").alias("root")).limit(0) if roots is None else roots
@@ -158,11 +186,14 @@ def linked_classes(members: DataFrame, sizes: DataFrame, sets: DataFrame, percen
         last = left <= PAIRS_PER_ROW * total or left > 0.9 * before
         before = left
         if last:
-            other = state.select("bucket", F.col("id").alias("b"), F.col("label").alias("lb"), F.col("n").alias("nb"))
-            pairs = open_.select("bucket", F.col("id").alias("a"), F.col("label").alias("la"), F.col("n").alias("na")).join(other, "bucket")
-            pairs = pairs.where((F.col("la") < F.col("lb")) & alike("na", "nb")).select("a", "b", "la", "lb").distinct()
+            other = state.select("bucket", F.col("id").alias("b"), F.col("label").alias("lb"), F.col("n").alias("nb"), F.col("sketch").alias("kb"))
+            # A bucket's largest group is on one side only, so its members are never paired with each other.
+            small = open_.where(F.col("label") != F.col("hub_label"))
+            pairs = small.select("bucket", "hub_label", F.col("id").alias("a"), F.col("label").alias("la"), F.col("n").alias("na"), F.col("sketch").alias("ka")).join(other, "bucket")
+            apart = (F.col("la") < F.col("lb")) | (F.col("lb") == F.col("hub_label"))
+            pairs = pairs.where(apart & alike("na", "nb", "ka", "kb")).select("a", "b", "la", "lb").distinct()
         else:
-            pairs = open_.where((F.col("label") != F.col("hub_label")) & alike("n", "hub_n"))
+            pairs = open_.where((F.col("label") != F.col("hub_label")) & alike("n", "hub_n", "sketch", "hub_sketch"))
             pairs = pairs.groupBy(F.col("id").alias("a"), F.col("label").alias("la")).agg(F.min(F.struct("draw", "hub", "hub_label")).alias("hub"))
             pairs = pairs.select("a", F.col("hub.hub").alias("b"), "la", F.col("hub.hub_label").alias("lb"))
         found = merged(confirmed(stored(pairs, "pairs"), sets, percent).select(F.col("la").alias("a"), F.col("lb").alias("b")))
