@@ -8,7 +8,9 @@ check. Results are report-sized and written as one sorted CSV file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.functions.dates import iso_week_year, year_week
@@ -16,6 +18,7 @@ from lakeloom.operators.aggregates import conditional_sums
 from lakeloom.operators.columns import split_rows
 from lakeloom.operators.joins import bounded_broadcast, lookup
 from lakeloom.sinks.files import write_single_csv
+from lakeloom.sinks.tables import write_jdbc
 
 # Indicator names of the feeds.
 CONFIRMED_CASES = "confirmed cases"
@@ -121,9 +124,27 @@ def daily_admissions(rows: DataFrame, countries: DataFrame) -> DataFrame:
     )
 
 
-def publish(report: DataFrame, path: str, order_by) -> DataFrame:
-    """Write the report as one sorted CSV file with header and fully refresh its
-    lake table; returns the stored table."""
-    write_single_csv(report, f"{path}/csv", order_by, mode="overwrite")
+def publish(report: DataFrame, path: str, order_by, file_name: str = "report.csv", jdbc_url: str | None = None, jdbc_table: str | None = None) -> DataFrame:
+    """Fully refresh the report's lake table, export it as one sorted CSV file with header and, with ``jdbc_url``,
+    refresh its relational table too; returns the stored table.
+
+    The report is computed once: the export and the relational table are written from the lake table.
+    """
     report.write.mode("overwrite").parquet(f"{path}/table")
-    return report.sparkSession.read.parquet(f"{path}/table")
+    table = report.sparkSession.read.schema(report.schema).parquet(f"{path}/table")
+    write_single_csv(table, f"{path}/csv", order_by, mode="overwrite", file_name=file_name)
+    if jdbc_url:
+        write_jdbc(table, jdbc_url, jdbc_table or file_name.removesuffix(".csv"), mode="overwrite")
+    return table
+
+
+def publish_reports(spark: SparkSession, reports: Mapping[str, tuple[DataFrame, Sequence]], folder: str, jdbc_url: str | None = None) -> DataFrame:
+    """Publish (report, order) under each name in turn, stopping at the first failure; returns the rows of each.
+
+    Each report has its own folder below ``folder``, so a rerun with the same folder replaces files and tables.
+    """
+    counts = [
+        (name, publish(report, f"{folder}/{name}", order_by, f"{name}.csv", jdbc_url).count())
+        for name, (report, order_by) in reports.items()
+    ]
+    return spark.createDataFrame(counts, "report_name string, row_count bigint")

@@ -24,7 +24,7 @@ from lakeloom.operators.cleaning import impute_group_mean
 from lakeloom.operators.joins import bounded_broadcast
 from lakeloom.operators.quality import null_counts, profile, stage_counts
 from lakeloom.operators.windows import top_n_per_group
-from lakeloom.session import run_folder, shared_root
+from lakeloom.session import run_folder
 from lakeloom.sinks.files import export
 from lakeloom.sinks.loads import append_snapshot
 from lakeloom.sinks.tables import write_jdbc
@@ -125,34 +125,50 @@ def prescriber_reports(
 
     Returns one row per written report: name, row count and delivery date.
     """
-    shared_root(spark)  # the cleaned facts are checkpointed in the shared folder
     cities_raw = read_auto(spark, cities_path)
     facts_raw = read_auto(spark, facts_path)
     log.info("cities rows before cleaning: %d", cities_raw.count())
     log.info("prescription rows before cleaning: %d", facts_raw.count())
     cities = clean_cities(cities_raw)
-    facts = clean_prescriptions(facts_raw).checkpoint()
+    run = run_folder(spark, "prescriber_run")
+    clean_prescriptions(facts_raw).write.parquet(f"{run}/facts")
+    facts = spark.read.parquet(f"{run}/facts")
     log.info("prescription rows after cleaning: %d", facts.count())
     reports = {"city_report": city_report(cities, facts), "top_prescribers": top_prescribers(facts)}
-    counts = []
-    for name, df in reports.items():
-        snapshot = f"{output_root}/history/{name}"
-        append_snapshot(df, snapshot, delivery_date)
-        stored = spark.read.parquet(snapshot).where(F.col("delivery_date") == F.lit(str(delivery_date)).cast("date"))
-        stored = stored.drop("delivery_date")
-        if name == "city_report":
-            export(stored, f"{output_root}/export/{name}", "json", 1, compression="bzip2", mode="overwrite")
-        else:
-            export(stored, f"{output_root}/export/{name}", "orc", 2, compression="snappy", mode="overwrite")
-        if jdbc_url:
-            write_jdbc(stored, jdbc_url, name, mode="append", properties=jdbc_properties)
-        counts.append((name, stored.count()))
+    counts = [
+        (name, publish(df, name, output_root, delivery_date, jdbc_url, jdbc_properties).count())
+        for name, df in reports.items()
+    ]
     return spark.createDataFrame(
         [(n, c, dt.date.fromisoformat(str(delivery_date))) for n, c in counts],
         "output_name string, row_count bigint, delivery_date date",
     )
 
 
+#: Format, number of files and compression of each report's export.
+EXPORTS = {"city_report": ("json", 1, "bzip2"), "top_prescribers": ("orc", 2, "snappy")}
+
+
+def publish(
+    report: DataFrame, name: str, output_root: str, delivery_date: dt.date | str,
+    jdbc_url: str | None = None, jdbc_properties: dict | None = None,
+) -> DataFrame:
+    """Export a report, append it to its dated history and, with ``jdbc_url``, to its relational table.
+
+    Returns the rows of this run alone, also where the history already holds a snapshot of the same date.
+    """
+    spark = report.sparkSession
+    path = run_folder(spark, name)
+    report.write.parquet(path)
+    rows = spark.read.schema(report.schema).parquet(path)
+    fmt, n_files, compression = EXPORTS[name]
+    export(rows, f"{output_root}/export/{name}", fmt, n_files, compression=compression, mode="overwrite")
+    append_snapshot(rows, f"{output_root}/history/{name}", delivery_date)
+    if jdbc_url:
+        write_jdbc(rows, jdbc_url, name, mode="append", properties=jdbc_properties)
+    return rows
+
+
 # --- entry points (take the folder holding the delivered tables) -------------
 
 ENTRY_DELIVERY_DATE = "2024-12-31"
@@ -169,16 +185,18 @@ def clean_prescriptions_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def city_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per-city report over the cleaned extracts."""
-    return city_report(
+    """Per-city report over the cleaned extracts, exported and added to a history."""
+    report = city_report(
         clean_cities(read_source_table(spark, source_dir, "cities")),
         clean_prescriptions(read_source_table(spark, source_dir, "prescriptions")),
     )
+    return publish(report, "city_report", run_folder(spark, "prescriber_reports"), ENTRY_DELIVERY_DATE)
 
 
 def top_prescribers_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Top prescription lines per state over the cleaned facts."""
-    return top_prescribers(clean_prescriptions(read_source_table(spark, source_dir, "prescriptions")))
+    """Top prescription lines per state over the cleaned facts, exported and added to a history."""
+    report = top_prescribers(clean_prescriptions(read_source_table(spark, source_dir, "prescriptions")))
+    return publish(report, "top_prescribers", run_folder(spark, "prescriber_reports"), ENTRY_DELIVERY_DATE)
 
 
 def prescriber_reports_job(spark: SparkSession, source_dir: str) -> DataFrame:

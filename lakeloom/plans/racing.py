@@ -477,13 +477,25 @@ class RacingLake:
     def apply_results_delivery(self, raw_results: DataFrame, file_date: str) -> DataFrame:
         """Replace the races of one delivery; returns the delivered rows as processed."""
         rows = ingest_results(delivery(raw_results, file_date), self.data_source, file_date, self.clock)
+        if self.has("processed", "results"):
+            rows = self._not_superseded(rows, self.results(), file_date)
         self.replace("processed", "results", rows, ["race_id"])
         return rows
 
     def apply_lap_times_delivery(self, raw_laps: DataFrame, file_date: str) -> None:
         rows = ingest_lap_times(delivery(raw_laps, file_date), self.data_source, file_date, self.clock)
+        if self.has("processed", "lap_times"):
+            rows = self._not_superseded(rows, self.lap_times(), file_date)
         self.replace("processed", "lap_times", rows, ["race_id"])
 
+    @staticmethod
+    def _not_superseded(rows: DataFrame, held: DataFrame, file_date: str) -> DataFrame:
+        """``rows`` without the races that a newer delivery has already replaced."""
+        newer = held.where(F.col("file_date") > F.lit(file_date).cast("date")).select("race_id").distinct()
+        path = run_folder(rows.sparkSession, "superseded_races")  # the table it comes from is about to be replaced
+        newer.write.parquet(path)
+        return rows.join(rows.sparkSession.read.schema(newer.schema).parquet(path), "race_id", "left_anti").select(*rows.columns)
+
     def results(self) -> DataFrame:
         return self.read("processed", "results", PROCESSED_RESULTS)
 
@@ -499,17 +511,24 @@ class RacingLake:
 
     def build_presentation(self) -> None:
         rr = self._race_results_from(self.results(), keep_keys=True)
-        self.overwrite("presentation", "race_results", rr, ["race_year", "race_id"])
+        self.overwrite("presentation", "race_results", rr, ["race_id"])
         stored = self.race_results()
         self.overwrite("presentation", "driver_standings", driver_standings(stored), ["race_year"])
         self.overwrite("presentation", "constructor_standings", team_standings(stored), ["race_year"])
 
     def refresh_presentation(self, delivered: DataFrame) -> None:
-        """Replace the race_results rows of the delivered races, then the standings of their seasons."""
+        """Replace the race_results rows of the delivered races, then the standings of their seasons.
+
+        A race whose season was corrected touches the season it leaves as well.
+        """
+        races = delivered.select("race_id").distinct()
+        left = {r[0] for r in semi_join(self.race_results(), races, ["race_id"]).select("race_year").distinct().collect()}
         rr = self._race_results_from(delivered, keep_keys=True)
-        self.replace("presentation", "race_results", rr, ["race_year", "race_id"])
+        self.replace("presentation", "race_results", rr, ["race_id"])
         stored = self.race_results()
-        touched = semi_join(self.dimension("races"), delivered.select("race_id").distinct(), ["race_id"])
+        entered = {r[0] for r in semi_join(self.dimension("races"), races, ["race_id"]).select("race_year").distinct().collect()}
+        seasons = [(year,) for year in sorted(left | entered, key=str)]
+        touched = self.spark.createDataFrame(seasons, "race_year int")
         refresh_affected(stored, touched, "race_year", driver_standings,
                          lambda df: self.replace("presentation", "driver_standings", df, ["race_year"]))
         refresh_affected(stored, touched, "race_year", team_standings,
@@ -718,17 +737,21 @@ def processed_frames(spark: SparkSession, source_dir: str) -> dict[str, DataFram
 
 
 def driver_standings_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Driver standings over the race results (one plan; written by the full load)."""
+    """Driver standings over the race results, written as the presentation table."""
     p = processed_frames(spark, source_dir)
     rr = race_results(p["results"], p["races"], p["circuits"], p["drivers"], p["constructors"], ENTRY_CLOCK)
-    return driver_standings(rr).select(*DRIVER_STANDINGS.fieldNames())
+    lake = RacingLake.fresh(spark, clock=ENTRY_CLOCK)
+    lake.overwrite("presentation", "driver_standings", driver_standings(rr), ["race_year"])
+    return lake.driver_standings()
 
 
 def team_standings_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Team standings over the race results (one plan)."""
+    """Team standings over the race results, written as the presentation table."""
     p = processed_frames(spark, source_dir)
     rr = race_results(p["results"], p["races"], p["circuits"], p["drivers"], p["constructors"], ENTRY_CLOCK)
-    return team_standings(rr).select(*TEAM_STANDINGS.fieldNames())
+    lake = RacingLake.fresh(spark, clock=ENTRY_CLOCK)
+    lake.overwrite("presentation", "constructor_standings", team_standings(rr), ["race_year"])
+    return lake.team_standings()
 
 
 def normalized_results_job(spark: SparkSession, source_dir: str) -> DataFrame:

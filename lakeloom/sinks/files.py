@@ -84,14 +84,22 @@ def write_single_csv(
     path: str,
     order_by: Sequence[str | Column] = (),
     mode: str = "errorifexists",
+    file_name: str | None = None,
 ) -> None:
-    """One CSV file with a header in folder ``path``, rows in the given order.
+    """One CSV file with a header in folder ``path``, rows in the given order, under ``file_name`` if given.
 
     For report-sized results: the sort runs in parallel and one task writes.
     """
     if order_by:
         df = df.orderBy(*order_by)
     df.coalesce(1).write.mode(mode).option("header", "true").options(**KEEP_SPACES).csv(path)
+    if file_name:
+        session = df.sparkSession
+        Path = session._jvm.org.apache.hadoop.fs.Path
+        store = Path(path).getFileSystem(session._jsc.hadoopConfiguration())
+        (written,) = store.globStatus(Path(f"{path}/part-*"))
+        if not store.rename(written.getPath(), Path(path, file_name)):
+            raise OSError(f"{written.getPath()} cannot be renamed to {file_name}")
 
 
 def convert(

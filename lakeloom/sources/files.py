@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from urllib.parse import urlsplit
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -126,11 +127,13 @@ def read_auto(spark: SparkSession, folder: str, **csv_options: str) -> DataFrame
     when the folder holds neither.
     """
     paths = list_files(spark, folder)
+    single = len(paths) == 1 and paths[0].endswith("/" + urlsplit(folder).path.strip("/"))
+    base = {} if single else {"basePath": folder}  # a single file has no partition folders
     if any(p.endswith(".parquet") for p in paths):
-        return spark.read.option("basePath", folder).parquet(*[p for p in paths if p.endswith(".parquet")])
+        return spark.read.options(**base).parquet(*[p for p in paths if p.endswith(".parquet")])
     csv_paths = [p for p in paths if p.endswith((".csv", ".csv.gz", ".csv.bz2"))]
     if csv_paths:
-        return read_csv(spark, csv_paths, infer=True, basePath=folder, **csv_options)
+        return read_csv(spark, csv_paths, infer=True, **base, **csv_options)
     raise FileNotFoundError(f"no Parquet or CSV files under {folder}")
 
 

@@ -146,8 +146,8 @@ def test_report_is_one_sorted_csv_file_with_header(spark, scratch):
 
     rows = [(f"C{i % 7}", dt.date(2024, 1, 1 + i % 9), float(i)) for i in range(200)]
     report = spark.createDataFrame(rows, "country string, reported_date date, v double").repartition(8)
-    stored = epidemic.publish(report, f"{scratch}/daily", [F.desc("reported_date"), F.asc("country"), F.asc("v")])
-    files = glob.glob(f"{scratch}/daily/csv/*.csv")
+    stored = epidemic.publish(report, f"{scratch}/daily", [F.desc("reported_date"), F.asc("country"), F.asc("v")], "daily.csv")
+    files = glob.glob(f"{scratch}/daily/csv/daily.csv")
     assert len(files) == 1 and stored.count() == 200
     with open(files[0]) as f:
         lines = list(csv.reader(f))

@@ -99,7 +99,9 @@ def test_reports_job_exports_fixed_file_counts_and_appends_snapshots(spark, smal
     first = {r.output_name: r.row_count for r in pr.prescriber_reports(*args).collect()}
     assert len(glob.glob(f"{scratch}/export/city_report/*.json.bz2")) == 1
     assert len(glob.glob(f"{scratch}/export/top_prescribers/*.orc")) == 2
-    pr.prescriber_reports(*args)
+    again = {r.output_name: r.row_count for r in pr.prescriber_reports(*args).collect()}
+    assert again == first
+    assert spark.read.json(f"{scratch}/export/city_report").count() == first["city_report"]
     history = spark.read.parquet(f"{scratch}/history/city_report")
     assert history.count() == 2 * first["city_report"]
 

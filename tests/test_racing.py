@@ -87,6 +87,27 @@ def test_corrected_redelivery_replaces_only_its_race(spark):
     assert changed == {3: True}
 
 
+    late = r.RacingLake.fresh(spark)
+    for d in ["2024-01-08", "2024-01-01"]:  # the older delivery arrives last and keeps the correction
+        late.apply_results_delivery(raw, d)
+    assert {(x.result_id, x.position, str(x.file_date)) for x in late.results().collect()} == {(3, 2, "2024-01-08")} | {
+        (1, 1, "2024-01-01"), (2, 2, "2024-01-01")}
+
+
+def test_race_moved_to_another_season_leaves_the_old_one(spark, small):
+    lake = r.RacingLake.fresh(spark, clock=r.ENTRY_CLOCK)
+    r.full_load(spark, small, lake=lake)
+    before = lake.race_results().count()
+    race = lake.race_results().first()
+    races = spark.read.parquet(f"{small}/races.parquet")
+    moved = races.withColumn("year", F.when(F.col("raceId") == race.race_id, race.race_year + 1).otherwise(F.col("year")).cast("int"))
+    raw = {n: spark.read.parquet(f"{small}/{n}.parquet") for n in ("circuits", "constructors", "drivers")}
+    lake.load_dimensions(raw | {"races": moved}, "2024-12-30")
+    lake.refresh_presentation(lake.results().where(F.col("race_id") == race.race_id))
+    assert lake.race_results().count() == before
+    assert {x.race_year for x in lake.race_results().where(F.col("race_id") == race.race_id).collect()} == {race.race_year + 1}
+
+
 def test_standings_rank_ties_and_wins(spark):
     # Made-up race rows: equal points, different wins; a null position never wins.
     rows = spark.createDataFrame(
