@@ -28,21 +28,36 @@ def rotated_dialogues(
 
     ``mask`` lists runs of characters of ``text``: how many, and whether they are trained on. Speakers in ``system``
     keep the system role and get no rendering of their own. A dialogue longer than ``turns_per_part`` turn numbers
-    is rendered in parts, each for the participants who speak in it. Turns with equal numbers go by speaker, then
-    text; repeated turns stay. A null text is empty, a null speaker is an unnamed user, a null turn number comes last.
+    is rendered in parts, every part for every participant of the dialogue, so that one participant's parts in order
+    are the whole dialogue. Turns with equal numbers go by speaker, then text; repeated turns stay. A null text is
+    empty, a null speaker is an unnamed user, a null turn number comes last, in the dialogue's last part.
     """
+    speaker = F.col(speaker_col).cast("string")
     said = turns.select(
         F.col(dialogue_col).alias("dialogue"),
         F.floor(F.col(turn_col) / turns_per_part).alias("part"),
+        F.when(~speaker.isin(*system), speaker).alias("participant"),
         F.struct(
             F.col(turn_col).isNull().alias("late"), F.col(turn_col).alias("turn"),
-            F.col(speaker_col).cast("string").alias("speaker"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+            speaker.alias("speaker"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
         ).alias("said"),
     )
-    whole = said.groupBy("dialogue", "part").agg(F.sort_array(F.collect_list("said")).alias("turns"))
-    speakers = F.array_distinct(F.transform("turns", lambda t: t["speaker"]))
-    speakers = F.filter(speakers, lambda s: s.isNotNull() & ~s.isin(*system))
-    each = whole.withColumn("participant", F.explode(speakers))
+    # What each part needs from the rest of its dialogue travels as one more row; only that and the turns are shuffled.
+    about = said.groupBy("dialogue").agg(
+        F.collect_set("participant").alias("participants"), F.collect_set("part").alias("parts"),
+        F.coalesce(F.max("part"), F.lit(0)).alias("last"),
+        F.collect_list(F.when(F.col("part").isNull(), F.col("said"))).alias("unnumbered"),
+    )
+    parts = F.transform(F.array_union("parts", F.array("last")), lambda p: F.struct(
+        p.alias("part"), F.when(p == F.col("last"), F.col("unnumbered")).alias("unnumbered")
+    ))
+    shared = about.select("dialogue", "participants", F.inline(parts))
+    numbered = said.where(F.col("part").isNotNull()).select("dialogue", "part", "said")
+    whole = numbered.unionByName(shared, allowMissingColumns=True).groupBy("dialogue", "part").agg(
+        F.sort_array(F.concat(F.collect_list("said"), F.flatten(F.collect_list("unnumbered")))).alias("turns"),
+        F.flatten(F.collect_list("participants")).alias("participants"),
+    )
+    each = whole.select("dialogue", "part", "turns", F.explode("participants").alias("participant"))
 
     def segment(t: Column) -> Column:
         own = F.coalesce(t["speaker"] == F.col("participant"), F.lit(False))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import zlib
 
 import numpy as np
@@ -119,6 +120,24 @@ def test_every_speaker_gets_a_perspective(spark):
     assert chat.rotated_dialogues(turns.limit(0)).count() == 0
 
 
+def test_every_part_is_rendered_for_every_participant(spark):
+    # Made-up dialogues: Bo is silent after the first part, and some turns have no number.
+    rows = [
+        (1, 0, "system", "s0"), (1, 1, "Ann", "a1"), (1, 2, "Bo", "b2"), (1, 10, "Ann", "a10"), (1, 25, "Ann", "a25"), (1, None, "system", "late"), (1, None, None, "later"),
+        (2, 0, "Ann", "hi"), (2, None, "Cy", "bye"), (3, None, "Ann", "only"), (None, 3, "Ann", "x"), (None, 11, "Bo", "y"),
+    ]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = chat.rotated_dialogues(turns, turns_per_part=10).collect()
+    said = {(r["dialogue"], r["part"], r["participant"]): re.findall(r"\n(.*)<\|im_end\|>", r["text"]) for r in found}
+    first, last = ["s0", "a1", "b2"], ["a25", "later", "late"]
+    assert len(found) == len(said) and said == {
+        **{(1, part, name): texts for part, texts in enumerate([first, ["a10"], last]) for name in ("Ann", "Bo")},
+        (2, 0, "Ann"): ["hi", "bye"], (2, 0, "Cy"): ["hi", "bye"], (3, 0, "Ann"): ["only"],
+        **{(None, part, name): [text] for part, text in enumerate("xy") for name in ("Ann", "Bo")},
+    }
+    assert all(r["n_turns"] == len(said[r["dialogue"], r["part"], r["participant"]]) for r in found)
+
+
 RULES = [urls.UrlRule("allow", "com", "/"), urls.UrlRule("block", "bad.com", "/x/"), urls.UrlRule("block", "net", "/fr/")]
 
 
