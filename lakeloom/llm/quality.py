@@ -50,10 +50,16 @@ def repeated_words(w: Column, window: int = 3) -> Column:
 
 
 def repeated_lines(text: Column) -> Column:
-    """(lines with a word, how many of them equal an earlier line)."""
+    """Lines with a word and how many of them equal an earlier line; characters in the former and in the latter."""
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
-    return let(lines, lambda x: F.struct(
-        F.size(x).alias("lines"), (F.size(x) - F.size(F.array_distinct(x))).alias("again")
+    both = let(lines, lambda x: F.struct(x.alias("every"), F.array_distinct(x).alias("new")))
+
+    def chars(x: Column) -> Column:
+        return F.char_length(F.array_join(x, ""))
+
+    return let(both, lambda x: F.struct(
+        F.size(x["every"]).alias("lines"), (F.size(x["every"]) - F.size(x["new"])).alias("again"),
+        chars(x["every"]).alias("chars"), (chars(x["every"]) - chars(x["new"])).alias("chars_again"),
     ))
 
 
@@ -61,7 +67,8 @@ def measured_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with a struct column ``quality`` of text measures.
 
     n_words, word_chars (code points in words), n_symbols, n_lines and n_dup_lines (lines with a
-    word), n_repeat_words (words in three-word runs found twice or more). A null text measures as empty.
+    word), line_chars and dup_line_chars (characters in them), n_repeat_words (words in three-word runs found
+    twice or more). A null text measures as empty.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     parts = let(F.struct(words(text).alias("w"), repeated_lines(text).alias("l")), lambda x: F.struct(
@@ -70,6 +77,8 @@ def measured_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
         (F.char_length(text) - F.char_length(F.regexp_replace(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
         x["l"]["lines"].cast("long").alias("n_lines"),
         x["l"]["again"].cast("long").alias("n_dup_lines"),
+        x["l"]["chars"].cast("long").alias("line_chars"),
+        x["l"]["chars_again"].cast("long").alias("dup_line_chars"),
         repeated_words(x["w"]).cast("long").alias("n_repeat_words"),
     ))
     return docs.withColumn("quality", parts)
@@ -81,12 +90,15 @@ def base_failed(q: Column) -> Column:
 
 
 def prose_rules(q: Column, text: Column) -> dict[str, Column]:
-    """Rules beyond the base ones; each is true for a text it rejects."""
+    """Rules beyond the base ones; each is true for a text it rejects.
+
+    Repeated lines count by their characters, so that a short line said twice does not condemn a text of few lines.
+    """
     capitals = F.char_length(text) - F.char_length(F.regexp_replace(text, r"\p{Lu}", ""))
     return {
         "symbols": 10 * q["n_symbols"] > q["n_words"],
         "word length": (q["word_chars"] < 2 * q["n_words"]) | (q["word_chars"] > 20 * q["n_words"]),
-        "repeated lines": 10 * q["n_dup_lines"] > 3 * q["n_lines"],
+        "repeated lines": 10 * q["dup_line_chars"] > 3 * q["line_chars"],
         "capitals": 2 * capitals > q["word_chars"],
     }
 

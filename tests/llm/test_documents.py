@@ -37,6 +37,15 @@ def test_quality_measures_match_plain_python(spark):
     assert found[10]["kept"] and found[13]["kept"] and not found[14]["kept"]
 
 
+def test_repeated_lines_weigh_by_their_length(spark):
+    # Made-up texts: three lines of which a short one comes twice, and prose with one line ten times.
+    clean, junk = f"w1 w2\n{prose(20, 120)}\nw1 w2", prose(21, 100) + ("\n" + prose(22, 8)) * 10
+    docs = documents(spark, [(1, clean), (2, junk)])
+    found = {r["doc_id"]: r for r in quality.quality_verdicts(docs).collect()}
+    assert found[1]["quality"]["n_dup_lines"] == 1 and found[1]["quality"]["dup_line_chars"] == 5
+    assert found[1]["kept"] and not found[2]["base_failed"] and not found[2]["kept"]
+
+
 def test_rule_order_changes_no_verdict(spark):
     measured = quality.measured_texts(documents(spark, list(enumerate(ODD_TEXTS)))).cache()
     rules = quality.prose_rules(F.col("quality"), F.coalesce("text", F.lit("")))
