@@ -120,13 +120,17 @@ class LanguageModels:
 
 
 def labelled_sample(docs: DataFrame, text_col: str, lang_col: str, bytes_per_language: int, documents_per_language: int, seed: int) -> dict[str, bytes]:
-    """Up to ``bytes_per_language`` of lower-case labelled text per language, from documents drawn by hash."""
+    """Up to ``bytes_per_language`` of lower-case labelled text per language, from distinct texts drawn by hash.
+
+    The share drawn follows from how many distinct texts a language has, so copies never crowd the others out.
+    """
     named = docs.where(F.col(lang_col).isNotNull() & (F.coalesce(F.char_length(text_col), F.lit(0)) > 0))
-    counts = {r[0]: r[1] for r in named.groupBy(lang_col).count().collect()}
+    hashed = F.xxhash64(text_col, F.lit(seed))
+    counts = {r[0]: r[1] for r in named.select(F.col(lang_col).alias("lang"), hashed.alias("hash")).distinct().groupBy("lang").count().collect()}
     if not counts:
         return {}
     share = F.create_map(*(F.lit(x) for name, n in counts.items() for x in (name, min(1.0, documents_per_language / n))))
-    draw = F.pmod(F.xxhash64(text_col, F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
+    draw = F.pmod(hashed, F.lit(1 << 30)) / float(1 << 30)
     chosen = named.where(draw < F.element_at(share, F.col(lang_col)))
     chosen = chosen.select(F.col(lang_col).alias("lang"), draw.alias("draw"), F.substring(F.lower(text_col), 1, bytes_per_language).alias("text"))
     texts: dict[str, bytes] = {}

@@ -173,6 +173,14 @@ def test_languages_on_held_out_texts(spark, small):
     assert all(0 <= r["score"] <= 1 for r in rows)
 
 
+def test_copies_do_not_crowd_out_a_rare_language(spark):
+    # Made-up texts: 300 in one language, and 30,000 copies of one more.
+    rare = spark.createDataFrame([(prose(k, 5),) for k in range(300)], "text string")
+    docs = rare.union(spark.range(30_000).select(F.lit("the same again"))).withColumn("lang", F.lit("xx"))
+    drawn = language.labelled_sample(docs, "text", "lang", 40_000, 60, 3)
+    assert 30 < drawn["xx"].count(b"\n") < 90
+
+
 def test_texts_without_letters_have_no_language(spark):
     docs = documents(spark, [(1, "the cat sat on the mat", "en", "a"), (2, "le chat est sur le lit", "fr", "a"), (3, None, None, None), (4, "12 34!", "en", "a"), (5, "the mat", None, "a")])
     found = {r["doc_id"]: r["lang_pred"] for r in language.identified(docs, F.col("doc_id") < 3).collect()}
