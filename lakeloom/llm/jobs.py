@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.llm import chat, decontaminate, language, mixing, neardup, quality, tokens, urls, warc, wavelet
+from lakeloom.llm import chat, decontaminate, importance, infill, language, mixing, neardup, quality, repeats, tokens, urls, warc, wavelet
 from lakeloom.llm.encoding import tokenizer_file
 
 #: Host and path rules of the page filter; the longest that fits decides.
@@ -84,3 +84,29 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     found = decontaminate.with_leaks(table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "benchmark"))
     each = found.select("doc_id", F.explode("leaks").alias("leak"))
     return each.select("doc_id", F.col("leak.item").alias("item_id"), "leak.similarity", "leak.first_word")
+
+
+def target_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight every document by its likeness to the benchmark texts and rank the one in twenty that are drawn."""
+    drawn = importance.importance_draw(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return drawn.select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of 200 bytes or more that stand elsewhere too."""
+    left = repeats.without_repeats(table(spark, folder, "documents").select("doc_id", "text"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, cut: total + cut["end"] - cut["start"])
+    return left.select(
+        "doc_id", (F.length("kept") + n_removed).alias("n_bytes"), n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def infilled_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Reorder half of the documents for filling in a middle, with digests of the output and of the text rebuilt from it."""
+    docs = infill.infilled_documents(table(spark, folder, "documents").select("doc_id", "text"))
+    restored = infill.restored_text(F.col("text"), F.col("infill.form"))
+    return docs.select(
+        "doc_id", F.col("infill.n_units").alias("n"), "infill.form", "infill.prefix_chars", "infill.middle_chars",
+        F.sha2("text", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )
