@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.session import shared_root
+from lakeloom.session import stored
 
 
 def summarize(
@@ -96,44 +96,46 @@ def conditional_sums(
     return df.groupBy(*keys).agg(*aggs)
 
 
-def exact_median(df: DataFrame, column: str, buckets: int = 64, relative_error: float = 0.001) -> float | None:
+def narrowed(counts: DataFrame, rank: int, buckets: int = 64, most: int = 10_000) -> tuple[DataFrame, int]:
+    """Cut ``counts`` (distinct ``value`` with its ``n`` rows) down to at most ``most`` values around a rank.
+
+    Returns them with the number of rows whose value is smaller. Each pass splits
+    the range left into ``buckets`` by sketch quantiles and keeps the one that
+    holds the row at ``rank`` (from 0), so the work per pass shrinks and no
+    task ever holds a fixed share of the values.
+    """
+    before, held = 0, counts
+    while held.limit(most + 1).count() > most:
+        bounds = sorted(set(held.approxQuantile("value", [k / buckets for k in range(1, buckets)], 0.2 / buckets)))
+        bucket = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < F.col("value")))
+        totals = sorted(held.groupBy(bucket.alias("bucket")).agg(F.sum("n").alias("n")).collect())
+        for number, n in totals:
+            if rank < before + n:
+                held = held.where(bucket == number)
+                break
+            before += n
+        else:
+            raise ValueError("rank outside the data")
+    return held, before
+
+
+def exact_median(df: DataFrame, column: str) -> float | None:
     """The exact median of the non-null values (mean of the two middle values for
     an even count), found without holding every distinct value in one task.
 
-    1. Value counts are a partial aggregate (a value held by many rows collapses
-       map-side) and are checkpointed in the shared folder.
-    2. Distinct values are split into range buckets by sketch quantiles; bucket
-       totals (``buckets`` numbers) locate the bucket holding each middle rank.
-    3. Only that bucket's values are ordered, to read the value at the rank.
+    Value counts are a partial aggregate, so a value held by many rows collapses
+    map-side; the lower middle value is then selected by :func:`narrowed`.
     """
-    shared_root(df.sparkSession)
-    counts = (
-        df.where(F.col(column).isNotNull())
-        .groupBy(F.col(column).cast("double").alias("__v"))
-        .agg(F.count(F.lit(1)).alias("__c"))
-        .checkpoint()
-    )
-    probabilities = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(counts.approxQuantile("__v", probabilities, relative_error)))
-    bound_array = F.array(*[F.lit(b) for b in bounds]) if bounds else F.array().cast("array<double>")
-    bucketed = counts.withColumn("__b", F.size(F.filter(bound_array, lambda b: b < F.col("__v"))))
-    totals = sorted(
-        (r["__b"], r["n"]) for r in bucketed.groupBy("__b").agg(F.sum("__c").alias("n")).collect()
-    )
-    n = sum(t for _, t in totals)
-    if n == 0:
+    filled = df.where(F.col(column).isNotNull()).groupBy(F.col(column).cast("double").alias("value"))
+    counts = stored(filled.agg(F.count(F.lit(1)).alias("n")), "value_counts")
+    total = counts.agg(F.sum("n")).first()[0]
+    if not total:
         return None
-
-    def value_at(rank: int) -> float:
-        before = 0
-        for bucket, total in totals:
-            if rank < before + total:
-                window = Window.partitionBy("__b").orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
-                inside = bucketed.where(F.col("__b") == bucket).withColumn("__cum", F.sum("__c").over(window))
-                hit = inside.where(F.col("__cum") > rank - before).agg(F.min("__v")).first()[0]
-                return float(hit)
-            before += total
-        raise ValueError("rank outside the data")
-
-    low, high = (n - 1) // 2, n // 2
-    return (value_at(low) + value_at(high)) / 2.0
+    low, high = (total - 1) // 2, total // 2
+    held, before = narrowed(counts, low)
+    for value, n in held.orderBy("value").collect():
+        before += n
+        if before > low:
+            break
+    after = value if before > high else counts.where(F.col("value") > value).agg(F.min("value")).first()[0]
+    return (value + after) / 2.0

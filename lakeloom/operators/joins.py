@@ -1,9 +1,8 @@
-"""Join helpers: size-checked broadcast of dimensions, star enrichment and lookups.
+"""Join helpers: star enrichment, lookups that never fan out, and joins on hot keys.
 
-Spark picks hash, sort-merge or broadcast joins on its own; these helpers only
-add a broadcast hint when a side is proven small, by counting at most
-``max_rows + 1`` of its rows. Beyond the bound the planner's shuffle join (with
-adaptive skew splitting) is used.
+Spark picks the kind of join by the size of each side; no helper forces a
+broadcast. Where a side is too large to be sent to every task, the rows of a hot
+key are spread over the tasks by a salt.
 """
 
 from __future__ import annotations
@@ -13,18 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Row bound under which a dimension is broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
 
-
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when its row count is within the bound, else leave it to the planner."""
-    return F.broadcast(df) if fits(df, max_rows) else df
+def sent_to_all(df: DataFrame) -> bool:
+    """True when Spark's own size estimate lets it send ``df`` to every task of a join; runs no job."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
 def hot_keys(df: DataFrame, key: str, share: float, fraction: float = 0.01, seed: int = 17) -> list:
@@ -37,45 +29,46 @@ def hot_keys(df: DataFrame, key: str, share: float, fraction: float = 0.01, seed
     keys = df.select(key).where(F.col(key).isNotNull())
     if fraction < 1:
         keys = keys.sample(fraction=fraction, seed=seed)
-    counts = keys.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
     total = keys.count()
+    counts = keys.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
     return [r[0] for r in counts.where(F.col("__n") >= F.lit(share * total)).select(key).collect()]
 
 
-def skew_split_join(
+def salted_join(
     fact: DataFrame,
     dim: DataFrame,
     fact_key: str,
     dim_key: str,
     how: str = "inner",
+    spread_by: str | None = None,
     hot_share: float = 0.01,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     sample_fraction: float = 0.01,
 ) -> DataFrame:
-    """Join a fact to a dimension on one key when a few keys may hold a large share of the facts.
-
-    A dimension within the row bound is simply broadcast. Otherwise the keys
-    holding at least ``hot_share`` of the fact rows are split off: their fact
-    rows meet the (bounded) matching dimension rows by broadcast, in parallel
-    wherever those rows are, and only the remaining rows take the shuffle join.
+    """Join a fact to a dimension on one key (``inner`` or ``left``), although a few keys may hold most of the facts.
+
+    A dimension that Spark sends to every task needs no care. Otherwise the
+    facts of each key with at least ``hot_share`` of the rows are dealt over as
+    many salts as there are shuffle partitions, and the dimension rows of these
+    keys are repeated once per salt, so no task gets all facts of a key.
+    ``spread_by`` names a whole-number column that differs between the rows of a
+    key; without it, rows are dealt by a hash of their values.
     """
-    if fits(dim, max_broadcast_rows):
-        return fact.join(F.broadcast(dim), fact[fact_key] == dim[dim_key], how)
-    hot = hot_keys(fact, fact_key, hot_share, sample_fraction)
+    hot = [] if sent_to_all(dim) else hot_keys(fact, fact_key, hot_share, sample_fraction)
     if not hot:
         return fact.join(dim, fact[fact_key] == dim[dim_key], how)
-    is_hot = F.coalesce(F.col(fact_key).isin(hot), F.lit(False))
-    hot_facts, cold_facts = fact.where(is_hot), fact.where(~is_hot)
-    hot_dim = dim.where(F.col(dim_key).isin(hot))
-    hot_part = hot_facts.join(F.broadcast(hot_dim), hot_facts[fact_key] == hot_dim[dim_key], how)
-    cold_part = cold_facts.join(dim, cold_facts[fact_key] == dim[dim_key], how)
-    return hot_part.unionByName(cold_part)
+    salts = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A stored value, never a random one: a task that runs again must deal its rows as before.
+    deal = F.col(spread_by) if spread_by else F.xxhash64(*[F.col(f"`{c}`") for c in fact.columns])
+    salted = fact.withColumn("__salt", F.when(F.col(fact_key).isin(hot), F.pmod(deal, F.lit(salts))).otherwise(F.lit(0)).cast("int"))
+    copies = F.when(F.col(dim_key).isin(hot), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    repeated = dim.withColumn("__copy", F.explode(copies))
+    on = (salted[fact_key] == repeated[dim_key]) & (F.col("__salt") == F.col("__copy"))
+    return salted.join(repeated, on, how).drop("__salt", "__copy")
 
 
 def enrich(
     fact: DataFrame,
     dimensions: Sequence[tuple[DataFrame, Column | str | Sequence[str], str]],
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Join a fact to several dimensions in turn (star or snowflake).
 
@@ -84,7 +77,7 @@ def enrich(
     """
     out = fact
     for dim, on, how in dimensions:
-        out = out.join(bounded_broadcast(dim, max_broadcast_rows), on, how)
+        out = out.join(dim, on, how)
     return out
 
 
@@ -93,24 +86,23 @@ def lookup(
     dim: DataFrame,
     on: str | Sequence[str],
     columns: Sequence[str],
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Add lookup columns to a stream of rows without dropping or multiplying them.
 
     The dimension is reduced to one row per key first, so a repeated key cannot
     fan rows out; of rows that differ, the one with the largest lookup columns, in
     their order, counts. Unmatched rows keep null lookup columns. Lookup columns
-    that clash with existing names replace them. A single-key lookup beyond the
-    broadcast bound splits hot keys off (:func:`skew_split_join`).
+    that clash with existing names replace them. A single-key lookup spreads hot
+    keys over several tasks (:func:`salted_join`).
     """
     keys = [on] if isinstance(on, str) else list(on)
     ref = dim.groupBy(*keys).agg(F.max(F.struct(*columns)).alias("__found")).select(*keys, "__found.*")
     base = df.drop(*[c for c in columns if c in df.columns and c not in keys])
     if len(keys) == 1:
         ref = ref.withColumnRenamed(keys[0], "__lookup_key")
-        joined = skew_split_join(base, ref, keys[0], "__lookup_key", "left", max_broadcast_rows=max_broadcast_rows)
+        joined = salted_join(base, ref, keys[0], "__lookup_key", "left")
         return joined.drop("__lookup_key")
-    return base.join(bounded_broadcast(ref, max_broadcast_rows), keys, "left")
+    return base.join(ref, keys, "left")
 
 
 def anti_join(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

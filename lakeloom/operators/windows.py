@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeloom.operators.joins import bounded_broadcast, skew_split_join
+from lakeloom.operators.joins import salted_join
 from lakeloom.session import shared_root
 
 
@@ -38,7 +38,7 @@ def group_average(df: DataFrame, column: str, by: Sequence[str], name: str) -> D
     means = df.groupBy(*by).agg(F.avg(column).alias(name))
     renamed = means.select(*[F.col(k).alias(f"__g_{k}") for k in by], name)
     cond = [F.col(k).eqNullSafe(F.col(f"__g_{k}")) for k in by]
-    joined = df.join(bounded_broadcast(renamed), cond, "left")
+    joined = df.join(renamed, cond, "left")
     return joined.drop(*[f"__g_{k}" for k in by])
 
 
@@ -57,7 +57,6 @@ def dense_rank_global(
     column: str,
     name: str = "dense_rank",
     values_per_partition: int = 1_000_000,
-    max_broadcast_values: int = 2_000_000,
 ) -> DataFrame:
     """Ascending dense rank of ``column`` over the whole table, nulls first (rank 1).
 
@@ -67,8 +66,8 @@ def dense_rank_global(
     2. distinct values are unique, so their dense rank is their position, which
        :func:`row_number_global` numbers per range partition with offsets, using
        about one partition per ``values_per_partition`` values;
-    3. rows are joined back to their value's rank; values held by a large share
-       of the rows are split off and joined by broadcast.
+    3. rows are joined back to their value's rank; rows that share a frequent
+       value are spread over several tasks.
     """
     value = F.col(column)
     shared_root(df.sparkSession)  # reliable checkpoints go to the shared folder
@@ -82,7 +81,7 @@ def dense_rank_global(
     positions = row_number_global(distinct_values, [F.asc("__v")], "__pos", partitions)
     ranked = positions.select("__v", (F.col("__pos") + F.lit(1 if has_null else 0)).cast("int").alias("__rank"))
     # Null values match nothing and take rank 1.
-    joined = skew_split_join(df, ranked, column, "__v", "left", max_broadcast_rows=max_broadcast_values)
+    joined = salted_join(df, ranked, column, "__v", "left")
     return joined.withColumn(name, F.coalesce(F.col("__rank"), F.lit(1))).drop("__v", "__rank")
 
 

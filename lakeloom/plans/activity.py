@@ -9,10 +9,11 @@ micro-batch, bounding each batch however much has landed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeloom.schemas import schema
+from lakeloom.session import date_column
 from lakeloom.sinks.files import KEEP_SPACES
 from lakeloom.streaming.sinks import run_to_end, write_file_stream
 from lakeloom.streaming.sources import read_file_stream
@@ -24,6 +25,8 @@ ROUTED_SCHEMA = schema(
     "nombre string, apellido string, edad int, ciudad string, trabajo string, telefono string, fecha string, "
     "anio int, mes int, dia int"
 )
+# A blank field is null and a quoted empty one is empty text, as written; no text reads as this marker.
+EXACT_TEXT = {"header": "true", "nullValue": "\0"}
 # Hourly file names: YYYY-MM-DD-H.csv
 FILE_NAME_PATTERN = r"(\d{4})-(\d{2})-(\d{2})-(\d+)\.csv"
 PARTITIONS = ["anio", "mes", "dia"]
@@ -41,7 +44,7 @@ def date_from_file_name(path_col) -> dict:
 def route(spark: SparkSession, landing: str, routed: str, checkpoint: str, trigger: str | None = None):
     """Stream new landing files into ``anio=/mes=/dia=`` folders chosen by file name
     (not by row content); rows keep their text as delivered."""
-    rows = read_file_stream(spark, landing, ACTIVITY_SCHEMA, "csv", header="true", recursiveFileLookup="true")
+    rows = read_file_stream(spark, landing, ACTIVITY_SCHEMA, "csv", recursiveFileLookup="true", **EXACT_TEXT)
     rows = rows.withColumns(date_from_file_name(F.col("_metadata.file_path")))
     return write_file_stream(
         rows, routed, checkpoint, fmt="csv", partition_by=PARTITIONS, trigger=trigger,
@@ -63,7 +66,7 @@ def to_bronze(
     partitioned by anio, mes, dia; optionally delete or archive consumed files."""
     rows = read_file_stream(
         spark, routed, ROUTED_SCHEMA, "csv", max_files_per_trigger=max_files_per_trigger,
-        clean_source=clean_source, archive_dir=archive_dir, header="true",
+        clean_source=clean_source, archive_dir=archive_dir, **EXACT_TEXT,
     )
     return write_file_stream(rows, bronze, checkpoint, fmt="parquet", partition_by=PARTITIONS, trigger=trigger)
 
@@ -78,6 +81,30 @@ def ingest(spark: SparkSession, landing: str, root: str) -> DataFrame:
     return read_bronze(spark, f"{root}/bronze")
 
 
+def load_arrivals(spark: SparkSession, landing: str, root: str, load_date: str) -> None:
+    """Append the files that arrived since the last run to the daily bronze table, and archive them.
+
+    Every run continues the same stream. Once a batch is committed, its files
+    move from the landing folder to ``<root>/archive``, under their old path.
+    """
+    rows = read_file_stream(
+        spark, landing, ACTIVITY_SCHEMA, "csv", clean_source="archive", archive_dir=f"{root}/archive",
+        recursiveFileLookup="true", **EXACT_TEXT,
+    )
+    path = F.col("_metadata.file_path")
+    tagged = rows.withColumns(date_from_file_name(path) | {"source_file": path, "load_date": date_column(load_date)})
+    run_to_end(write_file_stream(tagged, f"{root}/daily_bronze", f"{root}/checkpoints/daily_bronze", partition_by=PARTITIONS))
+
+
+def load_report(spark: SparkSession, root: str) -> DataFrame:
+    """Files and rows that each load brought to the daily bronze table, and the rows it held afterwards."""
+    loads = spark.read.parquet(f"{root}/daily_bronze").groupBy("load_date").agg(
+        F.count_distinct("source_file").alias("files"), F.count(F.lit(1)).alias("new_rows")
+    )
+    # One row per load, so a window over all of them stays small.
+    return loads.withColumn("total_rows", F.sum("new_rows").over(Window.orderBy("load_date")))
+
+
 def read_bronze(spark: SparkSession, bronze: str) -> DataFrame:
     """The bronze activity rows with their partition columns, in schema order."""
     return spark.read.schema(ROUTED_SCHEMA).parquet(bronze).select(*ROUTED_SCHEMA.fieldNames())

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lakeloom.functions.dates import iso_week_year, year_week
 from lakeloom.operators.aggregates import conditional_sums
 from lakeloom.operators.columns import split_rows
-from lakeloom.operators.joins import bounded_broadcast, lookup
+from lakeloom.operators.joins import lookup
 from lakeloom.sinks.files import write_single_csv
 from lakeloom.sinks.tables import write_jdbc
 
@@ -87,8 +87,8 @@ def weekly_admissions(rows: DataFrame, countries: DataFrame, calendar: DataFrame
     bounds = calendar.groupBy("year_week").agg(
         F.min("date").alias("reported_week_start_date"), F.max("date").alias("reported_week_end_date")
     )
-    weeks = calendar.select("date", "year_week").join(bounded_broadcast(bounds), "year_week")
-    dated = weekly.join(bounded_broadcast(weeks), "date")
+    weeks = calendar.select("date", "year_week").join(bounds, "year_week")
+    dated = weekly.join(weeks, "date")
     wide = conditional_sums(
         dated,
         ["country", "country_code_2_digit", "country_code_3_digit", "population", "year_week",

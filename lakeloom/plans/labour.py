@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from lakeloom.functions.dates import parse_date
 from lakeloom.operators.cleaning import KEEP, parse_range, recode
 from lakeloom.operators.columns import conform, rename
-from lakeloom.operators.joins import bounded_broadcast
 from lakeloom.operators.windows import dense_rank_global
 from lakeloom.schemas import schema
 from lakeloom.sources.files import read_source_table
@@ -72,7 +71,7 @@ def unemployment_mart(raw: DataFrame, salary_bands: DataFrame) -> DataFrame:
     bands = salary_bands.select(
         F.col("Education_Level"), low.alias("Min_Salary_USD"), high.alias("Max_Salary_USD")
     )
-    joined = renamed.join(bounded_broadcast(bands), "Education_Level")
+    joined = renamed.join(bands, "Education_Level")
     ranked = rank_by_rate(joined, "UnEmployed_Rate_Percentage", "dense_rank")
     dated = ranked.withColumn("Date_Inserted", inserted_date(F.col("Date_Inserted")))
     return conform(dated.drop("Aggregation_Level", "Data_Accuracy"), MART_SCHEMA)
@@ -95,12 +94,13 @@ def unemployment_by_state_job(spark: SparkSession, source_dir: str) -> DataFrame
     path = f"{source_dir.rstrip('/')}/labour_force.parquet".replace("`", "``")
     empty = " AND ".join(f"{c.replace(' ', '_')} IS NULL" for c in RAW_COLUMNS)
     return spark.sql(f"""
-        SELECT *, try_divide(CAST(unemployed AS DOUBLE), CAST(labor_force AS DOUBLE)) * 100 AS unemployment_rate
+        SELECT lower(state COLLATE UTF8_BINARY) AS state, year, records, labor_force, employed, unemployed,
+               try_divide(CAST(unemployed AS DOUBLE), CAST(labor_force AS DOUBLE)) * 100 AS unemployment_rate
         FROM (
-          SELECT lower(State) AS state, Year AS year, count(*) AS records, sum(Labor_Force) AS labor_force,
+          SELECT State COLLATE UTF8_LCASE AS state, Year AS year, count(*) AS records, sum(Labor_Force) AS labor_force,
                  sum(Employed) AS employed, sum(Unemployed) AS unemployed
           FROM parquet.`{path}` WHERE NOT ({empty})
-          GROUP BY lower(State), Year)
+          GROUP BY 1, 2)
     """)
 
 

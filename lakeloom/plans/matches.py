@@ -1,10 +1,8 @@
-"""Season match files: loaded through a manifest, converted to JSON Lines, combined
-although their headers drift between seasons, dated from two text formats,
+"""Season match files: loaded through a manifest, combined although their headers
+drift between seasons, converted to JSON Lines, dated from two text formats,
 tagged with their source file and fully refreshed into one table.
 
-Each listed file is converted on its own, because files with different header
-layouts cannot be bound by position in one CSV read; the manifest lists a
-handful of files, and each conversion is a parallel job.
+Team records are asked directly of the same CSV files, before any load.
 """
 
 from __future__ import annotations
@@ -14,14 +12,13 @@ from pyspark.sql import functions as F
 
 from lakeloom.functions.dates import parse_date
 from lakeloom.operators.columns import conform
-from lakeloom.operators.sets import union_drifting
 from lakeloom.schemas import schema
-from lakeloom.sinks.files import convert
-from lakeloom.sources.files import has_files, read_csv, read_json, string_schema
+from lakeloom.sources.files import listed_files, query_file, read_drifting_csv, read_json, read_manifest, string_schema
 
 MATCH_SCHEMA = schema(
-    "match_id int, match_date date, venue string, team1 string, team2 string, "
-    "first_innings_score int, match_winner string, margin int, source_file string"
+    "match_id int, match_date date, venue string, team1 string, team2 string, toss_winner string, toss_decision string, "
+    "stage string, first_innings_score int, first_innings_wicket int, second_innings_score int, "
+    "second_innings_wicket int, match_winner string, won_by string, margin int, player_of_match string, source_file string"
 )
 # Header spellings seen across seasons, by normalised name.
 HEADER_ALIASES = {
@@ -31,33 +28,45 @@ HEADER_ALIASES = {
     "team_1": "team1",
     "team_2": "team2",
     "first_innings": "first_innings_score",
+    "seconds_innings_wicket": "second_innings_wicket",
     "winner": "match_winner",
+    "player_of_the_match": "player_of_match",
 }
 # Date formats of the season files, tried in order.
 DATE_FORMATS = ["dd-MM-yyyy", "d-MMM-yy"]
 
 
-def json_name(file_name: str) -> str:
-    """``season 2008.csv`` -> ``season 2008.json``."""
-    return file_name[: -len(".csv")] + ".json" if file_name.endswith(".csv") else file_name + ".json"
+def load_matches(spark: SparkSession, manifest: DataFrame, base: str, root: str) -> DataFrame:
+    """Load every listed season file into the matches table, replacing its rows; returns the table.
 
+    Listed files that ``base`` lacks are named in the table ``missing_files`` beside it.
+    """
+    combined, missing = read_manifest(spark, manifest, "file_name", base, lambda paths: read_drifting_csv(spark, paths, HEADER_ALIASES))
+    spark.createDataFrame([(n,) for n in missing], "file_name string").write.mode("overwrite").parquet(f"{root}/missing_files")
+    combined.write.mode("overwrite").json(f"{root}/json")
+    text = read_json(spark, f"{root}/json", string_schema(combined.columns))
+    dated = text.withColumn("match_date", parse_date(F.trim(F.col("match_date")), DATE_FORMATS))
+    conform(dated, MATCH_SCHEMA).write.mode("overwrite").parquet(f"{root}/matches")
+    return spark.read.schema(MATCH_SCHEMA).parquet(f"{root}/matches")
 
-def load_matches(spark: SparkSession, manifest: DataFrame, base: str, root: str) -> DataFrame:
-    """Convert every listed CSV to JSON Lines, union them by normalised header, parse
-    dates, tag the source file and fully refresh the matches table."""
-    names = sorted(r[0] for r in manifest.select("file_name").where(F.col("file_name").isNotNull()).collect())
-    frames = []
-    for name in names:
-        src = f"{base.rstrip('/')}/{name}"
-        header = read_csv(spark, src).columns
-        dst = f"{root}/json/{json_name(name)}"
-        convert(spark, src, dst, "csv", "json", read_options={"header": "true"}, mode="overwrite")
-        frames.append(read_json(spark, dst, string_schema(header)).withColumn("source_file", F.lit(name)))
-    combined = union_drifting(frames, HEADER_ALIASES)
-    dated = combined.withColumn("match_date", parse_date(F.trim(F.col("match_date")), DATE_FORMATS))
-    table = conform(dated, MATCH_SCHEMA)
-    target = f"{root}/matches"
-    if not has_files(spark, target):
-        table.limit(0).write.parquet(target)
-    table.write.mode("overwrite").parquet(target)
-    return spark.read.schema(MATCH_SCHEMA).parquet(target)
+
+def team_season_records(spark: SparkSession, manifest: DataFrame, base: str) -> DataFrame:
+    """Played, won and lost matches of each team per season file, by SQL on the listed CSV files where they lie.
+
+    Teams are told apart by their names exactly as written. A match without a winner has no result.
+    """
+    found, _ = listed_files(spark, manifest, "file_name", base)
+    return query_file(
+        spark,
+        [f"{base.rstrip('/')}/{n}" for n in found],
+        """
+        SELECT source_file AS season_file, team, count(*) AS played, count_if(match_winner = team) AS won,
+               count_if(match_winner <> team) AS lost, count_if(match_winner IS NULL) AS no_result
+        FROM (SELECT source_file, nullif(match_winner, '') AS match_winner, explode(array_distinct(array(team1, team2))) AS team
+              FROM season_files)
+        WHERE team <> ''
+        GROUP BY source_file, team
+        """,
+        view="season_files",
+        aliases=HEADER_ALIASES,
+    )

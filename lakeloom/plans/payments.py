@@ -8,10 +8,10 @@ Layers
 
 The transforms are pure ``DataFrame -> DataFrame`` functions; :class:`PaymentsLake`
 writes them layer by layer. Each payment is joined to its payer and to two
-companies in two roles (employer of the payer, merchant of the payment). The
-company dimension is broadcast after a size check; persons are broadcast when
-small and otherwise shuffle-joined with adaptive skew splitting, because a few
-payers hold a large share of the payments.
+companies in two roles (employer of the payer, merchant of the payment). A few
+payers and merchants hold a large share of the payments; their rows are spread
+over several tasks where a join has to shuffle. Payments that find no partner
+are kept in a table of their own.
 """
 
 from __future__ import annotations
@@ -24,16 +24,18 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField,
 
 from lakeloom.operators.aggregates import summarize
 from lakeloom.operators.columns import conform, drop_header_rows
-from lakeloom.operators.joins import DEFAULT_BROADCAST_ROWS, fits, skew_split_join
+from lakeloom.operators.joins import salted_join, sent_to_all
 from lakeloom.operators.quality import check_loaded, duplicate_keys, stage_counts
 from lakeloom.operators.cleaning import impute_median
 from lakeloom.session import run_folder
 from lakeloom.sinks.files import (
     read_partitioned_text_key,
+    text_copy_column,
     write_avro,
     write_partitioned_text_key,
 )
-from lakeloom.sources.catalog import create_layer, register_external
+from lakeloom.sinks.tables import define_table, full_refresh
+from lakeloom.sources.catalog import create_layer, keep_registered
 from lakeloom.sources.files import AVRO_FORMAT, read_delimited, read_source_table
 
 PERSON_COLUMNS = ["id", "nombre", "telefono", "correo", "fecha_ingreso", "edad", "salario", "id_empresa"]
@@ -90,43 +92,56 @@ def promote_payments(raw: DataFrame) -> DataFrame:
     return conform(drop_header_rows(raw, "id_persona", "ID_PERSONA"), PAYMENT_SCHEMA)
 
 
-def enrich_payments(
-    persons: DataFrame, companies: DataFrame, payments: DataFrame, max_broadcast_persons: int = 1_000_000
-) -> DataFrame:
+def enrich_payments(persons: DataFrame, companies: DataFrame, payments: DataFrame) -> DataFrame:
     """One row per payment x matching person row x employer x merchant (inner joins on exact text).
 
-    Persons are broadcast when within the row bound; beyond it, payers holding
-    a large share of the payments are split off and joined by broadcast, and
-    the rest by a shuffle join.
+    Where the persons or companies are too many to be sent to every task, the
+    payments of busy payers and merchants are spread over several.
     """
-    # One size check for both roles of the company dimension.
-    small_companies = fits(companies, DEFAULT_BROADCAST_ROWS)
-    role = F.broadcast if small_companies else (lambda df: df)
-    employer = role(companies.select(F.col("id").alias("employer_id"), F.col("nombre").alias("trabajo_persona")))
-    merchant = role(companies.select(F.col("id").alias("merchant_id"), F.col("nombre").alias("empresa_transaccion")))
     payers = persons.select(
         F.col("id").alias("payer_id"),
         F.col("nombre").alias("nombre_persona"),
         F.col("edad").alias("edad_persona"),
         F.col("salario").alias("salario_persona"),
         F.col("id_empresa").alias("employer_id"),
-    ).join(employer, "employer_id")
-    with_merchant = payments.join(merchant, payments["id_empresa"] == merchant["merchant_id"])
-    return (
-        skew_split_join(with_merchant, payers, "id_persona", "payer_id", max_broadcast_rows=max_broadcast_persons)
-        .select(
-            "id_persona",
-            "nombre_persona",
-            "edad_persona",
-            "salario_persona",
-            "trabajo_persona",
-            F.col("monto").alias("monto_transaccion"),
-            "empresa_transaccion",
-            F.col("fecha").alias("fecha_transaccion"),
-        )
+    )
+    employer = companies.select(F.col("id").alias("employer"), F.col("nombre").alias("trabajo_persona"))
+    merchant = companies.select(F.col("id").alias("merchant"), F.col("nombre").alias("empresa_transaccion"))
+    row = None
+    if not (sent_to_all(payers) and sent_to_all(merchant)):
+        # Numbered where they are read, so that even repeated payments are dealt apart, and alike on a retry.
+        row = "__row"
+        payments = payments.withColumn(row, F.monotonically_increasing_id())
+    paid = salted_join(payments, merchant, "id_empresa", "merchant", spread_by=row).drop("id_empresa")
+    known = salted_join(paid, payers, "id_persona", "payer_id", spread_by=row)
+    return salted_join(known, employer, "employer_id", "employer", spread_by=row).select(
+        "id_persona",
+        "nombre_persona",
+        "edad_persona",
+        "salario_persona",
+        "trabajo_persona",
+        F.col("monto").alias("monto_transaccion"),
+        "empresa_transaccion",
+        F.col("fecha").alias("fecha_transaccion"),
     )
 
 
+def rejected_payments(persons: DataFrame, companies: DataFrame, payments: DataFrame) -> DataFrame:
+    """The payments that :func:`enrich_payments` leaves out, and which of payer, employer and merchant is unknown.
+
+    Every payment is in exactly one of the two results. A person or company
+    stored twice counts once; the employer of an unknown payer is unknown too.
+    """
+    known = companies.select(F.col("id").alias("company")).distinct()
+    employed = persons.where(F.col("id").isNotNull()).join(known, F.col("id_empresa") == F.col("company"), "left")
+    payers = employed.groupBy(F.col("id").alias("payer_id")).agg(F.bool_or(F.col("company").isNotNull()).alias("employer_found"))
+    met = salted_join(payments, payers, "id_persona", "payer_id", "left").withColumn("payer_found", F.col("payer_id").isNotNull())
+    met = salted_join(met, known, "id_empresa", "company", "left")
+    flags = {"employer_found": F.coalesce("employer_found", F.lit(False)), "merchant_found": F.col("company").isNotNull()}
+    judged = met.withColumns(flags).where(~(F.col("payer_found") & F.col("employer_found") & F.col("merchant_found")))
+    return judged.select(*PAYMENT_COLUMNS, "payer_found", "employer_found", "merchant_found")
+
+
 def older_than(enriched: DataFrame, age: int = 50) -> DataFrame:
     """Enriched payments of people strictly older than ``age``."""
     return enriched.where(F.col("edad_persona") > age)
@@ -185,10 +200,10 @@ class PaymentsLake:
     def register_tables(self, reports: list[str]) -> None:
         """Name the written tables in their layer databases (tables over the folders in place)."""
         for table in ("persons", "companies", "payments"):
-            register_external(self.spark, f"{self.namespace}_landing.{table}", self.path("landing", table), AVRO_FORMAT)
-            register_external(self.spark, f"{self.namespace}_universal.{table}", self.path("universal", table), "parquet")
-        for name in ["enriched_payments", *reports]:
-            register_external(self.spark, f"{self.namespace}_reports.{name}", self.path("reports", name), "parquet")
+            keep_registered(self.spark, f"{self.namespace}_landing.{table}", self.path("landing", table), AVRO_FORMAT)
+            keep_registered(self.spark, f"{self.namespace}_universal.{table}", self.path("universal", table), "parquet")
+        for name in reports:
+            keep_registered(self.spark, f"{self.namespace}_reports.{name}", self.path("reports", name), "parquet")
 
     def create_layers(self) -> None:
         """Create the landing, universal and reports databases bound to their folders."""
@@ -230,16 +245,24 @@ class PaymentsLake:
 
     # reports
     def enrich(self) -> None:
-        """Fully refresh the enriched table (partitioned by payment date)."""
+        """Fully refresh the enriched table: all rows are replaced, the table's definition stays.
+
+        It is partitioned by payment date; a copy of the date's text tells empty from null.
+        """
         enriched = enrich_payments(self.universal("persons"), self.universal("companies"), self.universal("payments"))
-        write_partitioned_text_key(
-            enriched, self.path("reports", "enriched_payments"), "fecha_transaccion", mode="overwrite"
-        )
+        day = "fecha_transaccion"
+        rows = enriched.select("*", F.col(day).alias(text_copy_column(day)))
+        self.create_layers()
+        define_table(self.spark, self.enriched_table, rows.schema, self.path("reports", "enriched_payments"), [day])
+        full_refresh(rows.hint("rebalance", day), self.enriched_table)
+
+    @property
+    def enriched_table(self) -> str:
+        return f"{self.namespace}_reports.enriched_payments"
 
     def enriched(self) -> DataFrame:
-        return read_partitioned_text_key(
-            self.spark, self.path("reports", "enriched_payments"), "fecha_transaccion", ENRICHED_COLUMNS
-        )
+        copy = F.col(text_copy_column("fecha_transaccion")).alias("fecha_transaccion")
+        return self.spark.table(self.enriched_table).select(*ENRICHED_COLUMNS[:-1], copy)
 
     def write_report(self, name: str, df: DataFrame) -> DataFrame:
         df.write.mode("overwrite").parquet(self.path("reports", name))
@@ -295,6 +318,15 @@ def enriched_payments_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return lake.enriched()
 
 
+def rejected_payments_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the payments that the enriched table leaves out to a table of their own."""
+    raw = raw_tables(spark, source_dir)
+    rejected = rejected_payments(
+        promote_persons(raw["persons"]), promote_companies(raw["companies"]), promote_payments(raw["payments"])
+    )
+    return PaymentsLake.fresh(spark).write_report("rejected_payments", rejected)
+
+
 def payments_older_than_report(spark: SparkSession, source_dir: str, age: int = 50) -> DataFrame:
     """Enriched payments of people older than ``age``."""
     return older_than(enriched_from(spark, source_dir), age)
@@ -357,12 +389,14 @@ def payments_lake(
     letter: str = "A",
     initial_age: int = 25,
     ratio: float = 0.25,
+    lake: PaymentsLake | None = None,
 ) -> DataFrame:
     """Run the whole lake: layers, landing, promotion, enrichment and the five reports.
 
-    Returns one row per step with the row count of what it wrote.
+    Returns one row per step with the row count of what it wrote. A run on a
+    ``lake`` that stands already replaces the rows of every table.
     """
-    lake = PaymentsLake.fresh(spark)
+    lake = lake or PaymentsLake.fresh(spark)
     lake.create_layers()
     counts: dict[str, int] = {}
     for table, raw in raw_tables(spark, source_dir).items():
@@ -465,6 +499,14 @@ SELECT nombre_persona,
        CAST(SUM(CAST(monto_transaccion AS DECIMAL(38,10))) AS DOUBLE) / COUNT(monto_transaccion) AS avg_amount
 FROM e GROUP BY nombre_persona
 """
+REJECTED_PAYMENTS_SQL = PROMOTED_PAYMENTS_CTE + """,
+r AS (
+  SELECT t.*, EXISTS (SELECT 1 FROM p WHERE p.id = t.id_persona) AS payer_found,
+         EXISTS (SELECT 1 FROM p JOIN c ON p.id_empresa = c.id WHERE p.id = t.id_persona) AS employer_found,
+         EXISTS (SELECT 1 FROM c WHERE c.id = t.id_empresa) AS merchant_found
+  FROM t)
+SELECT * FROM r WHERE NOT (payer_found AND employer_found AND merchant_found)
+"""
 RECONCILE_PAYMENT_LAYERS_SQL = PROMOTED_PAYMENTS_CTE + """
 SELECT 'persons' AS table_name, 'raw' AS stage, (SELECT COUNT(*) FROM persons) AS row_count
 UNION ALL SELECT 'persons', 'header', (SELECT COUNT(*) FROM persons WHERE id IS NULL OR id = 'ID')

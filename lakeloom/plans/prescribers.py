@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from lakeloom.functions.text import first_number, token_count
 from lakeloom.operators.cleaning import impute_group_mean
-from lakeloom.operators.joins import bounded_broadcast
 from lakeloom.operators.quality import null_counts, profile, stage_counts
 from lakeloom.operators.windows import top_n_per_group
 from lakeloom.session import run_folder
@@ -84,9 +83,8 @@ def city_report(cities: DataFrame, facts: DataFrame) -> DataFrame:
         F.count_distinct("presc_id").alias("presc_counts"),
         F.sum("trx_cnt").alias("trx_counts"),
     )
-    dim = bounded_broadcast(cities)
     joined = per_city.join(
-        dim, (dim["state_id"] == per_city["presc_state"]) & (dim["city"] == per_city["presc_city"])
+        cities, (cities["state_id"] == per_city["presc_state"]) & (cities["city"] == per_city["presc_city"])
     )
     return joined.select(
         "city",

@@ -4,8 +4,8 @@ appended to the product table.
 
 Every value travels as text; decoding strips thousands separators and reads
 numbers with ``try_cast``, so an absent or malformed field becomes null instead
-of failing the batch. Staging is keyed by batch id and replaced on replay, so a
-restart after a failure does not stage a batch twice.
+of failing the batch. Both tables are keyed by batch id and replaced on replay,
+so a restart after a failure does not add a batch twice.
 """
 
 from __future__ import annotations
@@ -68,14 +68,16 @@ def decode(staged: DataFrame) -> DataFrame:
 
 
 def ingest(spark: SparkSession, topic_files: str, root: str) -> DataFrame:
-    """Stage the topic's new messages per micro-batch, decode the staged batches and
-    add them to the product table; returns the product table.
+    """Stage the topic's new messages per micro-batch, decode each batch once it is
+    staged and add it to the product table; returns the product table.
 
-    The product table is keyed by staging batch, so decoding a batch again
-    replaces its rows: reruns and replays never add a row twice.
+    Both tables are keyed by batch, so a batch that is replayed replaces its
+    rows, and a later run reads and decodes only the messages that are new.
     """
+
+    def add(staged: DataFrame) -> None:
+        overwrite_partitions(decode(staged), f"{root}/products", ["batch_id"])
+
     messages = read_topic_files(spark, topic_files, "*.parquet")
-    run_to_end(stage_batches(messages, f"{root}/staging", f"{root}/checkpoints/staging"))
-    staged = spark.read.parquet(f"{root}/staging")
-    overwrite_partitions(decode(staged), f"{root}/products", ["batch_id"])
+    run_to_end(stage_batches(messages, f"{root}/staging", f"{root}/checkpoints/staging", then=add))
     return spark.read.schema(PRODUCT_SCHEMA).parquet(f"{root}/products").select(*PRODUCT_SCHEMA.fieldNames())

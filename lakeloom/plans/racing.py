@@ -26,11 +26,12 @@ from pyspark.sql.types import StructType
 
 from lakeloom.operators.aggregates import aggregate_having, count_when
 from lakeloom.operators.columns import add_audit, snake_case
-from lakeloom.operators.joins import bounded_broadcast, semi_join
+from lakeloom.operators.joins import semi_join
 from lakeloom.operators.windows import row_number_global
 from lakeloom.schemas import schema
-from lakeloom.session import clock_column, date_column, run_folder
-from lakeloom.sinks.loads import overwrite_partitions
+from lakeloom.session import clock_column, date_column, run_folder, stored
+from lakeloom.sinks.loads import empty_partitions, overwrite_partitions, overwrite_table_partitions
+from lakeloom.sinks.tables import define_table
 from lakeloom.sources.catalog import create_layer, register_external
 from lakeloom.sources.files import has_files, list_files, read_csv, read_json, read_source_table
 
@@ -90,6 +91,10 @@ DRIVER_STANDINGS = schema(
     "race_year int, driver_name string, driver_nationality string, team string, total_points double, "
     "wins bigint, rank int"
 )
+RACE_PACE = schema(
+    "race_id bigint, driver_id bigint, race_year int, race_name string, driver_name string, laps bigint, "
+    "laps_led bigint, fastest_lap_ms int, pit_stops bigint, clean_lap_ms double"
+)
 TEAM_STANDINGS = schema("race_year int, team string, total_points double, wins bigint, rank int")
 
 DEFAULT_SOURCE = "racing_deliveries"
@@ -254,15 +259,16 @@ def up_to(raw: DataFrame, cutoff: str | None) -> DataFrame:
 def latest_per_race(raw: DataFrame, race_col: str = "raceId", cutoff: str | None = None) -> DataFrame:
     """For each race, the rows of its latest delivery (up to ``cutoff``).
 
-    The per-race latest date is a partial aggregate (one row per race) that is
-    broadcast back in a semi join, so fact rows are filtered where they are read.
+    The latest date of each race is a partial aggregate, stored first: its size
+    then tells Spark whether to send it to every task, so that fact rows are
+    filtered where they are read.
     """
     rows = up_to(raw, cutoff)
     delivered = F.try_to_date(F.col("file_date"), "yyyy-MM-dd")
     # A date (not text) maximum lets Spark combine it in a hash aggregate, without sorting fact rows.
-    latest = rows.groupBy(F.col(race_col).alias("__race")).agg(F.max(delivered).alias("__latest"))
+    latest = stored(rows.groupBy(F.col(race_col).alias("__race")).agg(F.max(delivered).alias("__latest")), "latest_deliveries")
     cond = (F.col(race_col) == F.col("__race")) & (delivered == F.col("__latest"))
-    return rows.join(bounded_broadcast(latest), cond, "left_semi")
+    return rows.join(latest, cond, "left_semi")
 
 
 def delivery_dates(spark: SparkSession, *tables: DataFrame, cutoff: str | None = None) -> list[str]:
@@ -294,11 +300,11 @@ def race_results(
     team = constructors.select("constructor_id", F.col("name").alias("team"))
     fact = results.select("race_id", "driver_id", "constructor_id", "grid", "fastest_lap",
                           F.col("time").alias("race_time"), "points", "position", "file_date")
-    race_circuit = race.join(bounded_broadcast(circuit), "circuit_id")
     joined = (
-        fact.join(bounded_broadcast(race_circuit), "race_id")
-        .join(bounded_broadcast(driver), "driver_id")
-        .join(bounded_broadcast(team), "constructor_id")
+        fact.join(race, "race_id")
+        .join(circuit, "circuit_id")
+        .join(driver, "driver_id")
+        .join(team, "constructor_id")
         .withColumn("created_date", clock_column(clock))
     )
     if keep_keys:
@@ -325,6 +331,29 @@ def team_standings(race_results_df: DataFrame) -> DataFrame:
     return _standings(race_results_df, ["race_year", "team"])
 
 
+def race_pace(laps: DataFrame, stops: DataFrame, races: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Per race and driver: laps, laps led, fastest lap, stops, and the mean time of laps without a stop.
+
+    Processed laps and stops are combined per lap in one aggregate, so a row or
+    stop delivered twice counts once. Drivers without laps are left out.
+    """
+    driven = laps.select("race_id", "driver_id", "lap", "position", "milliseconds", F.lit(False).alias("stop"))
+    stopped = stops.where("lap IS NOT NULL").select(
+        "race_id", "driver_id", "lap", F.lit(None).cast("int").alias("position"), F.lit(None).cast("int").alias("milliseconds"), F.lit(True).alias("stop"))
+    each = driven.unionByName(stopped).groupBy("race_id", "driver_id", "lap").agg(
+        F.min("position").alias("position"), F.min("milliseconds").alias("milliseconds"),
+        F.bool_or("stop").alias("stop"), F.bool_or(~F.col("stop")).alias("driven"),
+    )
+    pace = each.groupBy("race_id", "driver_id").agg(
+        F.count_if("driven").alias("laps"), F.count_if(F.col("position") == 1).alias("laps_led"),
+        F.min("milliseconds").alias("fastest_lap_ms"), F.count_if("stop").alias("pit_stops"),
+        F.avg(F.when(~F.col("stop"), F.col("milliseconds"))).alias("clean_lap_ms"),
+    ).where("laps > 0")
+    race = races.select("race_id", "race_year", F.col("name").alias("race_name"))
+    driver = drivers.select("driver_id", F.col("name").alias("driver_name"))
+    return pace.join(race, "race_id", "left").join(driver, "driver_id", "left").select(*RACE_PACE.fieldNames())
+
+
 def normalized_results(results: DataFrame, races: DataFrame, drivers: DataFrame, constructors: DataFrame) -> DataFrame:
     """Top-ten finishes with era-neutral points (11 - position)."""
     race = races.select("race_id", "race_year")
@@ -333,9 +362,9 @@ def normalized_results(results: DataFrame, races: DataFrame, drivers: DataFrame,
     return (
         results.where(F.col("position").between(1, 10))
         .select("race_id", "driver_id", "constructor_id", "position", "points")
-        .join(bounded_broadcast(race), "race_id")
-        .join(bounded_broadcast(driver), "driver_id")
-        .join(bounded_broadcast(team), "constructor_id")
+        .join(race, "race_id")
+        .join(driver, "driver_id")
+        .join(team, "constructor_id")
         .select("race_year", "team_name", "driver_name", "position", "points",
                 (F.lit(11) - F.col("position")).alias("calculated_points"))
     )
@@ -445,6 +474,12 @@ class RacingLake:
     def replace(self, layer: str, table: str, df: DataFrame, partition_by: Sequence[str]) -> None:
         overwrite_partitions(df, self.path(layer, table), partition_by)
 
+    def defined(self, layer: str, table: str, schema: StructType, partition_by: Sequence[str]) -> str:
+        """Name of the catalog table over a table folder, which is defined first if need be."""
+        database = create_layer(self.spark, f"{self.namespace or 'racing'}_{layer}", f"{self.root}/{layer}")
+        define_table(self.spark, f"{database}.{table}", schema, self.path(layer, table), partition_by)
+        return f"{database}.{table}"
+
     def read(self, layer: str, table: str, schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:
@@ -512,9 +547,9 @@ class RacingLake:
     def build_presentation(self) -> None:
         rr = self._race_results_from(self.results(), keep_keys=True)
         self.overwrite("presentation", "race_results", rr, ["race_id"])
-        stored = self.race_results()
-        self.overwrite("presentation", "driver_standings", driver_standings(stored), ["race_year"])
-        self.overwrite("presentation", "constructor_standings", team_standings(stored), ["race_year"])
+        held = self.race_results()
+        self.overwrite("presentation", "driver_standings", driver_standings(held), ["race_year"])
+        self.overwrite("presentation", "constructor_standings", team_standings(held), ["race_year"])
 
     def refresh_presentation(self, delivered: DataFrame) -> None:
         """Replace the race_results rows of the delivered races, then the standings of their seasons.
@@ -525,14 +560,15 @@ class RacingLake:
         left = {r[0] for r in semi_join(self.race_results(), races, ["race_id"]).select("race_year").distinct().collect()}
         rr = self._race_results_from(delivered, keep_keys=True)
         self.replace("presentation", "race_results", rr, ["race_id"])
-        stored = self.race_results()
+        held = self.race_results()
         entered = {r[0] for r in semi_join(self.dimension("races"), races, ["race_id"]).select("race_year").distinct().collect()}
         seasons = [(year,) for year in sorted(left | entered, key=str)]
         touched = self.spark.createDataFrame(seasons, "race_year int")
-        refresh_affected(stored, touched, "race_year", driver_standings,
-                         lambda df: self.replace("presentation", "driver_standings", df, ["race_year"]))
-        refresh_affected(stored, touched, "race_year", team_standings,
-                         lambda df: self.replace("presentation", "constructor_standings", df, ["race_year"]))
+        for table, compute, columns in (
+            ("driver_standings", driver_standings, DRIVER_STANDINGS),
+            ("constructor_standings", team_standings, TEAM_STANDINGS),
+        ):
+            refresh_affected(held, touched, "race_year", compute, self.defined("presentation", table, columns, ["race_year"]))
 
     def race_results(self) -> DataFrame:
         return self.read("presentation", "race_results", RACE_RESULTS_INCREMENTAL)
@@ -586,23 +622,24 @@ class RacingLake:
 
 
 def refresh_affected(
-    source: DataFrame,
-    touched: DataFrame,
-    column: str,
-    compute: Callable[[DataFrame], DataFrame],
-    write: Callable[[DataFrame], None],
+    source: DataFrame, touched: DataFrame, column: str, compute: Callable[[DataFrame], DataFrame], table: str
 ) -> None:
-    """Recompute ``compute`` over all source rows of the ``column`` values in
-    ``touched`` and hand the result to ``write`` (a partition replacement).
+    """Recompute the partitions of ``table`` for the ``column`` values in ``touched`` from all their source rows.
 
-    Valid when ``column`` is part of every grouping and window key of ``compute``.
-    The touched values (the seasons of one delivery) are a short list, used as
-    a literal filter so a source partitioned by ``column`` is pruned to them.
+    Valid when ``column`` partitions the table and is part of every grouping and
+    window key of ``compute``. Values that have no rows any more lose their
+    partition. The touched values (the seasons of one delivery) are a short list.
     """
     values = [r[0] for r in touched.select(column).distinct().collect()]
     if not values:
         return
-    write(compute(source.where(F.col(column).isin(values))))
+    is_touched = F.col(column).isin([v for v in values if v is not None])
+    if None in values:
+        is_touched = is_touched | F.col(column).isNull()
+    result = stored(compute(source.where(is_touched)), "refreshed")
+    overwrite_table_partitions(result, table, [column])
+    filled = {r[0] for r in result.select(column).distinct().collect()}
+    empty_partitions(source.sparkSession, table, column, [v for v in values if v not in filled])
 
 
 # --- entry points (take the folder holding the delivered tables) ----------------
@@ -611,8 +648,19 @@ def refresh_affected(
 ENTRY_CLOCK = "2024-12-31 00:00:00"
 
 
+# Declared schemas of the delivered tables; facts carry their delivery date.
+DELIVERED = {
+    "circuits": CIRCUITS_SCHEMA,
+    "races": RACES_SCHEMA,
+    "constructors": CONSTRUCTORS_SCHEMA,
+    "drivers": DRIVERS_SCHEMA,
+    "results": f"{RESULTS_SCHEMA}, file_date string",
+    "lap_times": f"{LAP_TIMES_SCHEMA}, file_date string",
+}
+
+
 def _raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return read_source_table(spark, source_dir, name)
+    return read_source_table(spark, source_dir, name, DELIVERED[name])
 
 
 def _raw_dimensions(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -780,6 +828,17 @@ def dominant_teams_job(spark: SparkSession, source_dir: str, from_year: int | No
     return dominant(_normalized(spark, source_dir), "team_name", min_races, from_year, to_year)
 
 
+def race_pace_report(lake: RacingLake, source_dir: str) -> DataFrame:
+    """Overwrite the pace report from each race's latest lap delivery and the lake's pit stops."""
+    spark = lake.spark
+    raw = _raw_dimensions(spark, source_dir)
+    laps = ingest_lap_times(latest_per_race(_raw(spark, source_dir, "lap_times")), lake.data_source, F.col("file_date").cast("date"), lake.clock)
+    stops = lake.read("processed", "pit_stops", PROCESSED_PIT_STOPS)
+    drivers = ingest_drivers(raw["drivers"], lake.data_source, "1970-01-01", lake.clock)
+    lake.overwrite("presentation", "race_pace", race_pace(laps, stops, ingest_races(raw["races"], lake.clock), drivers))
+    return lake.read("presentation", "race_pace", RACE_PACE)
+
+
 def redelivered_results_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Result ids delivered more than once."""
     return redelivered_results(_raw(spark, source_dir, "results"))

@@ -8,18 +8,23 @@ re-fetched (base, date) rather than appending it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.functions.maps import select_keys, split_list
 from lakeloom.schemas import schema
-from lakeloom.operators.joins import bounded_broadcast
-from lakeloom.sinks.loads import insert_only, overwrite_partitions
+from lakeloom.session import stored
+from lakeloom.sinks.loads import overwrite_partitions, unseen_rows
+from lakeloom.sinks.tables import define_table, insert_into
+from lakeloom.sources.catalog import create_layer
 from lakeloom.sources.files import read_csv
 
 # Currency columns of the rates table, in order.
 CURRENCIES = ["eur", "usd", "nzd", "gbp", "jpy", "cad"]
 RATES_COLUMNS = ["base", "last_update", *CURRENCIES]
+# The rates table: day first, and its own names for base and date.
+RATES_TABLE = schema("rate_date date, base_currency string, " + ", ".join(f"{c} double" for c in CURRENCIES))
+TABLE_NAMES = {"base": "base_currency", "last_update": "rate_date"}
 PAYLOAD_SCHEMA = schema("base string, date string, rates map<string, double>")
 
 
@@ -30,11 +35,20 @@ def read_pairs(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_payloads(bodies: DataFrame, body_col: str = "body") -> DataFrame:
     """Rate payload texts (``{"base": ..., "date": ..., "rates": {...}}``) as
-    base, last_update and a rates map; bodies that do not parse are dropped."""
-    parsed = bodies.select(F.from_json(F.col(body_col), PAYLOAD_SCHEMA).alias("p")).select("p.*")
-    return parsed.select(
-        "base", F.try_to_date(F.col("date"), "yyyy-MM-dd").alias("last_update"), "rates"
-    ).where(F.col("base").isNotNull() & F.col("last_update").isNotNull())
+    base, last_update and a rates map; see :func:`rejected_payloads` for the others."""
+    base, day, rates = _payload(body_col)
+    return bodies.select(base.alias("base"), day.alias("last_update"), rates.alias("rates")).where("base IS NOT NULL AND last_update IS NOT NULL")
+
+
+def rejected_payloads(bodies: DataFrame, body_col: str = "body") -> DataFrame:
+    """The rows whose payload text has no base or no date that can be read, unchanged."""
+    base, day, _ = _payload(body_col)
+    return bodies.where(base.isNull() | day.isNull())
+
+
+def _payload(body_col: str) -> tuple[Column, Column, Column]:
+    payload = F.from_json(F.col(body_col), PAYLOAD_SCHEMA)
+    return payload["base"], F.try_to_date(payload["date"], "yyyy-MM-dd"), payload["rates"]
 
 
 def flatten_rates(payloads: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -44,7 +58,7 @@ def flatten_rates(payloads: DataFrame, pairs: DataFrame) -> DataFrame:
     ``pairs``: base, with_pairs (space-separated currency codes).
     """
     wanted = pairs.select("base", split_list("with_pairs").alias("wanted"))
-    kept = payloads.join(bounded_broadcast(wanted), "base").select(
+    kept = payloads.join(wanted, "base").select(
         "base", "last_update", select_keys(F.col("rates"), F.col("wanted")).alias("rates")
     )
     flat = kept.select(
@@ -60,10 +74,16 @@ def store_payloads(payloads: DataFrame, path: str) -> None:
     overwrite_partitions(payloads, path, ["base", "last_update"])
 
 
-def load_rates(spark: SparkSession, payloads: DataFrame, pairs: DataFrame, root: str) -> DataFrame:
-    """Store payloads, then insert unseen (base, date) rows into the rates table."""
-    store_payloads(payloads, f"{root}/payloads")
-    stored = spark.read.parquet(f"{root}/payloads").withColumn("last_update", F.col("last_update").cast("date"))
-    target = f"{root}/rates"
-    insert_only(flatten_rates(stored, pairs), target, ["base", "last_update"], require_rows=False)
-    return spark.read.parquet(target).select(*RATES_COLUMNS)
+def load_rates(spark: SparkSession, payloads: DataFrame, pairs: DataFrame, root: str, database: str = "rates") -> DataFrame:
+    """Store new payloads, then insert their unseen (base, date) rows into the rates table; returns the table's rows.
+
+    Only the new payloads are read. The table has names of its own for base and date.
+    """
+    fetched = stored(payloads, "fetched_rates")
+    store_payloads(fetched, f"{root}/payloads")
+    table = f"{create_layer(spark, database, root)}.daily_rates"
+    define_table(spark, table, RATES_TABLE, f"{root}/rates")
+    held = spark.table(table).withColumnsRenamed({name: c for c, name in TABLE_NAMES.items()}).select(*RATES_COLUMNS)
+    unseen = stored(unseen_rows(flatten_rates(fetched, pairs), held, ["base", "last_update"]), "unseen_rates")
+    insert_into(unseen, table, mapping=TABLE_NAMES)
+    return spark.table(table).select(*(F.col(TABLE_NAMES.get(c, c)).alias(c) for c in RATES_COLUMNS))

@@ -14,7 +14,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -50,6 +50,17 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/lakeloom/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared root and read it back.
+
+    For small intermediate results that several steps use: they are computed
+    once, outlive any executor, and Spark knows their size.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextlib.contextmanager
 def session_conf(spark: SparkSession, **settings: str) -> Iterator[None]:
     """Set session settings for the duration of a block, then restore them.

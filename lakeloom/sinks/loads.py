@@ -10,9 +10,9 @@ per table is assumed.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.operators.quality import check_loaded
@@ -50,6 +50,17 @@ def overwrite_table_partitions(df: DataFrame, table: str, partition_by: Sequence
         ordered.write.insertInto(table, overwrite=True)
 
 
+def empty_partitions(spark: SparkSession, table: str, column: str, values: Iterable) -> None:
+    """Remove every row of the catalog table's partitions at ``values``; the other partitions and the definition stay.
+
+    Dynamic partition overwrite never touches a partition that a batch brings no rows for.
+    """
+    others = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in spark.table(table).schema if f.name != column)
+    for value in values:
+        key = "NULL" if value is None else f"'{value}'"
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{column}` = {key}) SELECT {others} WHERE false")
+
+
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Append a batch; rerunning it stores its rows again."""
     writer = df.write.mode("append")
@@ -63,6 +74,13 @@ def append_snapshot(df: DataFrame, path: str, delivery_date: dt.date | str, colu
     append(df.withColumn(column, date_column(delivery_date)), path, [column])
 
 
+def unseen_rows(load: DataFrame, held: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct rows of ``load`` whose key ``held`` lacks; null keys are equal."""
+    known = held.select(*[F.col(k).alias(f"__known_{k}") for k in keys]).distinct()
+    cond = [F.col(k).eqNullSafe(F.col(f"__known_{k}")) for k in keys]
+    return load.distinct().join(known, cond, "left_anti")
+
+
 def insert_only(
     load: DataFrame, target_path: str, keys: str | Sequence[str], require_rows: bool = True
 ) -> int:
@@ -79,10 +97,7 @@ def insert_only(
     keys = [keys] if isinstance(keys, str) else list(keys)
     rows = load.distinct()
     if has_files(spark, target_path):
-        target = spark.read.schema(load.schema).parquet(target_path)
-        known = target.select(*[F.col(k).alias(f"__known_{k}") for k in keys]).distinct()
-        cond = [F.col(k).eqNullSafe(F.col(f"__known_{k}")) for k in keys]
-        rows = rows.join(known, cond, "left_anti")
+        rows = unseen_rows(load, spark.read.schema(load.schema).parquet(target_path), keys)
     delta = rows.checkpoint()
     n = delta.count()
     if require_rows:

@@ -5,14 +5,17 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lakeloom.operators.columns import conform
 from lakeloom.session import session_conf
 
 
-def table_exists(spark: SparkSession, name: str) -> bool:
-    """True when the catalog holds the table."""
-    return spark.catalog.tableExists(name)
+def define_table(spark: SparkSession, name: str, schema: StructType, location: str, partition_by: Sequence[str] = ()) -> None:
+    """Create an empty Parquet table at ``location`` unless the catalog holds it; loads then keep its definition."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    partitions = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {partitions} LOCATION '{location}'")
 
 
 def save_table(

@@ -12,6 +12,16 @@ def create_layer(spark: SparkSession, database: str, location: str) -> str:
     return database
 
 
+def keep_registered(spark: SparkSession, name: str, path: str, fmt: str) -> None:
+    """Register files in place under ``name``, or bring an existing table up to date with its files."""
+    if not spark.catalog.tableExists(name):
+        register_external(spark, name, path, fmt)
+        return
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+    spark.catalog.refreshTable(name)
+
+
 def register_external(
     spark: SparkSession,
     name: str,

@@ -7,14 +7,16 @@ discovery scan; inference is opt-in.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-from urllib.parse import urlsplit
+from collections.abc import Callable, Mapping, Sequence
+from fnmatch import fnmatch
+from urllib.parse import unquote, urlsplit
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from lakeloom.operators.sets import union_drifting
+
 # Spark's Avro data source, addressed by class name so it also resolves where the
 # short name "avro" is not registered.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -111,13 +113,17 @@ def list_files(spark: SparkSession, folder: str, pattern: str | None = None) ->
 
 
 def has_files(spark: SparkSession, path: str, pattern: str | None = None) -> bool:
-    """True when ``path`` exists and holds at least one (matching) file."""
-    try:
-        return bool(list_files(spark, path, pattern))
-    except AnalysisException as problem:
-        if problem.getCondition() == "PATH_NOT_FOUND":
-            return False
-        raise
+    """True when ``path`` exists and holds at least one (matching) file; looks no further than the first."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.exists(folder):
+        return False
+    found = store.listFiles(folder, True)
+    while found.hasNext():
+        name = found.next().getPath().getName()
+        if not name.startswith(("_", ".")) and fnmatch(name, pattern or "*"):
+            return True
+    return False
 
 
 def read_auto(spark: SparkSession, folder: str, **csv_options: str) -> DataFrame:
@@ -159,53 +165,70 @@ def read_glob(
     return df
 
 
+def listed_files(
+    spark: SparkSession, manifest: DataFrame, name_col: str, base: str
+) -> tuple[list[str], list[str]]:
+    """Names in a manifest, each once and in order: those of files below ``base``, and those that it lacks.
+
+    Only the manifest and the listing of the folder reach the driver.
+    """
+    names = sorted({r[0].lstrip("/") for r in manifest.select(name_col).where(F.col(name_col).isNotNull()).collect()})
+    root = spark._jvm.org.apache.hadoop.fs.Path(base)
+    root = root.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(root).toUri().getPath().rstrip("/")
+    held = {unquote(urlsplit(path).path).removeprefix(f"{root}/") for path in list_files(spark, base)}
+    return [n for n in names if n in held], [n for n in names if n not in held]
+
+
 def read_manifest(
-    spark: SparkSession,
-    manifest: DataFrame,
-    uri_col: str,
-    fmt: str,
-    base_uri: str | None = None,
-    schema: StructType | str | None = None,
-    **options: str,
-) -> DataFrame:
-    """Load every file a manifest lists, as one DataFrame.
+    spark: SparkSession, manifest: DataFrame, name_col: str, base: str, read: Callable[[list[str]], DataFrame]
+) -> tuple[DataFrame, list[str]]:
+    """The files below ``base`` that a manifest lists, as one DataFrame, and the names of those that are not there.
 
-    The manifest is a table of file names (or relative URIs); only that list
-    reaches the driver. With ``base_uri`` each entry is joined to it.
+    ``read`` gets the paths of the files that exist, each once.
     """
-    names = [r[0] for r in manifest.select(uri_col).where(F.col(uri_col).isNotNull()).collect()]
-    paths = [f"{base_uri.rstrip('/')}/{n.lstrip('/')}" if base_uri else n for n in names]
-    if not paths:
-        raise FileNotFoundError("the manifest lists no files")
-    reader = spark.read.format(fmt)
-    for key, value in options.items():
-        reader = reader.option(key, value)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(paths)
+    found, missing = listed_files(spark, manifest, name_col, base)
+    if not found:
+        raise FileNotFoundError(f"no file that the manifest lists is in {base}")
+    return read([f"{base.rstrip('/')}/{n}" for n in found]), missing
 
 
-def read_source_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A delivered table stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def read_drifting_csv(spark: SparkSession, paths: Sequence[str], aliases: Mapping[str, str] | None = None) -> DataFrame:
+    """CSV files whose headers differ in order, case, spacing and spelling, as one DataFrame of text.
+
+    Files with the same header are read together, so there are as many reads as
+    headers, not files. Columns are combined by normalised name, after
+    ``aliases``; ``source_file`` holds each row's file name.
+    """
+    header = F.regexp_extract("value", r"^\uFEFF?([^\r\n]*)", 1)
+    first_lines = spark.read.text(list(paths), wholetext=True).select(header.alias("header"), "_metadata.file_path")
+    alike = first_lines.groupBy("header").agg(F.collect_list("file_path").alias("paths")).orderBy("header").collect()
+    name = F.try_url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("source_file")
+    return union_drifting([read_csv(spark, [unquote(p) for p in group["paths"]]).select("*", name) for group in alike], aliases)
+
+
+def read_source_table(spark: SparkSession, folder: str, name: str, schema: StructType | str | None = None) -> DataFrame:
+    """A delivered table stored as ``<folder>/<name>.parquet``, with the declared schema if one is given."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def query_file(
     spark: SparkSession,
-    path: str,
+    path: str | Sequence[str],
     sql: str,
     view: str = "raw_file",
     header: bool = True,
     sep: str = ",",
     columns: Sequence[str] | None = None,
+    aliases: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Ad-hoc SQL over a raw CSV file: read it (header or not, any delimiter),
-    optionally rename its columns (names may hold spaces), register it as a
-    temporary view and run ``sql`` against that view.
+    """Ad-hoc SQL over raw CSV files where they lie: ``sql`` sees them as the temporary view ``view``.
 
-    Starting at the second row of a file with a header line is ``header=True``.
+    One path is read with or without its header, with any delimiter, and can be
+    given other ``columns`` (names may hold spaces). Several paths are read as
+    :func:`read_drifting_csv` does.
     """
-    df = read_csv(spark, path, header=header, sep=sep)
+    df = read_csv(spark, path, header=header, sep=sep) if isinstance(path, str) else read_drifting_csv(spark, path, aliases)
     if columns:
         df = df.toDF(*columns)
     df.createOrReplaceTempView(view)

@@ -6,8 +6,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from lakeloom.plans import labour, matches, products, racing
+from lakeloom.plans import activity, labour, matches, products, racing, rates
 from lakeloom.sinks.loads import overwrite_partitions
+from lakeloom.sources.files import list_files
 
 
 def test_pit_stop_duration_as_number_or_text(spark, scratch):
@@ -51,11 +52,16 @@ def test_season_files_with_quoted_commas_and_abandoned_matches(spark, scratch):
                 '1,18-Apr-08,"Stadium, North",A,B,222,A,140\n2,19-Apr-08,East,C,D,,,\n')
     with open(f"{scratch}/src/season 2009.csv", "w") as f:
         f.write("date ,match_id,veneu,team 1,team 2,first innings,winner,margin\n05-05-2009,3,West,A,C,150,C,5\n")
-    manifest = spark.createDataFrame([("season 2008.csv",), ("season 2009.csv",)], "file_name string")
+    manifest = spark.createDataFrame([("season 2008.csv",), ("season 2009.csv",), ("season 2010.csv",), ("season 2009.csv",)], "file_name string")
     out = {r.match_id: r for r in matches.load_matches(spark, manifest, f"{scratch}/src", f"{scratch}/out").collect()}
     assert out[1].venue == "Stadium, North" and str(out[1].match_date) == "2008-04-18"
     assert out[2].match_winner is None and out[2].margin is None and out[2].first_innings_score is None
     assert str(out[3].match_date) == "2009-05-05" and out[3].venue == "West" and out[3].source_file == "season 2009.csv"
+    assert [r[0] for r in spark.read.parquet(f"{scratch}/out/missing_files").collect()] == ["season 2010.csv"]
+    records = matches.team_season_records(spark, manifest, f"{scratch}/src").collect()
+    assert {(r.season_file[7:11], r.team): (r.played, r.won, r.lost, r.no_result) for r in records} == {
+        ("2008", "A"): (1, 1, 0, 0), ("2008", "B"): (1, 0, 1, 0), ("2008", "C"): (1, 0, 0, 1), ("2008", "D"): (1, 0, 0, 1),
+        ("2009", "A"): (1, 0, 1, 0), ("2009", "C"): (1, 1, 0, 0)}
 
 
 def test_labour_mart_cleaning_steps(spark):
@@ -85,7 +91,6 @@ def test_labour_mart_cleaning_steps(spark):
 def test_rates_from_pairs_file_insert_only_unseen_days(spark, scratch):
     import datetime as dt
 
-    from lakeloom.plans import rates
 
     # Made-up pairs file and payloads: a base's own currency and NZD are absent.
     with open(f"{scratch}/pairs.csv", "w") as f:
@@ -106,7 +111,6 @@ def test_rates_from_pairs_file_insert_only_unseen_days(spark, scratch):
 def test_rate_payloads_fetched_from_file_urls(spark, scratch):
     import json
 
-    from lakeloom.plans import rates
     from lakeloom.sources.http import fetch_payloads
 
     # Made-up payload files, one per base currency, plus a URL that does not exist.
@@ -154,3 +158,55 @@ def test_report_is_one_sorted_csv_file_with_header(spark, scratch):
     assert lines[0] == ["country", "reported_date", "v"]
     keys = [(r[1], r[0], float(r[2])) for r in lines[1:]]
     assert keys == sorted(keys, key=lambda k: (-dt.date.fromisoformat(k[0]).toordinal(), k[1], k[2]))
+
+
+def test_states_that_differ_only_in_case_are_one(spark, scratch):
+    # Made-up rows: one state in three spellings of its case, and one with an accent.
+    rows = [("Léon", 10, 1), ("LÉON", 20, 1), ("léon", None, 2), ("Leon", 5, 5), (None, 1, 1)]
+    frame = spark.createDataFrame(rows, "State string, Labor_Force int, Unemployed int").withColumns({
+        c.replace(" ", "_"): F.lit(None).cast("int") for c in labour.RAW_COLUMNS if c not in ("State", "Labor Force", "Unemployed")})
+    frame.write.parquet(f"{scratch}/labour_force.parquet")
+    out = {r.state: (r.records, r.labor_force, r.unemployed) for r in labour.unemployment_by_state_job(spark, scratch).collect()}
+    assert out == {"léon": (3, 30, 4), "leon": (1, 5, 5), None: (1, 1, 1)}
+
+
+def test_arrivals_are_loaded_once_and_archived_with_their_exact_text(spark, scratch):
+    # Made-up hourly files: a blank field, a quoted empty one and one that reads like a null marker.
+    head = "Nombre,Apellido,Edad,Ciudad,Trabajo,Telefono,Fecha\n"
+    days = {"2024-01-01": {"2024-01-01-0.csv": f'{head}a,"",30,,\\N,1,x\n', "2024-01-01-5.csv": f"{head}b,B,31,Madrid,J,2,y\nb,B,31,Madrid,J,2,y\n"},
+            "2024-01-02": {"2024-01-02-0.csv": f"{head}c,C,32,Bilbao,J,3,z\n"}}
+    os.makedirs(f"{scratch}/landing")
+    for day, files in days.items():
+        for name, text in files.items():
+            with open(f"{scratch}/landing/{name}", "w") as f:
+                f.write(text)
+        for _ in range(2):  # a second run finds nothing new
+            activity.load_arrivals(spark, f"{scratch}/landing", f"{scratch}/lake", day)
+    report = [(str(r.load_date), r.files, r.new_rows, r.total_rows) for r in activity.load_report(spark, f"{scratch}/lake").orderBy("load_date").collect()]
+    assert report == [("2024-01-01", 2, 3, 3), ("2024-01-02", 1, 1, 4)]
+    archived = {name: os.path.join(at, name) for at, _, names in os.walk(f"{scratch}/lake/archive") for name in names if name.endswith(".csv")}
+    assert "2024-01-01-0.csv" in archived and set(archived) | set(os.listdir(f"{scratch}/landing")) >= {n for f in days.values() for n in f}
+    assert not set(archived) & set(os.listdir(f"{scratch}/landing"))
+    with open(archived["2024-01-01-0.csv"]) as f:
+        assert f.read() == days["2024-01-01"]["2024-01-01-0.csv"]
+    first = spark.read.parquet(f"{scratch}/lake/daily_bronze").where("nombre = 'a'").first()
+    assert (first.apellido, first.ciudad, first.trabajo, first.dia) == ("", None, "\\N", 1)
+    routed = activity.ingest(spark, f"{scratch}/lake/archive", f"{scratch}/routed").where("nombre = 'a'").first()
+    assert (routed.apellido, routed.ciudad, routed.trabajo) == ("", None, "\\N")
+
+
+def test_later_product_loads_decode_only_new_messages(spark, scratch):
+    rows = spark.createDataFrame([("B", "1,200.00"), ("C", "x")], "BrandName string, SellingPrice string")
+    products.to_messages(rows, "BrandName", "products").write.parquet(f"{scratch}/topic/a")
+    assert products.ingest(spark, f"{scratch}/topic/*", f"{scratch}/lake").count() == 2
+    first = set(list_files(spark, f"{scratch}/lake/products", "*.parquet"))
+    products.to_messages(rows.limit(1), "BrandName", "products").write.parquet(f"{scratch}/topic/b")
+    assert products.ingest(spark, f"{scratch}/topic/*", f"{scratch}/lake").count() == 3
+    later = set(list_files(spark, f"{scratch}/lake/products", "*.parquet"))
+    assert first < later and all("batch_id=1" in path for path in later - first)
+
+
+def test_bodies_that_do_not_parse_are_kept_apart(spark):
+    bodies = spark.createDataFrame([('{"base": "EUR", "date": "2024-01-01", "rates": {}}',), ('{"base": "EUR"}',), ("junk",), (None,)], "body string")
+    assert rates.parse_payloads(bodies).count() == 1
+    assert sorted(r.body or "" for r in rates.rejected_payloads(bodies).collect()) == ["", "junk", '{"base": "EUR"}']

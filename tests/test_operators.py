@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from lakeloom.operators.joins import lookup
 from lakeloom.operators.quality import duplicate_keys, null_counts
 from lakeloom.schemas import schema
 from lakeloom.sinks.files import write_avro
-from lakeloom.sources.files import read_auto, read_avro, read_delimited, read_glob
+from lakeloom.sources.files import read_auto, read_avro, read_csv, read_delimited, read_glob
 from lakeloom.functions.dates import iso_week_year, parse_date, year_week
 from lakeloom.functions.maps import select_keys
 
@@ -188,19 +189,21 @@ def test_global_row_number_matches_brute_force(spark):
     assert got == want
 
 
-def test_skew_split_join_equals_plain_join(spark):
-    from lakeloom.operators.joins import skew_split_join
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salted_join_equals_plain_join(spark, how):
+    from lakeloom.operators.joins import salted_join
+    from lakeloom.session import session_conf
 
     # Made-up facts where one key holds most rows, and a dimension with a repeated key.
     facts = spark.createDataFrame([("hot", i) for i in range(300)] + [(f"c{i}", i) for i in range(50)] + [(None, 0)],
                                   "k string, v int")
     dim = spark.createDataFrame([("hot", "H"), ("hot", "H2")] + [(f"c{i}", f"C{i}") for i in range(40)],
                                 "dk string, name string")
-    split = skew_split_join(facts, dim, "k", "dk", hot_share=0.1, max_broadcast_rows=0, sample_fraction=1.0)
-    plain = facts.join(dim, facts.k == dim.dk)
-    assert sorted(tuple(r) for r in split.select("k", "v", "name").collect()) == sorted(
-        tuple(r) for r in plain.select("k", "v", "name").collect()
-    )
+    plain = facts.join(dim, facts.k == dim.dk, how)
+    with session_conf(spark, **{"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        salted = salted_join(facts, dim, "k", "dk", how, hot_share=0.1, sample_fraction=1.0)
+        assert "sequence" in salted._jdf.queryExecution().toString()
+        assert sorted(salted.select("k", "v", "name").collect(), key=str) == sorted(plain.select("k", "v", "name").collect(), key=str)
 
 
 def test_token_count_udf_matches_builtin(spark):
@@ -236,7 +239,7 @@ def test_global_dense_rank_with_hot_value_and_no_broadcast(spark):
     # A value held by most rows, ranked with the broadcast disabled.
     values = [2.0] * 300 + [1.0, 3.0, None, 3.0]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v double")
-    got = {r.id: r.rk for r in windows.dense_rank_global(df, "v", "rk", values_per_partition=2, max_broadcast_values=0).collect()}
+    got = {r.id: r.rk for r in windows.dense_rank_global(df, "v", "rk", values_per_partition=2).collect()}
     brute = df.withColumn("rk", F.dense_rank().over(Window.orderBy(F.asc_nulls_first("v"))))
     assert got == {r.id: r.rk for r in brute.collect()}
 
@@ -244,7 +247,7 @@ def test_global_dense_rank_with_hot_value_and_no_broadcast(spark):
 def test_lookup_beyond_broadcast_bound_keeps_every_row(spark):
     facts = spark.createDataFrame([("a", i) for i in range(100)] + [("b", 1), (None, 2)], "k string, v int")
     dim = spark.createDataFrame([("a", "A1"), ("a", "A2"), ("b", "B")], "k string, name string")
-    out = lookup(facts, dim, "k", ["name"], max_broadcast_rows=0)
+    out = lookup(facts, dim, "k", ["name"])
     assert out.count() == 102 and out.where("name IS NULL").count() == 1 and sorted(out.columns) == ["k", "name", "v"]
 
 
@@ -300,11 +303,24 @@ def test_exact_median_matches_brute_force(spark):
     for values in cases:
         df = spark.createDataFrame([(v,) for v in values], "v double")
         want = statistics.median([v for v in values if v is not None])
-        assert exact_median(df, "v", buckets=4) == want
+        assert exact_median(df, "v") == want
     empty = spark.createDataFrame([(None,)], "v double")
     assert exact_median(empty, "v") is None
 
 
+def test_median_of_millions_of_values_sorts_only_a_few(spark):
+    from lakeloom.operators.aggregates import exact_median, narrowed
+
+    values = spark.range(2_000_001).select((F.pmod(F.col("id") * 7919, F.lit(2_000_003)) * 1.5).alias("v"))
+    exact = values.agg(F.expr("percentile(v, 0.5)")).first()[0]
+    assert exact_median(values, "v") == exact
+    counts = values.select(F.col("v").alias("value"), F.lit(1).alias("n"))
+    held, before = narrowed(counts, 1_000_000, most=500)
+    found = sorted(r.value for r in held.collect())
+    assert len(found) <= 500 and found[1_000_000 - before] == exact
+    assert before == values.where(F.col("v") < found[0]).count()
+
+
 def test_convert_gzip_tsv_to_plain_and_read_manifest(spark, scratch):
     from lakeloom.sinks.files import convert
     from lakeloom.sources.files import list_files, read_manifest
@@ -316,9 +332,10 @@ def test_convert_gzip_tsv_to_plain_and_read_manifest(spark, scratch):
     convert(spark, f"{scratch}/gz", f"{scratch}/plain", "csv", "csv", read_options=tsv, write_options=tsv)
     plain = list_files(spark, f"{scratch}/plain", "*.csv")
     assert plain and not any(p.endswith(".gz") for p in plain)
-    manifest = spark.createDataFrame([(p,) for p in plain], "path string")
-    back = read_manifest(spark, manifest, "path", "csv", sep="\t", header="true")
-    assert sorted(tuple(r) for r in back.collect()) == [("a", "1"), ("b", "2")]
+    names = [p.rsplit("/", 1)[-1] for p in plain] + ["lost file.csv", "lost file.csv", None]
+    manifest = spark.createDataFrame([(n,) for n in names], "name string")
+    back, missing = read_manifest(spark, manifest, "name", f"{scratch}/plain", lambda paths: read_csv(spark, paths, sep="\t"))
+    assert sorted(tuple(r) for r in back.collect()) == [("a", "1"), ("b", "2")] and missing == ["lost file.csv"]
 
 
 def test_avro_write_with_declared_schema(spark, scratch):

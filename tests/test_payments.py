@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeloom.plans import payments as p
+from lakeloom.session import session_conf
 from tests.sql_check import assert_matches
 
 CASES = [
@@ -21,6 +23,8 @@ CASES = [
     (p.duplicate_person_ids, p.DUPLICATE_PERSON_IDS_SQL),
     (p.impute_age, p.IMPUTED_PERSON_AGE_SQL),
     (p.insert_new_persons_load, p.PERSON_MASTER_AFTER_LOAD_SQL),
+    (p.rejected_payments_job, p.REJECTED_PAYMENTS_SQL),
+    (p.promote_companies_job, p.PROMOTED_COMPANIES_SQL),
 ]
 
 
@@ -100,14 +104,32 @@ def test_insert_only_rerun_adds_nothing(spark, scratch):
     assert spark.read.parquet(f"{scratch}/master").count() == 2
 
 
-def test_enrichment_with_hot_payers_split_off(spark, small):
-    # Force the path used when persons exceed the broadcast bound.
-    raw = p.raw_tables(spark, small)
-    enriched = p.enrich_payments(
-        p.promote_persons(raw["persons"]), p.promote_companies(raw["companies"]), p.promote_payments(raw["payments"]),
-        max_broadcast_persons=0,
-    )
-    assert_matches(enriched, small, p.ENRICHED_PAYMENTS_SQL)
+def test_busy_payers_and_merchants_are_spread_over_tasks(spark, small):
+    # Made-up payments: one payer and one merchant have half of them, all repeats of one line.
+    people = spark.createDataFrame([(str(k), str(k % 40)) for k in range(500)], "id string, id_empresa string")
+    persons = people.selectExpr("id", "concat('n', id) AS nombre", "30 AS edad", "1D AS salario", "id_empresa")
+    companies = spark.createDataFrame([(str(k), f"c{k}") for k in range(40)], "id string, nombre string")
+    rows = [("7", "3", 1.0, "2024-01-01")] * 4000 + [(str(k % 500), str(k % 40), float(k), None) for k in range(4000)]
+    payments = spark.createDataFrame(rows, p.PAYMENT_SCHEMA)
+    with session_conf(spark, **{"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        enriched = p.enrich_payments(persons, companies, payments)
+        tasks = sorted(r["count"] for r in enriched.groupBy(F.spark_partition_id()).count().collect())
+        assert sum(tasks) == 8000 and len(tasks) == 8 and tasks[-1] < 2 * tasks[4]
+        raw = p.raw_tables(spark, small)
+        enriched = p.enrich_payments(p.promote_persons(raw["persons"]), p.promote_companies(raw["companies"]), p.promote_payments(raw["payments"]))
+        assert_matches(enriched, small, p.ENRICHED_PAYMENTS_SQL)
+
+
+def test_rerun_on_a_standing_lake_keeps_counts_and_the_table_definition(spark, small, scratch):
+    lake = p.PaymentsLake(spark, f"{scratch}/lake", "standing_lake")
+    first = sorted(p.payments_lake(spark, small, lake=lake).collect())
+    spark.sql(f"ALTER TABLE {lake.enriched_table} SET TBLPROPERTIES ('team' = 'finance')")
+    definition = spark.sql(f"SHOW CREATE TABLE {lake.enriched_table}").first()[0]
+    assert "PARTITIONED BY (fecha_transaccion)" in definition and "finance" in definition
+    assert sorted(p.payments_lake(spark, small, lake=lake).collect()) == first
+    assert spark.sql(f"SHOW CREATE TABLE {lake.enriched_table}").first()[0] == definition
+    for table in ("universal.payments", "reports.spend_by_person"):
+        assert spark.table(f"standing_lake_{table}").count() == dict(first)["promote_payments" if "payments" in table else "spend_by_person"]
 
 
 def test_lake_job_registers_layer_tables(spark, small):

@@ -17,13 +17,17 @@ def plan(df) -> str:
 
 
 def test_reports_stay_in_the_jvm_and_prune_columns(spark, small):
+    facts = prescribers.clean_prescriptions(spark.read.parquet(f"{small}/prescriptions.parquet"))
+    p = racing.processed_frames(spark, small)
+    results = racing.race_results(p["results"], p["races"], p["circuits"], p["drivers"], p["constructors"])
     for df in [
         payments.spend_by_person_report(spark, small),
-        prescribers.city_report_job(spark, small),
-        racing.driver_standings_job(spark, small),
+        prescribers.city_report(prescribers.clean_cities(spark.read.parquet(f"{small}/cities.parquet")), facts),
+        racing.driver_standings(results),
         access_logs.access_log_daily_counts_job(spark, small),
     ]:
         text = plan(df)
+        assert "HashAggregate" in text
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in text
 
@@ -36,5 +40,6 @@ def test_scan_reads_only_needed_columns_and_pushes_filters(spark, small):
 
 
 def test_top_n_limits_groups_before_the_shuffle(spark, small):
-    text = plan(prescribers.top_prescribers_job(spark, small))
+    facts = prescribers.clean_prescriptions(spark.read.parquet(f"{small}/prescriptions.parquet"))
+    text = plan(prescribers.top_prescribers(facts))
     assert text.count("WindowGroupLimit") >= 2

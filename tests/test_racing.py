@@ -108,6 +108,23 @@ def test_race_moved_to_another_season_leaves_the_old_one(spark, small):
     assert {x.race_year for x in lake.race_results().where(F.col("race_id") == race.race_id).collect()} == {race.race_year + 1}
 
 
+def test_season_that_loses_its_only_race_has_no_standings(spark, small):
+    lake = r.RacingLake.fresh(spark, clock=r.ENTRY_CLOCK)
+    r.full_load(spark, small, lake=lake)
+    by_season = lake.race_results().groupBy("race_year").agg(F.count_distinct("race_id").alias("races"), F.min("race_id").alias("race_id"))
+    only = by_season.where("races = 1").orderBy("race_year").first()
+    others = spark_rows(lake.driver_standings().where(F.col("race_year") != only.race_year))
+    races = spark.read.parquet(f"{small}/races.parquet")
+    moved = races.withColumn("year", F.when(F.col("raceId") == only.race_id, 2050).otherwise(F.col("year")).cast("int"))
+    raw = {n: spark.read.parquet(f"{small}/{n}.parquet") for n in ("circuits", "constructors", "drivers")}
+    lake.load_dimensions(raw | {"races": moved}, "2024-12-30")
+    lake.refresh_presentation(lake.results().where(F.col("race_id") == only.race_id))
+    for standings in (lake.driver_standings(), lake.team_standings()):
+        seasons = {x.race_year for x in standings.select("race_year").distinct().collect()}
+        assert 2050 in seasons and only.race_year not in seasons
+    assert spark_rows(lake.driver_standings().where("race_year <> 2050")) == others
+
+
 def test_standings_rank_ties_and_wins(spark):
     # Made-up race rows: equal points, different wins; a null position never wins.
     rows = spark.createDataFrame(
