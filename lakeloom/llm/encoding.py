@@ -17,8 +17,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: A space inside a run of white space: there a piece boundary may fall inside a token.
-INNER_SPACE = r"[\s\p{Z}\x{85}\x{1c}-\x{1f}\x{0b}] [\s\p{Z}\x{85}\x{1c}-\x{1f}\x{0b}]"
+#: A space inside a run of white space, or at the end of one that ends a text: there a piece boundary may fall inside a token.
+INNER_SPACE = r"[\s\p{Z}\x{85}\x{1c}-\x{1f}\x{0b}] ([\s\p{Z}\x{85}\x{1c}-\x{1f}\x{0b}]|$)"
+
+#: A word with the space before it.
+PLAIN_PIECE = r"^ [^\s\p{Z}\x{85}\x{1c}-\x{1f}\x{0b}]+$"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -29,10 +32,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class BatchEncoder:
     """Encodes Arrow text arrays with one tokenizer file.
 
+    ``spans`` says whether :meth:`encode` shall be able to tell where each token stands, which takes longer.
     ``remembered`` bounds how many distinct pieces are kept from batch to batch.
     """
 
-    def __init__(self, path: str, remembered: int = 1_000_000):
+    def __init__(self, path: str, spans: bool = False, remembered: int = 250_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -46,7 +50,12 @@ class BatchEncoder:
             and not spec.get("normalizer")
             and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] for t in spec["added_tokens"])
         )
-        self.remembered = remembered
+        self.with_spans, self.remembered = spans, remembered
+        added = {t["id"]: len(t["content"].encode()) for t in spec["added_tokens"]}
+        vocabulary = {i: len(token) for token, i in self.tokenizer.get_vocab().items()} | added
+        #: Bytes of each token; a byte-level token has one character per byte.
+        self.widths = np.zeros(max(vocabulary, default=0) + 1, np.int64)
+        self.widths[list(vocabulary)] = list(vocabulary.values())
         self._forget()
 
     def _forget(self) -> None:
@@ -58,19 +67,38 @@ class BatchEncoder:
         """Where the ids of each piece stand, encoding those not seen yet."""
         if len(self.slots) > self.remembered:
             self._forget()
-        new = list(dict.fromkeys(p for p in pieces if p not in self.slots))
+        new = [p for p in dict.fromkeys(pieces) if p not in self.slots]
         if new:
-            ids, counts, spans = self._tokens(new, True)
-            self.slots.update(zip(new, range(len(self.counts), len(self.counts) + len(new)), strict=True))
+            ids, counts, spans, order = (*self._tokens(new, True), range(len(new))) if self.with_spans else self._joined(new)
+            self.slots.update(zip(new, (len(self.counts) + np.asarray(order)).tolist(), strict=True))
             self.begins = np.concatenate([self.begins, len(self.ids) + np.cumsum(counts) - counts])
             self.counts = np.concatenate([self.counts, counts])
             self.ids = np.concatenate([self.ids, ids])
-            self.spans = np.concatenate([self.spans, spans.astype(np.int32)])
+            if self.with_spans:
+                self.spans = np.concatenate([self.spans, spans.astype(np.int32)])
         return np.fromiter((self.slots[p] for p in pieces), np.int64, len(pieces))
 
+    def _joined(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, None, np.ndarray]:
+        """Flat ids and tokens per piece, in an order of their own, and the place that each piece has in it.
+
+        Pieces with no white space but a leading space are encoded as one text, as they would stand in one; the
+        widths of the tokens tell them apart.
+        """
+        every = pa.array(pieces, pa.large_string())
+        plain = pc.match_substring_regex(every, PLAIN_PIECE)
+        joined, whole = every.filter(plain), plain.to_numpy(zero_copy_only=False)
+        ends = np.cumsum(pc.binary_length(joined).to_numpy(zero_copy_only=False), dtype=np.int64)
+        text = (joined.buffers()[2] or b"") and joined.buffers()[2].to_pybytes()[: ends[-1] if len(ends) else 0].decode()
+        ids = np.array(self.tokenizer.encode_batch_fast([text or ""], add_special_tokens=False)[0].ids, np.uint32)
+        reached = np.searchsorted(np.cumsum(self.widths[ids]), ends) + 1
+        more, counts, _ = self._tokens(every.filter(pc.invert(plain)).to_pylist(), False)
+        order = np.where(whole, np.cumsum(whole) - 1, len(joined) + np.cumsum(~whole) - 1)
+        return np.concatenate([ids, more]), np.concatenate([np.diff(reached, prepend=0), counts]), None, order
+
     def _tokens(self, texts: list[str], spans: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
         """Flat ids, tokens per text and, if asked for, (start, end) characters of each token."""
-        encoded = self.tokenizer.encode_batch(texts, add_special_tokens=False)
+        encode = self.tokenizer.encode_batch if spans else self.tokenizer.encode_batch_fast
+        encoded = encode(texts, add_special_tokens=False)
         counts = np.fromiter((len(e) for e in encoded), np.int64, len(encoded))
         total = int(counts.sum())
         ids = np.fromiter((i for e in encoded for i in e.ids), np.uint32, total)
@@ -133,6 +161,6 @@ class BatchEncoder:
 
 
 @lru_cache(maxsize=4)
-def encoder(path: str) -> BatchEncoder:
+def encoder(path: str, **options) -> BatchEncoder:
     """The encoder of a file, loaded once in each Python process."""
-    return BatchEncoder(path)
+    return BatchEncoder(path, **options)

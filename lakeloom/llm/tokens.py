@@ -61,7 +61,7 @@ def section_tokens(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text_col):
             texts = pc.fill_null(batch[text_col].cast(pa.large_string()), "")
-            _, tokens, spans = encoder(tokenizer).encode(texts, spans=True)
+            _, tokens, spans = encoder(tokenizer, spans=True, remembered=1_000_000).encode(texts, spans=True)
             lines = pc.split_pattern(texts, delimiter)
             per_text = np.diff(np.asarray(lines.offsets, dtype=np.int64))
             last = np.cumsum(per_text) - 1

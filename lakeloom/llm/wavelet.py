@@ -145,7 +145,7 @@ def read_shard(path: str) -> tuple[pa.Table, WaveletMatrix]:
 
 
 def write_tokens(
-    docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text", shard_tokens: int = 4_000_000,
+    docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text", shard_tokens: int = 2_000_000,
 ) -> DataFrame:
     """Encode all texts in the order of their ids into shard files; returns the list of files.
 
@@ -205,5 +205,6 @@ def read_tokens(files: DataFrame, id_type: str = "long", with_ids: bool = False)
     ``start`` counts the ids of all documents before it.
     """
     schema = f"id {id_type}, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
-    spread = files.select("path", "first_token").repartition("path")
+    # A file fills a task well; beyond a number that Spark schedules well, tasks take several.
+    spread = files.select("path", "first_token").repartition(min(max(files.count(), 1), 20_000))
     return spread.mapInArrow(partial(_documents, with_ids=with_ids), schema)
