@@ -9,13 +9,12 @@ Copies with equal sets are one class. Within a table's bucket, classes are not
 paired with each other: each is compared with a member of the largest group
 found so far, groups merge, and only pairs that still lie in different groups
 are compared one by one. Short sketches rule most unlike pairs out before their
-full sets are read. This finds the same components as comparing all
+full sets are read, and never a like one. This finds the same components as comparing all
 candidates, with work that follows the number of documents.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,9 +28,9 @@ from lakeloom.llm.words import mixed, shingle_sets, slices
 #: (groups, minhashes in a group) of the two collections. At a similarity of 0.8 fewer than 1 pair in 10,000 meets in no table.
 FIRST, SECOND = (20, 4), (10, 2)
 #: Candidate pairs, repeats in other tables included, that are compared one by one for each row of the tables.
-PAIRS_PER_ROW = 5
-#: Bits of a set's sketch: one of each of so many minhashes. Two sets differ in a bit with half their dissimilarity.
-SKETCH_BITS = 256
+PAIRS_PER_ROW = 0.2
+#: Bits of a set's sketch; each shingle flips one of them.
+SKETCH_BITS = 512
 
 
 def minhash_groups(flat: np.ndarray, starts: np.ndarray, groups: int, size: int, seed: int) -> np.ndarray:
@@ -45,13 +44,14 @@ def minhash_groups(flat: np.ndarray, starts: np.ndarray, groups: int, size: int,
     return keys
 
 
-def sketches(flat: np.ndarray, starts: np.ndarray, seed: int = 3) -> np.ndarray:
-    """One bit of each of SKETCH_BITS minhashes, as 64-bit words (columns), for each set (rows); none is empty."""
-    factors = np.random.default_rng(seed).integers(1, 1 << 63, SKETCH_BITS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    words = np.zeros((len(starts), SKETCH_BITS // 64), np.uint64)
-    for k, factor in enumerate(factors):
-        words[:, k // 64] |= (mixed(np.minimum.reduceat(flat * factor, starts)) & np.uint64(1)) << np.uint64(k % 64)
-    return words
+def sketches(flat: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """SKETCH_BITS bits, as 64-bit words (columns), for each set (rows): each shingle flips the bit that its hash names.
+
+    Shingles that two sets share cancel out, so their sketches differ in no more bits than the sets do in shingles.
+    """
+    owner = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(flat))))
+    flips = np.bincount(owner * SKETCH_BITS + (mixed(flat + np.uint64(7)) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=len(starts) * SKETCH_BITS)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.uint64).reshape(len(starts), -1)
 
 
 def _lists(values: np.ndarray) -> pa.Array:
@@ -100,12 +100,6 @@ def sets_of(docs: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame:
     return docs.join(ids, "id", "left_semi").mapInArrow(collect, f"id {kind}, shingles array<long>, sketch array<long>")
 
 
-def most_differing_bits(percent: int) -> int:
-    """Sketch bits in which sets of that similarity differ on average, and 5.5 standard deviations more: fewer than 1 pair in a million exceeds it."""
-    share = (1 - percent / 100) / 2
-    return math.ceil(SKETCH_BITS * share + 5.5 * math.sqrt(SKETCH_BITS * share * (1 - share)))
-
-
 def table_members(classes: DataFrame) -> DataFrame:
     """(bucket, id) of every bucket that holds at least two classes; buckets with equal members count once."""
     half = classes.select("id", "second", F.explode("first").alias("half"))
@@ -166,10 +160,10 @@ def linked_classes(members: DataFrame, sizes: DataFrame, sets: DataFrame, percen
     total, roots, number, before = members.count(), None, 0, float("inf")
 
     def alike(a: str, b: str, sketch_a: str, sketch_b: str) -> Column:
-        """Whether sizes and sketches leave room for a link."""
+        """Whether sizes and sketches leave room for a link: sets that alike differ in few shingles for their size."""
         differing = sum(F.bit_count(F.get(sketch_a, F.lit(k)).bitwiseXOR(F.get(sketch_b, F.lit(k)))) for k in range(SKETCH_BITS // 64))
         sizes_fit = (100 * F.col(a) >= percent * F.col(b)) & (100 * F.col(b) >= percent * F.col(a))
-        return sizes_fit & (differing <= most_differing_bits(percent))
+        return sizes_fit & ((100 + percent) * differing <= (100 - percent) * (F.col(a) + F.col(b)))
 
     while True:
         draw = F.xxhash64("id", F.lit(number)) if number else -F.col("reach")
