@@ -723,7 +723,7 @@ def results_append_job(spark: SparkSession, source_dir: str, dates: Sequence[str
     lake = RacingLake.fresh(spark, clock=ENTRY_CLOCK)
     for d in dates:
         rows = ingest_results(delivery(raw, d), lake.data_source, d, lake.clock)
-        rows.write.mode("append").partitionBy("race_id").parquet(lake.path("processed", "results"))
+        rows.hint("rebalance", "race_id").write.mode("append").partitionBy("race_id").parquet(lake.path("processed", "results"))
     return lake.results()
 
 
