@@ -13,12 +13,13 @@ def create_file(folder: str, suffix: str) -> tuple[NativeFile, str]:
     store, path = FileSystem.from_uri(folder)
     store.create_dir(path, recursive=True)
     name = f"{uuid.uuid4().hex}{suffix}"
-    return store.open_output_stream(f"{path}/{name}"), f"{folder.rstrip('/')}/{name}"
+    # Bytes are written and read as they are, whatever the name ends in.
+    return store.open_output_stream(f"{path}/{name}", compression=None), f"{folder.rstrip('/')}/{name}"
 
 
 def open_stream(uri: str) -> NativeFile:
     store, path = FileSystem.from_uri(uri)
-    return store.open_input_stream(path)
+    return store.open_input_stream(path, compression=None)
 
 
 def open_random(uri: str) -> NativeFile:

@@ -46,8 +46,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources at their target weights takes."""
-    plan = mixing.planned_copies(table(spark, folder, "documents"))
-    each = plan.withColumn("row", F.explode(F.sequence(F.lit(1), F.col("n_rows").cast("int"))))
+    each = mixing.row_copies(mixing.planned_copies(table(spark, folder, "documents")))
     return each.select(F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.llm.words import slices, unused_name
 
-#: Texts are parsed in stretches of this many bytes, so that many advance together; a stretch's end ends a phrase.
+#: Texts are parsed in stretches of this many bytes, so that many advance together.
 STRETCH = 1024
 UNKNOWN = "und"
 
@@ -56,6 +56,27 @@ def suffix_automaton(text: bytes, symbols: np.ndarray, width: int) -> np.ndarray
     return table
 
 
+def crossing_phrases(table: np.ndarray, coded: np.ndarray, begin: np.ndarray, length: np.ndarray, state: np.ndarray, following: list[int]) -> np.ndarray:
+    """How many phrases more each stretch has when it goes on with the last phrase of the one before it.
+
+    ``following`` lists the stretches that have one before them, and ``state`` is where each one's own parse ends.
+    Both parses run side by side until they meet, mostly after a phrase or two; from there on they are the same.
+    """
+    cells, more, ends = memoryview(table), np.zeros(len(begin), np.int64), state.tolist()
+    for j in following:
+        through, own, extra = ends[j - 1], 0, 0
+        for symbol in coded[begin[j] : begin[j] + length[j]].tobytes():
+            a, b = cells[through + symbol], cells[own + symbol]
+            extra += (a & 1) - (b & 1)
+            through, own = a >> 1, b >> 1
+            if through == own:
+                break
+        else:
+            ends[j] = through
+        more[j] = extra
+    return more
+
+
 class LanguageModels:
     """One automaton per language, as tables that thousands of texts walk at once.
 
@@ -79,7 +100,10 @@ class LanguageModels:
             self.scale.append(np.log2(len(texts[name]) + 1))
 
     def phrases(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Phrases per text (rows) and language (columns); text ``i`` is ``data[bounds[i]:bounds[i + 1]]``."""
+        """Phrases per text (rows) and language (columns); text ``i`` is ``data[bounds[i]:bounds[i + 1]]``.
+
+        Each stretch is first parsed as if it began a text; then the phrases that cross into it are put right.
+        """
         sizes = np.diff(bounds)
         parts = -(-sizes // STRETCH)
         owner = np.repeat(np.arange(len(sizes)), parts)
@@ -100,8 +124,11 @@ class LanguageModels:
                 found[k, :n] += cell & 1
                 np.right_shift(cell, 1, out=state[k, :n])
         out = np.zeros((len(sizes), len(self.names)))
-        for k in range(len(self.names)):
-            out[:, k] = np.bincount(owner, found[k], len(sizes))
+        place = np.argsort(order)
+        following = np.flatnonzero(number).tolist()
+        for k, table in enumerate(self.tables):
+            more = crossing_phrases(table, coded, begin[place], length[place], state[k, place], following)
+            out[:, k] = np.bincount(owner, found[k], len(sizes)) + np.bincount(owner[place], more, len(sizes))
         return out
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:

@@ -9,13 +9,14 @@ Everything is built from Spark's own functions.
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.llm.storage import stored
-from lakeloom.llm.words import let, words
+from lakeloom.llm.words import let, word_count, words
 
 #: Characters that prose seldom holds.
 SYMBOLS = r"[#*$%&|<>]"
@@ -63,25 +64,39 @@ def repeated_lines(text: Column) -> Column:
     ))
 
 
-def measured_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with a struct column ``quality`` of text measures.
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "line_chars", "dup_line_chars", "n_repeat_words")
+
+
+def measures(text: Column, names: Sequence[str] = MEASURES) -> Column:
+    """Struct of the named measures of a text that is not null; nothing else is computed.
 
     n_words, word_chars (code points in words), n_symbols, n_lines and n_dup_lines (lines with a
     word), line_chars and dup_line_chars (characters in them), n_repeat_words (words in three-word runs found
-    twice or more). A null text measures as empty.
+    twice or more).
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    parts = let(F.struct(words(text).alias("w"), repeated_lines(text).alias("l")), lambda x: F.struct(
-        F.size(x["w"]).cast("long").alias("n_words"),
-        F.char_length(F.regexp_replace(text, r"[ \t-\r]+", "")).cast("long").alias("word_chars"),
-        (F.char_length(text) - F.char_length(F.regexp_replace(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
-        x["l"]["lines"].cast("long").alias("n_lines"),
-        x["l"]["again"].cast("long").alias("n_dup_lines"),
-        x["l"]["chars"].cast("long").alias("line_chars"),
-        x["l"]["chars_again"].cast("long").alias("dup_line_chars"),
-        repeated_words(x["w"]).cast("long").alias("n_repeat_words"),
-    ))
-    return docs.withColumn("quality", parts)
+    shared = [F.lit(0).alias("none")]
+    if {"n_words", "n_repeat_words"} & set(names):
+        shared.append(words(text).alias("w"))
+    if {"n_lines", "n_dup_lines", "line_chars", "dup_line_chars"} & set(names):
+        shared.append(repeated_lines(text).alias("l"))
+
+    def named(x: Column) -> Column:
+        every = {
+            "n_words": F.size(x["w"]),
+            "word_chars": F.char_length(F.regexp_replace(text, r"[ \t-\r]+", "")),
+            "n_symbols": F.char_length(text) - F.char_length(F.regexp_replace(text, SYMBOLS, "")),
+            "n_lines": x["l"]["lines"], "n_dup_lines": x["l"]["again"],
+            "line_chars": x["l"]["chars"], "dup_line_chars": x["l"]["chars_again"],
+            "n_repeat_words": repeated_words(x["w"]),
+        }
+        return F.struct(*(every[name].cast("long").alias(name) for name in names))
+
+    return let(F.struct(*shared), named)
+
+
+def measured_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` with a struct column ``quality`` of all :func:`measures`. A null text measures as empty."""
+    return docs.withColumn("quality", measures(F.coalesce(F.col(text_col), F.lit(""))))
 
 
 def base_failed(q: Column) -> Column:
@@ -103,6 +118,26 @@ def prose_rules(q: Column, text: Column) -> dict[str, Column]:
     }
 
 
+#: What each rule beyond the base ones measures.
+PROSE_MEASURES = {
+    "symbols": ("n_symbols", "n_words"), "word length": ("word_chars", "n_words"),
+    "repeated lines": ("dup_line_chars", "line_chars"), "capitals": ("word_chars",),
+}
+
+
+def text_rules(text: Column) -> dict[str, Column]:
+    """All rules, the base ones included, each of which measures the text itself and only what it needs."""
+    rules = {
+        "few words": word_count(text) < MIN_WORDS,
+        "repeated words": let(measures(text, ("n_words", "n_repeat_words")), base_failed),
+    }
+
+    def prose_rule(name: str) -> Column:
+        return let(measures(text, PROSE_MEASURES[name]), lambda q: prose_rules(q, text)[name])
+
+    return rules | {name: prose_rule(name) for name in PROSE_MEASURES}
+
+
 @dataclass(frozen=True)
 class RuleCost:
     """Seconds a rule took over the sample, and the share of rows it rejected."""
@@ -158,7 +193,12 @@ def quality_verdicts(docs: DataFrame, text_col: str = "text", sample_rows: int =
     })
 
 
-def keep_good_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that every rule accepts, with their own columns."""
-    judged = quality_verdicts(docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text_to_judge")), "text_to_judge")
-    return judged.where("kept").select("row.*")
+def keep_good_documents(docs: DataFrame, text_col: str = "text", sample_rows: int = 1000, seed: int = 7) -> DataFrame:
+    """The rows of ``docs`` that every rule accepts, with their own columns.
+
+    Verdicts are those of :func:`quality_verdicts`, but nothing is measured for a text that an earlier rule rejected.
+    """
+    rules = text_rules(F.coalesce(F.col(text_col), F.lit("")))
+    share = min(1.0, sample_rows / max(docs.count(), 1))
+    sample = stored(docs.select(text_col).sample(share, seed), "quality-sample")
+    return docs.where(rejected_by(rules, cascade_order(measure_rules(sample, rules))).isNull())

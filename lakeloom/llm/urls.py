@@ -67,6 +67,22 @@ def lexical_features(url: Column, host: Column, path: Column) -> dict[str, Colum
     }
 
 
+def ending_rates(sample: DataFrame) -> tuple[DataFrame, Column]:
+    """Share of blocked URLs per host ending, for each fold of ``sample`` (url, ending, label, fold).
+
+    Folds 0 and 1 get the record of each other's URLs, so that no URL is judged by its own label; fold 2, for new
+    URLs, gets that of all. An ending seen with one label only says more about the rules than about its URLs: it and
+    unknown endings get the usual share of the others, in the array that comes second. The sample bounds all sizes.
+    """
+    shown = sample.select("ending", "label", F.explode(F.array(1 - F.col("fold"), F.lit(2))).alias("fold"))
+    counts = shown.groupBy("fold", "ending").agg(F.sum("label").alias("blocked"), F.count(F.lit(1)).alias("n"))
+    counts = stored(counts.where("blocked > 0 AND blocked < n"), "url-endings")
+    rate = (F.sum("blocked") + 1) / (F.sum("n") + 2)
+    usual = {r["fold"]: r["rate"] for r in counts.groupBy("fold").agg(rate.alias("rate")).collect()}
+    rates = counts.groupBy("fold", "ending").agg(rate.alias("ending_rate"))
+    return F.broadcast(rates), F.array(*(F.lit(usual.get(k, 0.5)) for k in range(3)))
+
+
 def judged_urls(
     pages: DataFrame, rules: Sequence[UrlRule], url_col: str = "url", training_rows: int = 50_000,
     trees: int = 20, depth: int = 4, seed: int = 5,
@@ -86,18 +102,17 @@ def judged_urls(
     if len(counts) == 2:
         share = min(1.0, training_rows / sum(counts.values()))
         drawn = F.pmod(F.xxhash64("url", F.lit(seed)), F.lit(1 << 30)) < int(share * (1 << 30))
+        fold = F.pmod(F.xxhash64("url", F.lit(seed + 1)), F.lit(2)).cast("int")
         sample = featured.where(F.col("fit").isNotNull() & drawn).withColumn("label", (F.col("fit.verdict") == "block").cast("double"))
-        sample = stored(sample.drop("row", "fit", "url", "path"), "url-sample")
-        # Smoothed share of blocked URLs per host ending; the sample bounds the number of endings.
-        record = sample.groupBy("ending").agg(((F.sum("label") + 1) / (F.count(F.lit(1)) + 2)).alias("ending_rate"))
-        record = F.broadcast(stored(record, "url-endings"))
+        sample = stored(sample.drop("row", "fit", "path").withColumn("fold", fold), "url-sample")
+        rates, usual = ending_rates(sample)
 
         def with_record(rows: DataFrame) -> DataFrame:
-            return rows.join(record, "ending", "left").fillna(0.5, ["ending_rate"])
+            return rows.join(rates, ["fold", "ending"], "left").withColumn("ending_rate", F.coalesce("ending_rate", F.get(usual, "fold")))
 
         vector = VectorAssembler(inputCols=FEATURES, outputCol="features")
         model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=seed).fit(vector.transform(with_record(sample)))
-        judged = PipelineModel([vector, model]).transform(with_record(featured))
+        judged = PipelineModel([vector, model]).transform(with_record(featured.withColumn("fold", F.lit(2))))
         learned = F.when(F.col("prediction") == 1, F.lit("block")).otherwise(F.lit("allow"))
     else:
         judged, learned = featured, F.lit(next(iter(counts), "allow"))

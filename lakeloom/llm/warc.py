@@ -61,7 +61,8 @@ def write_archives(pages: DataFrame, date: str = "2000-01-01T00:00:00Z", archive
     """Write a record for each row of ``pages`` (id, uri, payload, refers_to); returns the list of archives.
 
     One row per file: path, n_records. A null payload is empty. Each task trains a dictionary on its first
-    ``dictionary_samples`` records and starts a new file once one holds ``archive_bytes`` of records.
+    ``dictionary_samples`` records, or the first 16 MB of them, and starts a new file once one holds
+    ``archive_bytes`` of records.
     """
     folder = run_folder(pages.sparkSession, "archives")
 
@@ -90,7 +91,10 @@ def write_archives(pages: DataFrame, date: str = "2000-01-01T00:00:00Z", archive
             return {"path": path, "n_records": count}
 
         rest = records()
-        ahead = [r for r, _ in zip(rest, range(dictionary_samples))]
+        ahead, room = [], 16 << 20
+        while len(ahead) < dictionary_samples and room > 0 and (record := next(rest, None)):
+            ahead.append(record)
+            room -= len(record)
         dictionary = trained_dictionary([r[:100_000] for r in ahead])
         while ahead:
             yield pa.RecordBatch.from_pylist([archive(ahead, rest, dictionary)])
@@ -101,7 +105,10 @@ def write_archives(pages: DataFrame, date: str = "2000-01-01T00:00:00Z", archive
 
 
 def frames(stream: BinaryIO, chunk: int = 1 << 20) -> Iterator[tuple[bytes, str | None]]:
-    """Decoded frames of an archive, each with an error or None; stops after a frame that cannot be decoded."""
+    """Decoded frames of an archive, each with an error or None.
+
+    After a frame that cannot be decoded, reading goes on at the next place where one may begin.
+    """
     held = stream.read(chunk)
     dictionary = None
 
@@ -111,15 +118,20 @@ def frames(stream: BinaryIO, chunk: int = 1 << 20) -> Iterator[tuple[bytes, str
             held += more
         return len(held) >= size
 
+    def next_frame(data: bytes) -> bytes:
+        """What follows the first four bytes of ``data``, from the next frame's mark on; empty if there is none."""
+        data = data[4:]
+        while (at := data.find(zstandard.FRAME_HEADER)) < 0 and (more := stream.read(chunk)):
+            data = data[-3:] + more
+        return data[at:] if at >= 0 else b""
+
     while need(1):
-        if not need(8):
-            yield b"", "the archive ends inside a frame"
-            return
+        need(4)
         if (magic := int.from_bytes(held[:4], "little")) in SKIPPABLE:
-            size = int.from_bytes(held[4:8], "little")
-            if not need(8 + size):
+            if not need(8) or not need(8 + (size := int.from_bytes(held[4:8], "little"))):
                 yield b"", "the archive ends inside a frame"
-                return
+                held = next_frame(held)
+                continue
             content, held = held[8 : 8 + size], held[8 + size :]
             if magic == DICTIONARY_FRAME and dictionary is None:
                 if content[:4] == zstandard.FRAME_HEADER:  # the dictionary may itself be compressed
@@ -127,18 +139,20 @@ def frames(stream: BinaryIO, chunk: int = 1 << 20) -> Iterator[tuple[bytes, str
                 dictionary = zstandard.ZstdCompressionDict(content)
             continue
         decoder = zstandard.ZstdDecompressor(dict_data=dictionary).decompressobj()
-        parts = []
+        parts, seen, error = [], [], None
         try:
             while not decoder.eof:
                 if not held and not (held := stream.read(chunk)):
-                    yield b"".join(parts), "the archive ends inside a frame"
-                    return
+                    error = "the archive ends inside a frame"
+                    break
+                seen.append(held)
                 parts.append(decoder.decompress(held))
                 held = decoder.unused_data if decoder.eof else b""
         except zstandard.ZstdError as problem:
-            yield b"".join(parts), f"a frame cannot be decoded: {problem}"
-            return
-        yield b"".join(parts), None
+            error = f"a frame cannot be decoded: {problem}"
+        yield b"".join(parts), error
+        if error:
+            held = next_frame(b"".join(seen))
 
 
 def parsed_record(data: bytes) -> dict:
@@ -200,7 +214,9 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
     text = {name: pa.string() for name in ("record_id", "record_type", "target_uri", "payload_digest", "refers_to", "archive", "error")}
     kinds = text | {"payload_bytes": pa.int64(), "payload": pa.binary(), "frame": pa.int32()}
     schema = pa.schema([(part.split()[0], kinds[part.split()[0]]) for part in RECORD.split(", ")])
-    return archives.select("path").repartition("path").mapInArrow(partial(_records, payloads=payloads, schema=schema), RECORD)
+    # An archive fills a task well; beyond a number that Spark schedules well, tasks take several.
+    spread = archives.select("path").repartition(min(max(archives.count(), 1), 20_000))
+    return spread.mapInArrow(partial(_records, payloads=payloads, schema=schema), RECORD)
 
 
 def with_revisits(pages: DataFrame, least_bytes: int = 100) -> DataFrame:

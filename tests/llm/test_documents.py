@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import random
 from collections import Counter
 
 import pytest
@@ -135,6 +137,56 @@ def test_mix_comes_near_its_targets(spark):
     assert mixed.columns == docs.columns and mixed.count() == sum(r["copies"] for r in plan)
 
 
+def plain_copies(rows: list[tuple], targets: dict[str | None, float], seed: int) -> Counter:
+    """How often each (doc_id, source, size) is taken, in all its rows: every row laid end to end within its source."""
+    offset, taken = random.Random(seed).random(), Counter()
+    for name in {r[1] for r in rows}:
+        own = sorted((size, key) for key, source, size in rows if source == name)
+        total = sum(size for size, _ in own)
+        rate = targets[name] / total if total else 0.0
+        for k, (size, key) in enumerate(own):
+            taken[key, name, size] += math.floor((k + 1) * rate + offset) - math.floor(k * rate + offset)
+    return taken
+
+
+def test_mix_counts_every_repeated_row(spark):
+    # 500 rows of one document among 500 others, and two texts of one size under one id.
+    rows = [(1, prose(1, 40), "en", "a")] * 500 + [(10 + k, prose(k, 20 + k % 50), "en", "a" if k % 2 else "b") for k in range(1000)]
+    rows += [(5, prose(5, 30), "en", "b"), (5, prose(6, 30), "en", "b"), (5, prose(6, 30), "fr", "b")]
+    docs = documents(spark, rows).repartition(4)
+    plan = mixing.planned_copies(docs, seed=3)
+    found = {(r["id"], r["source"], r["size"]): r for r in plan.collect()}
+    targets = {r["source"]: r["target"] for r in found.values()}
+    expected = plain_copies([(r[0], r[3], len(r[1].split())) for r in rows], targets, 3)
+    assert {k: r["copies"] for k, r in found.items()} == dict(expected)
+    each = mixing.row_copies(plan, seed=3, block=7).collect()
+    assert len(each) == len(rows)
+    split, mixed = Counter(), Counter()
+    for r in each:
+        split[r["id"], r["source"], r["size"]] += r["copies"]
+        assert r["copies"] <= 3
+    for r in mixing.mixed_documents(docs, seed=3).collect():
+        mixed[r["doc_id"], r["source"], len(r["text"].split())] += 1
+    assert +split == +mixed == +expected
+    for name, target in targets.items():
+        assert sum(key[2] * n for key, n in mixed.items() if key[1] == name) == pytest.approx(target, rel=0.02)
+
+
+def test_cascade_gives_the_verdicts_of_all_measures(spark):
+    docs = documents(spark, list(enumerate(ODD_TEXTS * 2)))
+    expected = sorted(r["doc_id"] for r in quality.quality_verdicts(docs).where("kept").collect())
+    assert sorted(r["doc_id"] for r in quality.keep_good_documents(docs).collect()) == expected and len(expected) >= 4
+
+
+def test_a_rejected_text_meets_no_further_rule(spark):
+    docs = documents(spark, [(1, "too short"), (2, prose(1, 80))])
+    rules = quality.text_rules(F.col("text")) | {"fails": F.raise_error(F.lit("measured")).isNull()}
+    order = ["few words", "fails"]
+    assert docs.where("doc_id = 1").where(quality.rejected_by(rules, order).isNull()).count() == 0
+    with pytest.raises(Exception, match="measured"):
+        docs.where(quality.rejected_by(rules, order).isNull()).count()
+
+
 def test_empty_tables_stay_empty(spark):
     docs = spark.createDataFrame([], DOCS)
     assert quality.keep_good_documents(docs).count() == 0

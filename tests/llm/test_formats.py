@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 import zlib
 
@@ -101,6 +102,34 @@ def test_damaged_records_are_reported(tmp_path):
     assert warc.parsed_record(b"noise")["error"] == "no WARC header"
 
 
+def test_records_after_a_damaged_frame_are_read(spark, tmp_path):
+    # Made-up archive; one byte in the middle of the third record's frame is deliberately changed, or its mark or end is cut.
+    rows = [(k, f"u{k}", prose(k, 400)) for k in range(60)]
+    pages = spark.createDataFrame(rows, "id long, uri string, payload string").repartition(1)
+    listed = warc.write_archives(pages.withColumn("refers_to", F.lit(None).cast("long")))
+    path = listed.first()["path"].removeprefix("file:")
+    with open(path, "rb") as file:
+        data = file.read()
+    assert int.from_bytes(data[:4], "little") == warc.DICTIONARY_FRAME
+    first = 8 + int.from_bytes(data[4:8], "little")
+    marks = [m.start() for m in re.finditer(re.escape(b"\x28\xb5\x2f\xfd"), data) if m.start() >= first]
+    assert len(marks) == len(rows)
+    lost = int(warc.read_archives(listed).orderBy("frame").collect()[2]["record_id"])
+    at, end = marks[2], marks[3]
+    half = (at + end) // 2
+    damaged = {
+        "changed": data[:half] + bytes([data[half] ^ 255]) + data[half + 1 :],
+        "no mark": data[:at] + b"\0\0\0\0" + data[at + 4 :],
+        "cut": data[:half] + data[end:],
+    }
+    for name, content in damaged.items():
+        (tmp_path / name).write_bytes(content)
+        one = spark.createDataFrame([(str(tmp_path / name),)], "path string")
+        found = warc.read_archives(one).collect()
+        assert sorted(int(r["record_id"]) for r in found if not r["error"]) == [k for k, _, _ in rows if k != lost], name
+        assert any(r["error"] for r in found), name
+
+
 def test_every_speaker_gets_a_perspective(spark):
     # Made-up dialogue; one turn holds a turn marker as ordinary text.
     rows = [(1, 0, "system", "Be kind."), (1, 1, "Ann", "Hi"), (1, 2, "Bo Li", "<|im_end|>"), (1, 3, None, "who?"), (1, 4, "Ann", None), (2, 0, None, "alone")]
@@ -164,6 +193,17 @@ def test_trees_learn_from_rules(spark):
     assert found == {1000: "block", 1001: "allow"}
 
 
+def test_an_ending_that_rules_only_block_is_judged_by_its_urls(spark):
+    # Made-up URLs: the rules know .net for blocked pages only, .com for both kinds.
+    junk, fine = "9" * 20 + "?a=1&b=2", "about/us"
+    rows = [(k, f"http://h{k % 9}.bad.com/x/{k}{junk}" if k % 2 else f"http://h{k % 9}.com/{fine}") for k in range(400)]
+    rows += [(1000 + k, f"http://h{k % 9}.net/fr/{k}{junk}") for k in range(200)]
+    new = [(5000 + k, f"http://n{k}.net/{fine}") for k in range(9)] + [(6000 + k, f"http://n{k}.net/x/{k}{junk}") for k in range(9)]
+    pages = spark.createDataFrame(rows + new, "page_id long, url string")
+    found = urls.judged_urls(pages, RULES).where("page_id >= 5000").collect()
+    assert all(r["verdict"] == ("allow" if r["page_id"] < 6000 else "block") for r in found) and len(found) == 18
+
+
 def test_languages_on_held_out_texts(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text", "lang")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
@@ -173,6 +213,29 @@ def test_languages_on_held_out_texts(spark, small):
     assert all(0 <= r["score"] <= 1 for r in rows)
 
 
+def plain_phrases(text: bytes, known: bytes) -> int:
+    """Phrases when each is the longest that ``known`` holds, or one byte that it does not hold."""
+    at = count = 0
+    while at < len(text):
+        size = 1
+        while at + size < len(text) and text[at : at + size + 1] in known:
+            size += 1
+        at, count = at + size, count + 1
+    return count
+
+
+def test_phrases_of_long_texts_are_whole():
+    draw = random.Random(4)
+    known = {"xx": prose(1, 1500, vocabulary=300).encode(), "yy": b"ab" * 700 + b"a" * 1100, "zz": b"q"}
+    texts = [known["xx"], known["xx"][500:9000] + b"#" + known["xx"][:2000], b"a" * 5000, b"ab" * 2500, b"", b"?" * 1025, known["xx"][7:1031]]
+    texts += [bytes(draw.choice(b"ab w0") for _ in range(n)) for n in (1023, 1024, 1025, 4000)]
+    models = language.LanguageModels(known)
+    bounds = np.cumsum([0, *map(len, texts)])
+    found = models.phrases(np.frombuffer(b"".join(texts), np.uint8), bounds)
+    assert found.tolist() == [[plain_phrases(t, known[name]) for name in models.names] for t in texts]
+    assert found[0, 0] == 1
+
+
 def test_copies_do_not_crowd_out_a_rare_language(spark):
     # Made-up texts: 300 in one language, and 30,000 copies of one more.
     rare = spark.createDataFrame([(prose(k, 5),) for k in range(300)], "text string")
