@@ -180,7 +180,7 @@ def test_cascade_gives_the_verdicts_of_all_measures(spark):
 
 def test_a_rejected_text_meets_no_further_rule(spark):
     docs = documents(spark, [(1, "too short"), (2, prose(1, 80))])
-    rules = quality.text_rules(F.col("text")) | {"fails": F.raise_error(F.lit("measured")).isNull()}
+    rules = {"few words": F.size(F.split("text", " ")) < 50, "fails": F.raise_error(F.lit("measured")).isNull()}
     order = ["few words", "fails"]
     assert docs.where("doc_id = 1").where(quality.rejected_by(rules, order).isNull()).count() == 0
     with pytest.raises(Exception, match="measured"):
