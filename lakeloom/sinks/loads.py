@@ -20,6 +20,16 @@ from lakeloom.session import date_column, session_conf, shared_root
 from lakeloom.sources.files import has_files
 
 
+def spread_partitions(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Deal the table partitions of ``df`` over all shuffle partitions, each to one task.
+
+    For tables of many small partitions, where creating files takes longer than
+    writing rows: a rebalance goes by bytes and leaves them all to a single task.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, *partition_by)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions present in ``df`` (creating the table on first use).
 
@@ -50,15 +60,16 @@ def overwrite_table_partitions(df: DataFrame, table: str, partition_by: Sequence
         ordered.write.insertInto(table, overwrite=True)
 
 
-def empty_partitions(spark: SparkSession, table: str, column: str, values: Iterable) -> None:
+def empty_partitions(spark: SparkSession, table: str, columns: Sequence[str], values: Iterable[Sequence]) -> None:
     """Remove every row of the catalog table's partitions at ``values``; the other partitions and the definition stay.
 
+    ``columns`` are all partition columns, and each of ``values`` has one value per column.
     Dynamic partition overwrite never touches a partition that a batch brings no rows for.
     """
-    others = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in spark.table(table).schema if f.name != column)
-    for value in values:
-        key = "NULL" if value is None else f"'{value}'"
-        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{column}` = {key}) SELECT {others} WHERE false")
+    others = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in spark.table(table).schema if f.name not in columns)
+    for partition in values:
+        keys = ", ".join(f"`{c}` = " + ("NULL" if v is None else f"'{v}'") for c, v in zip(columns, partition, strict=True))
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({keys}) SELECT {others} WHERE false")
 
 
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

@@ -8,14 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lakeloom.operators.columns import conform
-from lakeloom.session import session_conf
+from lakeloom.session import few_listing_tasks, session_conf
+from lakeloom.sources.files import has_files
 
 
 def define_table(spark: SparkSession, name: str, schema: StructType, location: str, partition_by: Sequence[str] = ()) -> None:
-    """Create an empty Parquet table at ``location`` unless the catalog holds it; loads then keep its definition."""
+    """Create a Parquet table at ``location`` unless the catalog holds it; loads then keep its definition.
+
+    Partitions that the folder already has, from an earlier session, belong to the table.
+    """
+    if spark.catalog.tableExists(name):
+        return
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
     partitions = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {partitions} LOCATION '{location}'")
+    if partition_by and has_files(spark, location):
+        with few_listing_tasks(spark):
+            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
 def save_table(

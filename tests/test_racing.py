@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote, urlsplit
+
 import pytest
 from pyspark.sql import functions as F
 
 from lakeloom.plans import racing as r
+from lakeloom.session import stored
 from tests.sql_check import assert_matches, spark_rows
 
 CASES = [
@@ -125,6 +128,27 @@ def test_season_that_loses_its_only_race_has_no_standings(spark, small):
     assert spark_rows(lake.driver_standings().where("race_year <> 2050")) == others
 
 
+def _spoil_other_races(df, kept):
+    """Make the files of all partitions but those where ``kept`` holds unreadable; the content is made up for the test."""
+    kept_files = {unquote(x[0]) for x in df.where(kept).select(F.input_file_name()).distinct().collect()}
+    files = {unquote(x[0]) for x in df.select(F.input_file_name()).distinct().collect()} - kept_files
+    assert files and kept_files
+    for file in files:
+        with open(urlsplit(file).path, "w") as f:
+            f.write("not a Parquet file")
+
+
+def test_refresh_reads_only_the_seasons_of_the_delivery(spark, small):
+    lake = r.RacingLake.fresh(spark, clock=r.ENTRY_CLOCK)
+    r.full_load(spark, small, lake=lake)
+    standings = [spark_rows(lake.driver_standings())]
+    race = lake.race_results().first()
+    delivered = stored(lake.results().where(F.col("race_id") == race.race_id), "delivered")
+    _spoil_other_races(lake.race_results(), F.col("race_year") == race.race_year)
+    lake.refresh_presentation(delivered)
+    assert [spark_rows(lake.driver_standings())] == standings
+
+
 def test_standings_rank_ties_and_wins(spark):
     # Made-up race rows: equal points, different wins; a null position never wins.
     rows = spark.createDataFrame(
