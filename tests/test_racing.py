@@ -149,6 +149,16 @@ def test_refresh_reads_only_the_seasons_of_the_delivery(spark, small):
     assert [spark_rows(lake.driver_standings())] == standings
 
 
+def test_race_delivered_again_without_known_drivers_leaves_race_results(spark, small):
+    lake = r.RacingLake.fresh(spark, clock=r.ENTRY_CLOCK)
+    r.full_load(spark, small, lake=lake)
+    race = lake.race_results().first()
+    others = spark_rows(lake.race_results().where(F.col("race_id") != race.race_id))
+    delivered = stored(lake.results().where(F.col("race_id") == race.race_id), "delivered")
+    lake.refresh_presentation(delivered.withColumn("driver_id", F.lit(-1).cast("bigint")))  # a made-up driver
+    assert spark_rows(lake.race_results()) == others
+
+
 def test_standings_rank_ties_and_wins(spark):
     # Made-up race rows: equal points, different wins; a null position never wins.
     rows = spark.createDataFrame(
