@@ -141,12 +141,12 @@ def _spoil_other_races(df, kept):
 def test_refresh_reads_only_the_seasons_of_the_delivery(spark, small):
     lake = r.RacingLake.fresh(spark, clock=r.ENTRY_CLOCK)
     r.full_load(spark, small, lake=lake)
-    standings = [spark_rows(lake.driver_standings())]
+    standings = [spark_rows(lake.driver_standings()), spark_rows(lake.team_standings())]
     race = lake.race_results().first()
     delivered = stored(lake.results().where(F.col("race_id") == race.race_id), "delivered")
     _spoil_other_races(lake.race_results(), F.col("race_year") == race.race_year)
     lake.refresh_presentation(delivered)
-    assert [spark_rows(lake.driver_standings())] == standings
+    assert [spark_rows(lake.driver_standings()), spark_rows(lake.team_standings())] == standings
 
 
 def test_race_delivered_again_without_known_drivers_leaves_race_results(spark, small):
