@@ -138,6 +138,25 @@ def _spoil_other_races(df, kept):
             f.write("not a Parquet file")
 
 
+@pytest.mark.parametrize("table", ["results", "lap_times"])
+def test_delivery_reads_only_the_races_it_holds(spark, small, table):
+    lake = r.RacingLake.fresh(spark, clock=r.ENTRY_CLOCK)
+    raw = spark.read.parquet(f"{small}/{table}.parquet")
+    load, apply, read = {
+        "results": (lake.load_results_full, lake.apply_results_delivery, lake.results),
+        "lap_times": (lake.load_lap_times_full, lake.apply_lap_times_delivery, lake.lap_times),
+    }[table]
+    first = raw.agg(F.min("raceId")).first()[0]
+    # A made-up second race, so that one is delivered again and one is not.
+    both = raw.where(F.col("raceId") == first)
+    both = both.unionByName(both.withColumn("raceId", F.lit(first + 100_000)))
+    load(both)
+    expected = spark_rows(read().where(F.col("race_id") == first).drop("file_date"))
+    _spoil_other_races(read(), F.col("race_id") == first)
+    apply(both.where(F.col("raceId") == first).withColumn("file_date", F.lit("2030-01-01")), "2030-01-01")
+    assert spark_rows(read().where(F.col("race_id") == first).drop("file_date")) == expected
+
+
 def test_refresh_reads_only_the_seasons_of_the_delivery(spark, small):
     lake = r.RacingLake.fresh(spark, clock=r.ENTRY_CLOCK)
     r.full_load(spark, small, lake=lake)
