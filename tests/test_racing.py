@@ -178,6 +178,15 @@ def test_race_delivered_again_without_known_drivers_leaves_race_results(spark, s
     assert spark_rows(lake.race_results()) == others
 
 
+def test_small_races_are_written_by_several_tasks(spark, small):
+    lake = r.RacingLake.fresh(spark, clock=r.ENTRY_CLOCK)
+    # Made-up races: the results of one race under many ids.
+    raw = spark.read.parquet(f"{small}/results.parquet").limit(5).drop("raceId").crossJoin(spark.range(40).withColumnRenamed("id", "raceId"))
+    lake.load_results_full(raw)
+    tasks = lake.results().select(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)).distinct().count()
+    assert tasks > 1 and lake.results().count() == 200
+
+
 def test_standings_rank_ties_and_wins(spark):
     # Made-up race rows: equal points, different wins; a null position never wins.
     rows = spark.createDataFrame(
