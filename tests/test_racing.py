@@ -187,6 +187,18 @@ def test_small_races_are_written_by_several_tasks(spark, small):
     assert tasks > 1 and lake.results().count() == 200
 
 
+def test_resumes_under_a_catalog_that_does_not_know_the_tables(spark, small):
+    dates = r.delivery_dates(spark, spark.read.parquet(f"{small}/results.parquet"))
+    lake = r.RacingLake.fresh(spark, clock=r.ENTRY_CLOCK)
+    r.incremental_load(spark, small, cutoff=dates[0], lake=lake)
+    resumed = r.RacingLake(spark, lake.root, clock=r.ENTRY_CLOCK, namespace=f"{lake.namespace}_resumed")
+    counts = {x.table_name: x.row_count for x in r.incremental_load(spark, small, lake=resumed).collect()}
+    assert_matches(resumed.race_results(), small, r.RACE_RESULTS_WITH_KEYS_SQL)
+    assert_matches(resumed.driver_standings(), small, r.DRIVER_STANDINGS_SQL)
+    for table in ("race_results", "driver_standings"):
+        assert spark.table(f"{resumed.namespace}_presentation.{table}").count() == counts[table]
+
+
 def test_standings_rank_ties_and_wins(spark):
     # Made-up race rows: equal points, different wins; a null position never wins.
     rows = spark.createDataFrame(
