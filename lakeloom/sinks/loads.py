@@ -20,14 +20,14 @@ from lakeloom.session import date_column, session_conf, shared_root
 from lakeloom.sources.files import has_files
 
 
-def spread_partitions(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Deal the table partitions of ``df`` over all shuffle partitions, each to one task.
+def spread_partitions(df: DataFrame, partition_by: Sequence[str], count: int | None = None) -> DataFrame:
+    """Deal the table partitions of ``df`` over all shuffle partitions, or ``count`` if that is less, each to one task.
 
     For tables of many small partitions, where creating files takes longer than
     writing rows: a rebalance goes by bytes and leaves them all to a single task.
     """
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(tasks, *partition_by)
+    return df.repartition(tasks if count is None else max(1, min(count, tasks)), *partition_by)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:

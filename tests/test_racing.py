@@ -187,6 +187,27 @@ def test_small_races_are_written_by_several_tasks(spark, small):
     assert tasks > 1 and lake.results().count() == 200
 
 
+def _neighbouring_races(spark, small, table):
+    """Made-up races: the rows of one race under the ids 0 to 159."""
+    raw = spark.read.parquet(f"{small}/{table}.parquet")
+    one = raw.where(F.col("raceId") == raw.agg(F.min("raceId")).first()[0]).drop("raceId").limit(3)
+    return one.crossJoin(spark.range(160).withColumnRenamed("id", "raceId"))
+
+
+def test_race_results_of_neighbouring_races_share_files(spark, small):
+    lake = r.RacingLake.fresh(spark, clock=r.ENTRY_CLOCK)
+    races = spark.read.parquet(f"{small}/races.parquet").limit(1).drop("raceId").crossJoin(spark.range(160).withColumnRenamed("id", "raceId"))
+    raw = {n: spark.read.parquet(f"{small}/{n}.parquet") for n in ("circuits", "constructors", "drivers")}
+    lake.load_dimensions(raw | {"races": races}, "2030-01-01")
+    lake.load_results_full(_neighbouring_races(spark, small, "results"))
+    lake.build_presentation()
+    assert lake.race_results().select(F.input_file_name()).distinct().count() <= 20
+    standings, others = spark_rows(lake.team_standings()), spark_rows(lake.race_results().where("race_id <> 5"))
+    lake.refresh_presentation(stored(lake.results().where("race_id = 5"), "delivered"))
+    assert spark_rows(lake.team_standings()) == standings
+    assert spark_rows(lake.race_results().where("race_id <> 5")) == others
+
+
 def test_resumes_under_a_catalog_that_does_not_know_the_tables(spark, small):
     dates = r.delivery_dates(spark, spark.read.parquet(f"{small}/results.parquet"))
     lake = r.RacingLake.fresh(spark, clock=r.ENTRY_CLOCK)
