@@ -194,6 +194,22 @@ def _neighbouring_races(spark, small, table):
     return one.crossJoin(spark.range(160).withColumnRenamed("id", "raceId"))
 
 
+@pytest.mark.parametrize("table", ["results", "lap_times"])
+def test_neighbouring_races_share_files_and_are_replaced_alone(spark, small, table):
+    lake = r.RacingLake.fresh(spark, clock=r.ENTRY_CLOCK)
+    apply, read = {
+        "results": (lake.apply_results_delivery, lake.results),
+        "lap_times": (lake.apply_lap_times_delivery, lake.lap_times),
+    }[table]
+    raw = _neighbouring_races(spark, small, table).withColumn("file_date", F.lit("2030-01-01"))
+    apply(raw, "2030-01-01")
+    assert read().select(F.input_file_name()).distinct().count() <= 20
+    others = spark_rows(read().where("race_id <> 5"))
+    apply(raw.where("raceId = 5").limit(1).withColumn("file_date", F.lit("2030-01-08")), "2030-01-08")
+    assert spark_rows(read().where("race_id <> 5")) == others
+    assert [str(x.file_date) for x in read().where("race_id = 5").collect()] == ["2030-01-08"]
+
+
 def test_race_results_of_neighbouring_races_share_files(spark, small):
     lake = r.RacingLake.fresh(spark, clock=r.ENTRY_CLOCK)
     races = spark.read.parquet(f"{small}/races.parquet").limit(1).drop("raceId").crossJoin(spark.range(160).withColumnRenamed("id", "raceId"))
