@@ -37,15 +37,17 @@ class Fingerprints:
     """SimHashes of any windows over a run of words, from running counts of the bits of their word pairs."""
 
     def __init__(self, hashes: np.ndarray, longest: int):
-        pairs = shingles(hashes, 2)
-        bits = np.unpackbits(pairs.view(np.uint8).reshape(-1, 8), axis=1)
-        # Differences of running counts stay right when the counts wrap around.
-        self.counts = np.zeros((len(bits) + 1, 64), np.uint8 if longest < 256 else np.uint32)
-        np.cumsum(bits, axis=0, dtype=self.counts.dtype, out=self.counts[1:])
+        self.lane = np.uint8 if longest < 256 else np.uint32
+        bits = np.unpackbits(shingles(hashes, 2).view(np.uint8)).reshape(-1, 64).astype(self.lane, copy=False)
+        # Several counts share an integer. They may wrap around and carry into each other: a difference of two
+        # integers is that of exact sums, and there every count of a window fits its place.
+        packed = bits.view(np.uint64)
+        self.counts = np.zeros((len(packed) + 1, packed.shape[1]), np.uint64)
+        np.cumsum(packed, axis=0, out=self.counts[1:])
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        ones = self.counts[end - 1] - self.counts[start]
-        return np.packbits(ones > ((end - start - 1) // 2)[:, None].astype(ones.dtype), axis=1).view(np.uint64).ravel()
+        ones = (self.counts.take(end - 1, axis=0) - self.counts.take(start, axis=0)).view(self.lane)
+        return np.packbits(ones > ((end - start - 1) // 2)[:, None].astype(self.lane)).view(np.uint64)
 
 
 def similarity(a: Counter, b: Counter) -> float:

@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -204,3 +205,16 @@ def test_rows_without_ids_and_repeated_rows(spark):
     assert decontaminate.without_leaks(docs, items).count() == 5
     assert quality.keep_good_documents(docs.withColumn("quality", F.lit(1))).columns == [*docs.columns, "quality"]
     assert mixing.mixed_documents(docs.withColumn("size", F.lit(1))).columns == [*docs.columns, "size"]
+
+
+@pytest.mark.parametrize("words", [2, 200, 255, 300])
+def test_fingerprint_of_a_window_has_the_bits_of_most_of_its_word_pairs(words):
+    # Made-up word hashes; the second half repeats one word, so that some bits are set in every pair of a window.
+    hashes = np.random.default_rng(7).integers(0, 1 << 63, 1200).astype(np.uint64)
+    hashes[600:] = hashes[600]
+    starts = np.arange(0, len(hashes) - words, 37)
+    got = decontaminate.Fingerprints(hashes, words).of(starts, starts + words)
+    pairs = decontaminate.shingles(hashes, 2)
+    for start, mark in zip(starts.tolist(), got.tolist(), strict=True):
+        bits = np.unpackbits(pairs[start : start + words - 1].view(np.uint8)).reshape(-1, 64)
+        assert np.packbits(bits.sum(axis=0) > (words - 1) // 2).view(np.uint64)[0] == mark
