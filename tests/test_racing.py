@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from urllib.parse import unquote, urlsplit
 
 import pytest
@@ -236,6 +237,18 @@ def test_resumes_under_a_catalog_that_does_not_know_the_tables(spark, small):
         assert spark.table(f"{resumed.namespace}_presentation.{table}").count() == counts[table]
 
 
+def test_standings_are_refreshed_side_by_side(spark, small, monkeypatch):
+    lake = r.RacingLake.fresh(spark, clock=r.ENTRY_CLOCK)
+    r.full_load(spark, small, lake=lake)
+    standings = [spark_rows(lake.driver_standings()), spark_rows(lake.team_standings())]
+    both, refresh = threading.Barrier(2, timeout=120), r.refresh_affected
+    monkeypatch.setattr(r, "refresh_affected", lambda *args: (both.wait(), refresh(*args))[1])
+    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    lake.refresh_presentation(lake.results().where(F.col("race_id") == lake.race_results().first().race_id))
+    assert [spark_rows(lake.driver_standings()), spark_rows(lake.team_standings())] == standings
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == mode
+
+
 def test_standings_rank_ties_and_wins(spark):
     # Made-up race rows: equal points, different wins; a null position never wins.
     rows = spark.createDataFrame(
