@@ -237,6 +237,25 @@ def test_resumes_under_a_catalog_that_does_not_know_the_tables(spark, small):
         assert spark.table(f"{resumed.namespace}_presentation.{table}").count() == counts[table]
 
 
+def _meeting(monkeypatch, names):
+    """Let each of the named lake steps begin only once all of them have been called."""
+    everyone = threading.Barrier(len(names), timeout=120)
+    for name in names:
+        step = getattr(r.RacingLake, name)
+        monkeypatch.setattr(r.RacingLake, name, lambda *args, step=step: (everyone.wait(), step(*args))[1])
+
+
+def test_presentation_is_refreshed_while_lap_times_are_written(spark, small, monkeypatch):
+    dates = r.delivery_dates(spark, spark.read.parquet(f"{small}/results.parquet"))
+    lake = r.RacingLake.fresh(spark, clock=r.ENTRY_CLOCK)
+    r.run_incremental(lake, spark, small, cutoff=dates[0])
+    _meeting(monkeypatch, ["apply_lap_times_delivery", "refresh_presentation"])
+    r.run_incremental(lake, spark, small, cutoff=dates[1])
+    up_to = {n: spark.read.parquet(f"{small}/{n}.parquet").where(F.col("file_date") <= dates[1]) for n in ("results", "lap_times")}
+    assert lake.results().count() == r.latest_per_race(up_to["results"]).count()
+    assert lake.lap_times().count() == r.latest_per_race(up_to["lap_times"]).count()
+
+
 def test_standings_are_refreshed_side_by_side(spark, small, monkeypatch):
     lake = r.RacingLake.fresh(spark, clock=r.ENTRY_CLOCK)
     r.full_load(spark, small, lake=lake)
