@@ -102,10 +102,11 @@ def sets_of(docs: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame:
 
 def table_members(classes: DataFrame) -> DataFrame:
     """(bucket, id) of every bucket that holds at least two classes; buckets with equal members count once."""
-    half = classes.select("id", "second", F.explode("first").alias("half"))
+    half = classes.select("h1", F.explode("first").alias("half"))
     shared = stored(half.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half"), "shared-halves")
-    rows = half.join(shared, "half").select("id", F.explode(F.transform("second", lambda s: F.xxhash64("half", s))).alias("bucket"))
-    rows = stored(rows, "table-rows")
+    # Most keys are met by one class only, so the second collection joins those that are left.
+    met = stored(half.join(shared, "half"), "met-halves").join(classes.select("h1", "id", "second"), "h1")
+    rows = stored(met.select("id", F.explode(F.transform("second", lambda s: F.xxhash64("half", s))).alias("bucket")), "table-rows")
     buckets = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("id") / 2).alias("a"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("b"))
     buckets = stored(buckets.where("n > 1").groupBy("n", "a", "b").agg(F.min("bucket").alias("bucket")).select("bucket"), "buckets")
     return stored(rows.join(buckets, "bucket"), "table-members")
@@ -114,7 +115,8 @@ def table_members(classes: DataFrame) -> DataFrame:
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets' intersection is at least ``percent`` of their union."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb"))
+    # Many pairs share their second text, so few sets travel to meet the first ones.
+    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")).join(pairs.select("b").distinct(), "b", "left_semi")
     both = F.size(F.array_intersect("sa", "sb"))
     enough = 100 * both >= percent * (F.size("sa") + F.size("sb") - both)
     return pairs.join(left, "a").join(right, "b").where(enough).select(*pairs.columns)

@@ -218,3 +218,13 @@ def test_fingerprint_of_a_window_has_the_bits_of_most_of_its_word_pairs(words):
     for start, mark in zip(starts.tolist(), got.tolist(), strict=True):
         bits = np.unpackbits(pairs[start : start + words - 1].view(np.uint8)).reshape(-1, 64)
         assert np.packbits(bits.sum(axis=0) > (words - 1) // 2).view(np.uint64)[0] == mark
+
+
+def test_only_sets_that_pairs_name_are_moved_to_confirm_them(spark):
+    from lakeloom.llm.neardup import confirmed
+
+    # Made-up shingle sets: 1 and 2 share four of five, 3 is unlike both, 4 is in no pair.
+    sets = spark.createDataFrame([(1, [1, 2, 3, 4]), (2, [1, 2, 3, 4, 5]), (3, [7, 8]), (4, [1, 2, 3, 4])], "id long, shingles array<long>")
+    found = confirmed(spark.createDataFrame([(1, 2), (3, 2)], "a long, b long"), sets, 80)
+    assert [tuple(r) for r in found.collect()] == [(1, 2)]
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
