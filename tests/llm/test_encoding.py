@@ -31,3 +31,21 @@ def test_ids_equal_those_of_whole_texts(tmp_path, spans, merges_spaces):
         ids, n, _ = encoder.encode(pa.array(texts, pa.string()), spans=spans)
         found = [x.tolist() for x in np.split(ids, np.cumsum(n)[:-1])]
         assert found == [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
+def test_words_and_signs_are_encoded_apart():
+    from lakeloom.llm.encoding import cut_runs
+
+    assert cut_runs(b" one,\nTwo3", np.array([0])) == "\0Ġone\0,\0Ċ\0Two\0003"
+
+
+def test_runs_give_the_ids_of_whole_texts():
+    encoder = BatchEncoder(tokenizer_file("byte_bpe_50k.json"))
+    # Made up for the test: signs, line ends and letters of several scripts in every order.
+    parts = ["Word", "größe", "слово", "中文", "12", ",", "...", "'s", "n't", "-", "\n", "\n\n", "<|", "€", "́", " "]
+    texts = [f"{a}{b}{c} {a}{c}" for a in parts for b in parts for c in parts]
+    for more in ([], ["a<|endoftext|>b"]):
+        ids, counts, _ = encoder.encode(pa.array(texts + more))
+        whole = [e.ids for e in encoder.tokenizer.encode_batch(texts + more, add_special_tokens=False)]
+        assert counts.tolist() == [len(i) for i in whole]
+        assert ids.tolist() == [i for own in whole for i in own]
