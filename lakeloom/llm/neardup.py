@@ -101,17 +101,35 @@ def sets_of(docs: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def table_members(classes: DataFrame) -> DataFrame:
-    """(bucket, id) of every bucket that holds at least two classes; buckets with equal members count once."""
-    half = classes.select("h1", F.explode("first").alias("half"))
+    """(bucket, id) of every bucket that holds at least two classes; buckets with equal members count once.
+
+    A bucket's first byte numbers its table, so that of equal buckets the one of the first table stays.
+    """
+    half = classes.select("h1", F.posexplode("first").alias("i", "half"))
     shared = stored(half.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half"), "shared-halves")
     # Most keys are met by one class only, so the second collection joins those that are left.
     met = stored(half.join(shared, "half"), "met-halves").join(classes.select("h1", "id", "second"), "h1")
-    rows = stored(met.select("id", F.explode(F.transform("second", lambda s: F.xxhash64("half", s))).alias("bucket")), "table-rows")
+
+    def bucket(key: Column, j: Column) -> Column:
+        table = F.col("i") * SECOND[0] + j - FIRST[0] * SECOND[0] // 2
+        return F.shiftleft(table.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64("half", key), 8))
+
+    rows = stored(met.select("id", F.explode(F.transform("second", bucket)).alias("bucket")), "table-rows")
     buckets = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("id") / 2).alias("a"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("b"))
     buckets = stored(buckets.where("n > 1").groupBy("n", "a", "b").agg(F.min("bucket").alias("bucket")).select("bucket"), "buckets")
     return stored(rows.join(buckets, "bucket"), "table-members")
 
 
+def earlier_keys(bucket: Column, first: Column, second: Column) -> Column:
+    """The group keys, cut to 32 bits, that come before those of the bucket's table.
+
+    Two members of a bucket that have none of them in common meet there for the first time.
+    """
+    table = F.shiftright(bucket, 56).cast("int") + FIRST[0] * SECOND[0] // 2
+    before = F.concat(F.slice(first, F.lit(1), F.floor(table / SECOND[0]).cast("int")), F.slice(second, F.lit(1), table % SECOND[0]))
+    return F.transform(before, lambda key: key.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int"))
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets' intersection is at least ``percent`` of their union."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
@@ -149,54 +167,60 @@ def relabelled(rows: DataFrame, roots: DataFrame, column: str) -> DataFrame:
     return rows.join(known, column, "left").withColumn(column, F.coalesce("new root", column)).select(*rows.columns)
 
 
-def linked_classes(members: DataFrame, sizes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def alike(percent: int) -> Column:
+    """Whether sizes na, nb and sketches ka, kb leave room for a link: sets that alike differ in few shingles for their size."""
+    differing = sum(F.bit_count(F.get("ka", F.lit(k)).bitwiseXOR(F.get("kb", F.lit(k)))) for k in range(SKETCH_BITS // 64))
+    sizes_fit = (100 * F.col("na") >= percent * F.col("nb")) & (100 * F.col("nb") >= percent * F.col("na"))
+    return sizes_fit & ((100 + percent) * differing <= (100 - percent) * (F.col("na") + F.col("nb")))
+
+
+def linked_classes(members: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(label, root) of every class that belongs to a component with a smaller id.
 
-    First, classes meet the one that shares tables with most others, often the text the others were copied from;
+    First, classes meet the one that shares most tables with others, often the text the others were copied from;
     later rounds draw at random. Once the pairs in different groups number no more than a few per row of
-    ``members``, or a round leaves over nine tenths of them, they are compared one by one.
+    ``members``, or a round leaves over nine tenths of them, they are compared one by one, each in the first table
+    that it meets in.
     """
-    reach = members.join(members.groupBy("bucket").count(), "bucket").groupBy("id").agg(F.sum("count").alias("reach"))
-    known = sizes.join(reach, "id").join(sets.select("id", "sketch"), "id")
-    state = stored(members.join(known, "id").withColumn("label", F.col("id")), "groups")
+    known = stored(classes.select("id", "n", "first", "second").join(sets.select("id", "sketch"), "id"), "known")
+    reach = members.groupBy("id").agg(F.count(F.lit(1)).alias("reach"))
+    state = members.join(reach, "id").select("bucket", "id", F.col("id").alias("label"), "reach")
+    described = ("id", "label", "n", "sketch", "earlier")
     total, roots, number, before = members.count(), None, 0, float("inf")
-
-    def alike(a: str, b: str, sketch_a: str, sketch_b: str) -> Column:
-        """Whether sizes and sketches leave room for a link: sets that alike differ in few shingles for their size."""
-        differing = sum(F.bit_count(F.get(sketch_a, F.lit(k)).bitwiseXOR(F.get(sketch_b, F.lit(k)))) for k in range(SKETCH_BITS // 64))
-        sizes_fit = (100 * F.col(a) >= percent * F.col(b)) & (100 * F.col(b) >= percent * F.col(a))
-        return sizes_fit & ((100 + percent) * differing <= (100 - percent) * (F.col(a) + F.col(b)))
-
     while True:
+        # Rows move once for each round; groups, hubs and the rows' own hub are all found where their bucket is.
+        state = state.repartition("bucket")
         draw = F.xxhash64("id", F.lit(number)) if number else -F.col("reach")
-        groups = state.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("k"), F.min(F.struct(draw.alias("draw"), "id", "n", "sketch")).alias("one"))
+        groups = state.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("k"), F.min(F.struct(draw.alias("draw"), "id")).alias("one"))
         hubs = groups.groupBy("bucket").agg(
             F.count(F.lit(1)).alias("groups"), F.sum("k").alias("rows"), F.sum(F.col("k") * F.col("k")).alias("within"),
             F.min(F.struct((-F.col("k")).alias("k"), "one", F.col("label").alias("hub_label"))).alias("hub"),
         )
-        hubs = stored(hubs.where("groups > 1").select("bucket", "rows", "within", "hub.hub_label", F.col("hub.one.draw").alias("draw"), F.col("hub.one.id").alias("hub"), F.col("hub.one.n").alias("hub_n"), F.col("hub.one.sketch").alias("hub_sketch")), "hubs")
-        left = hubs.agg(F.sum((F.col("rows") * F.col("rows") - F.col("within")) / 2)).first()[0] or 0
+        hubs = hubs.where("groups > 1").select("bucket", "rows", "within", "hub.hub_label", F.col("hub.one.draw").alias("draw"), F.col("hub.one.id").alias("hub"))
+        open_ = stored(state.join(hubs, "bucket"), "open-buckets")
+        left = open_.where("id = hub").agg(F.sum((F.col("rows") * F.col("rows") - F.col("within")) / 2)).first()[0] or 0
         if not left:
-            return state.select(F.col("id").alias("label"), F.col("label").alias("root")).limit(0) if roots is None else roots
-        open_ = state.join(hubs, "bucket")
+            return members.select(F.col("id").alias("label"), F.col("id").alias("root")).limit(0) if roots is None else roots
         last = left <= PAIRS_PER_ROW * total or left > 0.9 * before
         before = left
+        # A bucket's largest group is on one side only, so its members are never paired with each other.
+        small = F.col("label") != F.col("hub_label")
         if last:
-            other = state.select("bucket", F.col("id").alias("b"), F.col("label").alias("lb"), F.col("n").alias("nb"), F.col("sketch").alias("kb"))
-            # A bucket's largest group is on one side only, so its members are never paired with each other.
-            small = open_.where(F.col("label") != F.col("hub_label"))
-            pairs = small.select("bucket", "hub_label", F.col("id").alias("a"), F.col("label").alias("la"), F.col("n").alias("na"), F.col("sketch").alias("ka")).join(other, "bucket")
+            keyed = open_.join(known, "id").withColumn("earlier", earlier_keys(F.col("bucket"), F.col("first"), F.col("second")))
+            one = keyed.where(small).select("bucket", "hub_label", *(F.col(c).alias(n) for c, n in zip(described, ("a", "la", "na", "ka", "ea"), strict=True)))
+            other = keyed.select("bucket", *(F.col(c).alias(n) for c, n in zip(described, ("b", "lb", "nb", "kb", "eb"), strict=True)))
             apart = (F.col("la") < F.col("lb")) | (F.col("lb") == F.col("hub_label"))
-            pairs = pairs.where(apart & alike("na", "nb", "ka", "kb")).select("a", "b", "la", "lb").distinct()
+            pairs = one.join(other, "bucket").where(apart & alike(percent) & ~F.arrays_overlap("ea", "eb")).select("a", "b", "la", "lb")
         else:
-            pairs = open_.where((F.col("label") != F.col("hub_label")) & alike("n", "hub_n", "sketch", "hub_sketch"))
-            pairs = pairs.groupBy(F.col("id").alias("a"), F.col("label").alias("la")).agg(F.min(F.struct("draw", "hub", "hub_label")).alias("hub"))
-            pairs = pairs.select("a", F.col("hub.hub").alias("b"), "la", F.col("hub.hub_label").alias("lb"))
+            met = open_.where(small).select(F.col("id").alias("a"), F.col("hub").alias("b"), F.col("label").alias("la"), F.col("hub_label").alias("lb"), "draw").distinct()
+            left_side, right_side = (known.select(F.col("id").alias(c), F.col("n").alias(f"n{c}"), F.col("sketch").alias(f"k{c}")) for c in "ab")
+            pairs = met.join(left_side, "a").join(right_side, "b").where(alike(percent))
+            pairs = pairs.groupBy("a", "la").agg(F.min(F.struct("draw", "b", "lb")).alias("hub")).select("a", "hub.b", "la", "hub.lb")
         found = merged(confirmed(stored(pairs, "pairs"), sets, percent).select(F.col("la").alias("a"), F.col("lb").alias("b")))
         roots = found if roots is None else stored(relabelled(roots, found, "root").unionByName(found), "roots")
         if last:
             return roots
-        state, number = stored(relabelled(open_.select(*state.columns), found, "label"), "groups"), number + 1
+        state, number = relabelled(open_.select("bucket", "id", "label", "reach"), found, "label"), number + 1
 
 
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -215,7 +239,7 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     members = table_members(classes)
     ids = stored(members.select("id").distinct(), "candidates")
     sets = stored(sets_of(texts, ids, shingle_words), "sets")
-    roots = linked_classes(members, classes.select("id", "n"), sets, percent)
+    roots = linked_classes(members, classes, sets, percent)
     named = stored(relabelled(classes.select("h1", "h2", F.col("id").alias("component_id")), roots, "component_id"), "components")
     grouped = real.join(named, ["h1", "h2"]).select("id", "n", "component_id")
     alone = signed.where("n = 0 OR id IS NULL").select("id", "n", F.col("id").alias("component_id"))

@@ -228,3 +228,21 @@ def test_only_sets_that_pairs_name_are_moved_to_confirm_them(spark):
     found = confirmed(spark.createDataFrame([(1, 2), (3, 2)], "a long, b long"), sets, 80)
     assert [tuple(r) for r in found.collect()] == [(1, 2)]
     assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_each_pair_of_candidates_has_one_first_meeting(spark):
+    text = [f"w{k}" for k in range(120)]
+    draw = random.Random(3)
+    rows = [(n, " ".join(w if draw.random() > 0.03 else f"x{n}" for w in text)) for n in range(40)]
+    signed = neardup.signatures(documents(spark, rows).select(F.col("doc_id").alias("id"), "text"), 2)
+    members = neardup.table_members(signed).join(signed, "id")
+    found = members.select("bucket", "id", neardup.earlier_keys(F.col("bucket"), F.col("first"), F.col("second")).alias("earlier")).collect()
+    buckets = {}
+    for row in found:
+        buckets.setdefault(row.bucket, []).append((row.id, set(row.earlier)))
+    meetings = Counter()
+    for rows in buckets.values():
+        for a, earlier in rows:
+            meetings.update({(a, b): not earlier & other for b, other in rows if a < b})
+    assert len(meetings) > 100
+    assert set(meetings.values()) == {1}
